@@ -8,6 +8,16 @@ from adlens.operators import reports as R
 from adlens.operators import statistics as S
 from adlens.operators import windows as W
 from adlens.plans import inputs
+from adlens.plans.duckdb_sql import (
+    AVG_CONVERSION_PCT,
+    AVG_ENGAGEMENT,
+    AVG_ROI,
+    MONTH,
+    OVERALL_CTR,
+    ROI_MEAN_KEY,
+    round_ratio_sql,
+    with_clean,
+)
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,3 +178,183 @@ def roi_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.campaign_kmeans_segments(inputs.clean(spark, data_dir))
+
+
+# ---- Reference SQL (DuckDB) stating what each report returns ----
+
+OVERALL_KPIS_SQL = with_clean(f"""
+SELECT sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
+       {AVG_ROI} AS avg_roi, sum(acquisition_cost) AS total_acquisition_cost,
+       {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct, {OVERALL_CTR} AS overall_ctr
+FROM clean""")
+
+CHANNEL_PERFORMANCE_SQL = with_clean(f"""
+SELECT channel_used, sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
+       {AVG_ROI} AS avg_roi, {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct,
+       sum(acquisition_cost) AS total_acquisition_cost
+FROM clean GROUP BY channel_used ORDER BY avg_roi DESC""")
+
+CAMPAIGN_TYPE_PERFORMANCE_SQL = with_clean(f"""
+SELECT campaign_type, {AVG_ROI} AS avg_roi, sum(clicks)::BIGINT AS total_clicks, count(*) AS num_campaigns
+FROM clean GROUP BY campaign_type ORDER BY avg_roi DESC""")
+
+ROI_BY_COST_BUCKET_SQL = with_clean(f"""
+SELECT CASE WHEN acquisition_cost < 5000 THEN 'Low (<5K)' WHEN acquisition_cost < 10000 THEN 'Medium (5K-10K)'
+            WHEN acquisition_cost < 15000 THEN 'High (10K-15K)' ELSE 'Very High (15K+)' END AS cost_bucket,
+       count(*) AS num_campaigns, {AVG_ROI} AS avg_roi
+FROM clean GROUP BY 1 ORDER BY avg_roi DESC""")
+
+MONTHLY_TREND_SQL = with_clean(f"""
+SELECT {MONTH} AS campaign_month, sum(clicks)::BIGINT AS monthly_clicks, {AVG_ROI} AS monthly_avg_roi,
+       count(*) AS num_campaigns
+FROM clean GROUP BY 1 ORDER BY 1 NULLS LAST""")
+
+SEGMENT_PERFORMANCE_SQL = with_clean(f"""
+SELECT customer_segment, {AVG_ROI} AS avg_roi, {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct,
+       sum(clicks)::BIGINT AS total_clicks
+FROM clean GROUP BY customer_segment ORDER BY avg_roi DESC""")
+
+LOCATION_PERFORMANCE_SQL = with_clean(f"""
+SELECT location, {AVG_ROI} AS avg_roi, sum(acquisition_cost) AS total_acquisition_cost
+FROM clean GROUP BY location ORDER BY avg_roi DESC""")
+
+ENGAGEMENT_BY_CHANNEL_SQL = with_clean(f"""
+SELECT channel_used, {AVG_ENGAGEMENT} AS avg_engagement_score, {AVG_ROI} AS avg_roi
+FROM clean GROUP BY channel_used ORDER BY avg_engagement_score DESC""")
+
+ENGAGEMENT_BY_TYPE_SQL = with_clean(f"""
+SELECT campaign_type, {AVG_ENGAGEMENT} AS avg_engagement_score
+FROM clean GROUP BY campaign_type ORDER BY avg_engagement_score DESC""")
+
+ENGAGEMENT_DISTRIBUTION_SQL = with_clean(f"""
+SELECT engagement_score, count(*) AS num_campaigns, {AVG_ROI} AS avg_roi
+FROM clean GROUP BY engagement_score ORDER BY engagement_score""")
+
+AUDIENCE_PERFORMANCE_SQL = with_clean(f"""
+SELECT target_audience, count(*) AS num_campaigns, {AVG_ROI} AS avg_roi,
+       {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct, sum(clicks)::BIGINT AS total_clicks
+FROM clean GROUP BY target_audience ORDER BY avg_roi DESC""")
+
+LANGUAGE_PERFORMANCE_SQL = with_clean(f"""
+SELECT language, count(*) AS num_campaigns, {AVG_ROI} AS avg_roi, sum(impressions)::BIGINT AS total_impressions
+FROM clean GROUP BY language ORDER BY avg_roi DESC""")
+
+ROI_BY_DURATION_SQL = with_clean(f"""
+SELECT CASE WHEN regexp_matches(split_part(duration, ' ', 1), '^\\+?[0-9]+$')
+            THEN TRY_CAST(split_part(duration, ' ', 1) AS INTEGER) END AS duration_days,
+       count(*) AS num_campaigns, {AVG_ROI} AS avg_roi, {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct
+FROM clean GROUP BY 1 ORDER BY 1 NULLS LAST""")
+
+WEEKDAY_PERFORMANCE_SQL = with_clean(f"""
+SELECT dayname(campaign_date) AS weekday_name, count(*) AS num_campaigns, sum(clicks)::BIGINT AS total_clicks,
+       {AVG_ROI} AS avg_roi
+FROM clean WHERE campaign_date IS NOT NULL GROUP BY 1""")
+
+CONVERSION_TREND_SQL = with_clean(f"""
+SELECT {MONTH} AS campaign_month, {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct, {OVERALL_CTR} AS overall_ctr,
+       count(*) AS num_campaigns
+FROM clean GROUP BY 1 ORDER BY 1 NULLS LAST""")
+
+CHANNEL_TYPE_MATRIX_SQL = with_clean(f"""
+SELECT channel_used, campaign_type, count(*) AS num_campaigns, {AVG_ROI} AS avg_roi,
+       sum(clicks)::BIGINT AS total_clicks
+FROM clean GROUP BY channel_used, campaign_type""")
+
+AUDIENCE_CHANNEL_BREAKDOWN_SQL = with_clean(f"""
+SELECT target_audience, channel_used, count(*) AS num_campaigns, {AVG_ROI} AS avg_roi,
+       {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct, {OVERALL_CTR} AS overall_ctr
+FROM clean GROUP BY target_audience, channel_used""")
+
+COST_ROI_DENSITY_SQL = with_clean("""
+SELECT floor(acquisition_cost / 1000)::BIGINT AS cost_bin, floor(roi / 0.5)::BIGINT AS roi_bin,
+       count(*) AS num_campaigns
+FROM clean WHERE acquisition_cost IS NOT NULL AND roi IS NOT NULL GROUP BY 1, 2""")
+
+ROI_HISTOGRAM_SQL = with_clean(f"""
+SELECT (floor(roi * 2) / 2)::DECIMAL(12,1) AS roi_bin_start, count(*) AS num_campaigns,
+       {round_ratio_sql('count(*) * 100', '(SELECT count(*) FROM clean)')} AS pct_of_campaigns
+FROM clean WHERE roi IS NOT NULL GROUP BY 1""")
+
+CAMPAIGN_TYPE_SHARE_SQL = with_clean(f"""
+SELECT campaign_type, count(*) AS campaign_count,
+       {round_ratio_sql('count(*) * 100', '(SELECT count(*) FROM clean)')} AS pct_share
+FROM clean GROUP BY campaign_type ORDER BY campaign_count DESC""")
+
+CAMPAIGN_TYPE_ROI_RANK_SQL = with_clean(f"""
+SELECT campaign_type, avg_roi, (rank() OVER (ORDER BY k DESC))::INTEGER AS roi_rank FROM (
+  SELECT campaign_type, {AVG_ROI} AS avg_roi, {ROI_MEAN_KEY} AS k
+  FROM clean GROUP BY campaign_type)
+ORDER BY roi_rank""")
+
+RUNNING_CLICKS_SQL = with_clean(f"""
+SELECT campaign_month, monthly_clicks,
+       sum(coalesce(monthly_clicks, 0)) OVER (ORDER BY campaign_month ROWS UNBOUNDED PRECEDING)::BIGINT
+         AS running_total_clicks, monthly_avg_roi
+FROM (SELECT {MONTH} AS campaign_month, sum(clicks)::BIGINT AS monthly_clicks, {AVG_ROI} AS monthly_avg_roi
+      FROM clean WHERE campaign_date IS NOT NULL GROUP BY 1)
+ORDER BY campaign_month""")
+
+ROI_MONTH_OVER_MONTH_SQL = with_clean(f"""
+SELECT campaign_month, avg_roi, prev_month_roi,
+       {round_ratio_sql('(avg_roi - prev_month_roi) * 10000', 'prev_month_roi * 100')} AS mom_pct_change
+FROM (SELECT campaign_month, avg_roi, lag(avg_roi) OVER (ORDER BY campaign_month) AS prev_month_roi
+      FROM (SELECT {MONTH} AS campaign_month, {AVG_ROI} AS avg_roi
+            FROM clean WHERE campaign_date IS NOT NULL GROUP BY 1))
+ORDER BY campaign_month""")
+
+TOP_CAMPAIGN_PER_CHANNEL_SQL = with_clean("""
+SELECT campaign_id, company, channel_used, roi, 1 AS roi_rank_in_channel FROM (
+  SELECT *, rank() OVER (PARTITION BY channel_used ORDER BY roi DESC) AS r FROM clean)
+WHERE r = 1""")
+
+TOP_CAMPAIGNS_SQL = with_clean("""
+SELECT campaign_id, company, campaign_type, channel_used, roi, clicks, acquisition_cost
+FROM clean ORDER BY roi DESC, campaign_id ASC LIMIT 10""")
+
+TOP_COMPANIES_SQL = with_clean(f"""
+SELECT company, {AVG_ROI} AS avg_roi, count(*) AS num_campaigns
+FROM clean GROUP BY company ORDER BY avg_roi DESC, company ASC NULLS LAST LIMIT 10""")
+
+ROLLING_THREE_MONTH_ROI_SQL = with_clean(f"""
+SELECT m.campaign_month, count(*) AS num_campaigns_3m,
+       {round_ratio_sql('sum(c.roi) * 10000', 'count(c.roi) * 10000')} AS rolling_avg_roi
+FROM (SELECT {MONTH} AS campaign_month, year(campaign_date) * 12 + month(campaign_date) AS idx
+      FROM clean WHERE campaign_date IS NOT NULL GROUP BY 1, 2) m
+JOIN clean c ON year(c.campaign_date) * 12 + month(c.campaign_date) BETWEEN m.idx - 2 AND m.idx
+GROUP BY m.campaign_month ORDER BY m.campaign_month""")
+
+CHANNEL_MONTHLY_SHARE_SQL = with_clean(f"""
+SELECT campaign_month, channel_used, channel_clicks, month_clicks,
+       {round_ratio_sql('channel_clicks * 100', 'month_clicks')} AS click_share_pct
+FROM (SELECT campaign_month, channel_used, channel_clicks,
+             (sum(channel_clicks) OVER (PARTITION BY campaign_month))::BIGINT AS month_clicks
+      FROM (SELECT {MONTH} AS campaign_month, channel_used, sum(clicks)::BIGINT AS channel_clicks
+            FROM clean WHERE campaign_date IS NOT NULL GROUP BY 1, 2))""")
+
+CHANNEL_MONTH_KPIS_SQL = with_clean(f"""
+SELECT *, (sum(coalesce(total_clicks, 0)) OVER (PARTITION BY channel_used ORDER BY campaign_month
+          ROWS UNBOUNDED PRECEDING))::BIGINT AS running_clicks
+FROM (SELECT channel_used, {MONTH} AS campaign_month, count(*) AS num_campaigns,
+             sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
+             {OVERALL_CTR} AS overall_ctr, {AVG_ROI} AS avg_roi, sum(acquisition_cost) AS total_acquisition_cost
+      FROM clean WHERE campaign_date IS NOT NULL GROUP BY 1, 2)""")
+
+COMPANY_SCORECARD_SQL = with_clean(f"""
+SELECT company, num_campaigns, total_clicks, total_impressions, overall_ctr, avg_roi, total_acquisition_cost,
+       {round_ratio_sql('num_campaigns * 100', '(SELECT count(*) FROM clean)')} AS pct_of_campaigns,
+       (rank() OVER (ORDER BY k DESC))::INTEGER AS roi_rank
+FROM (SELECT company, count(*) AS num_campaigns, sum(clicks)::BIGINT AS total_clicks,
+             sum(impressions)::BIGINT AS total_impressions, {OVERALL_CTR} AS overall_ctr, {AVG_ROI} AS avg_roi,
+             sum(acquisition_cost) AS total_acquisition_cost,
+             {ROI_MEAN_KEY} AS k
+      FROM clean GROUP BY company)""")
+
+PEARSON_FROM_MOMENTS_SQL = with_clean("""
+SELECT CASE WHEN n >= 2 AND dx > 0 AND dy > 0 THEN num::DOUBLE / (sqrt(dx::DOUBLE) * sqrt(dy::DOUBLE)) END
+       AS corr_cost_roi_manual
+FROM (SELECT n, n * sxy - sx * sy AS num, n * sxx - sx * sx AS dx, n * syy - sy * sy AS dy
+      FROM (SELECT count(*)::HUGEINT AS n, sum(acquisition_cost * 100)::HUGEINT AS sx,
+                   sum(roi * 10000)::HUGEINT AS sy, sum((acquisition_cost * 100)::HUGEINT * (roi * 10000)::HUGEINT) AS sxy,
+                   sum((acquisition_cost * 100)::HUGEINT * (acquisition_cost * 100)::HUGEINT) AS sxx,
+                   sum((roi * 10000)::HUGEINT * (roi * 10000)::HUGEINT) AS syy
+            FROM clean WHERE acquisition_cost IS NOT NULL AND roi IS NOT NULL))""")
