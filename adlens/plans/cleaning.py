@@ -8,6 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import cleaning as C
 from adlens.plans import inputs
+from adlens.plans.duckdb_sql import (
+    CLEAN_CAMPAIGNS_SQL,
+    TEXT_ORDER_NULLS_LAST,
+    cost_sql,
+    date_sql,
+    decimal_sql,
+    round_ratio_sql,
+    typed_columns_sql,
+    with_clean,
+)
 from adlens.sources.warehouse import new_run_folder, replace_table
 
 log = logging.getLogger(__name__)
@@ -79,3 +89,60 @@ def notebook_clean_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     export_csv(rows, path)
     log.info("exported notebook-cleaned campaigns to %s", path)
     return rows
+
+
+# ---- Reference SQL (DuckDB) stating what each cleaning job returns ----
+
+STAGING_COLUMNS_SQL = (
+    "campaign_id, company, campaign_type, target_audience, duration, channel_used, conversion_rate, "
+    "acquisition_cost, roi, location, language, clicks, impressions, engagement_score, customer_segment, "
+    "campaign_date"
+)
+
+CLEAN_CAMPAIGNS_TABLE_SQL = CLEAN_CAMPAIGNS_SQL
+
+DEDUP_BY_KEY_SQL = f"""
+SELECT {STAGING_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY campaign_id ORDER BY {TEXT_ORDER_NULLS_LAST}) AS rn
+  FROM campaign_staging WHERE campaign_id IS NOT NULL) WHERE rn = 1
+UNION ALL
+SELECT {STAGING_COLUMNS_SQL} FROM campaign_staging WHERE campaign_id IS NULL"""
+
+DROP_DUPLICATE_ROWS_SQL = f"SELECT DISTINCT {STAGING_COLUMNS_SQL} FROM campaign_staging"
+
+DROP_INCOMPLETE_ROWS_SQL = f"""
+SELECT {STAGING_COLUMNS_SQL} FROM campaign_staging
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in STAGING_COLUMNS_SQL.split(", "))}"""
+
+PARSE_CURRENCY_SQL = f"SELECT campaign_id, {cost_sql()} AS acquisition_cost FROM campaign_staging"
+
+PARSE_DATES_SQL = f"SELECT campaign_id, {date_sql()} AS campaign_date FROM campaign_staging"
+
+ADD_CTR_SQL = with_clean(f"""
+SELECT campaign_id, company, clicks, impressions,
+       {round_ratio_sql('clicks * 100', 'impressions')} AS ctr
+FROM clean""")
+
+DURATION_DAYS_SQL = (
+    "CASE WHEN regexp_matches(split_part(duration, ' ', 1), '^[+]?[0-9]+$') "
+    "THEN TRY_CAST(split_part(duration, ' ', 1) AS INTEGER) END"
+)
+
+ADD_DURATION_DAYS_SQL = with_clean(f"SELECT campaign_id, duration, {DURATION_DAYS_SQL} AS duration_days FROM clean")
+
+ADD_MONTH_SQL = with_clean("SELECT campaign_id, strftime(campaign_date, '%Y-%m') AS campaign_month FROM clean")
+
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+SELECT {STAGING_COLUMNS_SQL}, reason FROM (
+  SELECT *, CASE WHEN campaign_id IS NULL THEN 'null_id'
+                 WHEN rn > 1 THEN 'duplicate_id'
+                 WHEN {cost_sql()} IS NULL THEN 'bad_cost'
+                 WHEN {decimal_sql('roi', 8, 4)} IS NULL THEN 'bad_roi' END AS reason
+  FROM (SELECT *, row_number() OVER (PARTITION BY campaign_id ORDER BY {TEXT_ORDER_NULLS_LAST}) AS rn
+        FROM campaign_staging))
+WHERE reason IS NOT NULL"""
+
+NOTEBOOK_CLEAN_EXPORT_SQL = f"""
+SELECT *, {round_ratio_sql('clicks * 100', 'impressions')} AS ctr FROM (
+  SELECT {typed_columns_sql()} FROM (SELECT DISTINCT * FROM campaign_staging))
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in STAGING_COLUMNS_SQL.split(", "))}"""

@@ -92,3 +92,63 @@ AVG_CONVERSION_PCT = mean_sql("conversion_rate", 4, factor=100)
 AVG_ENGAGEMENT = mean_sql("engagement_score", 0)
 OVERALL_CTR = round_ratio_sql("sum(clicks) * 100", "sum(impressions)")
 MONTH = "strftime(campaign_date, '%Y-%m')"
+
+
+CLEAN_COLUMN_TYPES = [
+    ("campaign_id", "bigint"),
+    ("company", "string"),
+    ("campaign_type", "string"),
+    ("target_audience", "string"),
+    ("duration", "string"),
+    ("channel_used", "string"),
+    ("conversion_rate", "decimal(6,4)"),
+    ("acquisition_cost", "decimal(12,2)"),
+    ("roi", "decimal(8,4)"),
+    ("location", "string"),
+    ("language", "string"),
+    ("clicks", "int"),
+    ("impressions", "int"),
+    ("engagement_score", "int"),
+    ("customer_segment", "string"),
+    ("campaign_date", "date"),
+]
+DURATION_DAYS = (
+    "CASE WHEN regexp_matches(split_part(duration, ' ', 1), '^[+]?[0-9]+$') "
+    "THEN TRY_CAST(split_part(duration, ' ', 1) AS INTEGER) END"
+)
+
+
+def dimension_sql(column: str, key: str, name: str) -> str:
+    return (
+        f"SELECT (row_number() OVER (ORDER BY {name} ASC NULLS LAST))::INTEGER AS {key}, {name} "
+        f"FROM (SELECT DISTINCT {column} AS {name} FROM clean)"
+    )
+
+
+STAR_SQL = f"""
+dim_company AS ({dimension_sql('company', 'company_id', 'company_name')}),
+dim_channel AS ({dimension_sql('channel_used', 'channel_id', 'channel_name')}),
+dim_campaign_type AS ({dimension_sql('campaign_type', 'campaign_type_id', 'campaign_type_name')}),
+dim_location AS ({dimension_sql('location', 'location_id', 'location_name')}),
+dim_date AS (
+  SELECT DISTINCT campaign_date AS date_id, year(campaign_date)::INTEGER AS year_num,
+         month(campaign_date)::INTEGER AS month_num, monthname(campaign_date) AS month_name,
+         day(campaign_date)::INTEGER AS day_num, dayname(campaign_date) AS weekday_name
+  FROM clean WHERE campaign_date IS NOT NULL),
+fact AS (
+  SELECT m.campaign_id, c.company_id, ch.channel_id, ct.campaign_type_id, l.location_id,
+         m.campaign_date AS date_id, m.target_audience, m.customer_segment, m.language,
+         {DURATION_DAYS.replace('duration', 'm.duration')} AS duration_days,
+         m.clicks, m.impressions, m.conversion_rate, m.acquisition_cost, m.roi, m.engagement_score,
+         TRY_CAST({round_ratio_sql('m.clicks * 100', 'm.impressions')} AS DECIMAL(6,2)) AS ctr
+  FROM clean m
+  JOIN dim_company c ON m.company = c.company_name
+  JOIN dim_channel ch ON m.channel_used = ch.channel_name
+  JOIN dim_campaign_type ct ON m.campaign_type = ct.campaign_type_name
+  JOIN dim_location l ON m.location = l.location_name)
+"""
+
+
+def with_star(body: str) -> str:
+    """Prefix `body` with the clean table and the six star tables as CTEs."""
+    return f"WITH clean AS ({CLEAN_CAMPAIGNS_SQL}),\n{STAR_SQL}\n{body}"

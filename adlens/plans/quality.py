@@ -11,6 +11,17 @@ from adlens.operators import reports as R
 from adlens.operators import star as ST
 from adlens.operators import windows as W
 from adlens.plans import inputs
+from adlens.plans.duckdb_sql import (
+    CLEAN_COLUMN_TYPES,
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    cost_sql,
+    date_sql,
+    decimal_sql,
+    integer_sql,
+    with_clean,
+)
+from adlens.schema import TEXT_LIMITS
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +147,73 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
+
+
+# ---- Reference SQL (DuckDB) stating what each check returns ----
+
+_CLEAN_NAMES = [c for c, _ in CLEAN_COLUMN_TYPES]
+
+NULL_COUNTS_SQL = with_clean(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing FROM clean" for c in _CLEAN_NAMES
+))
+
+STAGING_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing, "
+    + ("0::BIGINT" if c == "campaign_id" else f"count(*) FILTER (WHERE regexp_full_match({c}, '\\s*'))")
+    + " AS blank FROM campaign_staging"
+    for c in _CLEAN_NAMES
+)
+
+TABLE_SHAPE_SQL = with_clean("SELECT count(*) AS total_rows, 16 AS total_columns FROM clean")
+
+COLUMN_PROFILE_SQL = with_clean(" UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null FROM clean"
+    for i, (c, t) in enumerate(CLEAN_COLUMN_TYPES)
+))
+
+DUPLICATE_ROW_COUNT_SQL = (
+    "SELECT (SELECT count(*) FROM campaign_staging) - (SELECT count(*) FROM (SELECT DISTINCT * FROM campaign_staging))"
+    " AS duplicate_rows"
+)
+
+KEY_VIOLATIONS_SQL = """
+SELECT campaign_id, count(*) AS row_count FROM campaign_staging GROUP BY campaign_id
+HAVING campaign_id IS NULL OR count(*) > 1"""
+
+COMPANY_NAME_VARIANTS_SQL = with_clean("""
+SELECT normalized_name, list_sort(list(DISTINCT company)) AS variants, count(*) AS num_campaigns
+FROM (SELECT company, lower(regexp_replace(company, '^\\s+|\\s+$', '', 'g')) AS normalized_name
+      FROM clean WHERE company IS NOT NULL)
+GROUP BY normalized_name HAVING count(DISTINCT company) >= 2""")
+
+
+def _domain_rows_sql() -> list[str]:
+    rows = [
+        f"SELECT '{c}' AS column_name, 'too_long' AS rule, count(*) FILTER (WHERE length({c}) > {n}) AS row_count "
+        "FROM campaign_staging"
+        for c, n in TEXT_LIMITS.items()
+    ]
+    parsed = {
+        "conversion_rate": ("conversion_rate", decimal_sql("conversion_rate", 6, 4), DECIMAL_PATTERN),
+        "acquisition_cost": ("replace(replace(acquisition_cost, '$', ''), ',', '')", cost_sql(), DECIMAL_PATTERN),
+        "roi": ("roi", decimal_sql("roi", 8, 4), DECIMAL_PATTERN),
+        "clicks": ("clicks", integer_sql("clicks"), INTEGER_PATTERN),
+        "impressions": ("impressions", integer_sql("impressions"), INTEGER_PATTERN),
+        "engagement_score": ("engagement_score", integer_sql("engagement_score"), INTEGER_PATTERN),
+    }
+    for c, (text, value, pattern) in parsed.items():
+        valid = f"regexp_matches({text}, '{pattern}')"
+        rows.append(
+            f"SELECT '{c}', 'overflow', count(*) FILTER (WHERE {valid} AND {value} IS NULL) FROM campaign_staging"
+        )
+        rows.append(
+            f"SELECT '{c}', 'unparsable', count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {valid}) FROM campaign_staging"
+        )
+    rows.append(
+        "SELECT 'campaign_date', 'unparsable', count(*) FILTER (WHERE campaign_date IS NOT NULL AND "
+        f"{date_sql()} IS NULL) FROM campaign_staging"
+    )
+    return rows
+
+
+DOMAIN_VIOLATIONS_SQL = "SELECT * FROM (" + " UNION ALL ".join(_domain_rows_sql()) + ") WHERE row_count > 0"

@@ -240,7 +240,7 @@ SELECT language, count(*) AS num_campaigns, {AVG_ROI} AS avg_roi, sum(impression
 FROM clean GROUP BY language ORDER BY avg_roi DESC""")
 
 ROI_BY_DURATION_SQL = with_clean(f"""
-SELECT CASE WHEN regexp_matches(split_part(duration, ' ', 1), '^\\+?[0-9]+$')
+SELECT CASE WHEN regexp_matches(split_part(duration, ' ', 1), '^[+]?[0-9]+$')
             THEN TRY_CAST(split_part(duration, ' ', 1) AS INTEGER) END AS duration_days,
        count(*) AS num_campaigns, {AVG_ROI} AS avg_roi, {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct
 FROM clean GROUP BY 1 ORDER BY 1 NULLS LAST""")
@@ -358,3 +358,53 @@ FROM (SELECT n, n * sxy - sx * sy AS num, n * sxx - sx * sx AS dx, n * syy - sy
                    sum((acquisition_cost * 100)::HUGEINT * (acquisition_cost * 100)::HUGEINT) AS sxx,
                    sum((roi * 10000)::HUGEINT * (roi * 10000)::HUGEINT) AS syy
             FROM clean WHERE acquisition_cost IS NOT NULL AND roi IS NOT NULL))""")
+
+_KPI_PAIRS = [
+    ("corr_clicks_impressions", "clicks", "impressions"),
+    ("corr_clicks_roi", "clicks", "roi"),
+    ("corr_impressions_roi", "impressions", "roi"),
+    ("corr_conversionrate_roi", "conversion_rate", "roi"),
+    ("corr_cost_roi", "acquisition_cost", "roi"),
+    ("corr_engagement_roi", "engagement_score", "roi"),
+]
+
+
+def _corr_sql(x: str, y: str) -> str:
+    r = f"corr({x}::DOUBLE, {y}::DOUBLE)"
+    return f"(CASE WHEN count({x} + {y}) >= 2 AND NOT isnan({r}) THEN {r} END)"
+
+
+KPI_CORRELATIONS_SQL = with_clean(
+    "SELECT " + ", ".join(f"round({_corr_sql(x, y)}, 4) AS {n}" for n, x, y in _KPI_PAIRS) + " FROM clean"
+)
+
+_MATRIX = ["clicks", "impressions", "roi", "acquisition_cost", "ctr"]
+CORRELATION_MATRIX_SQL = with_clean(
+    " UNION ALL ".join(
+        f"SELECT '{a}' AS column_x, '{b}' AS column_y, {_corr_sql(a, b)} AS correlation "
+        "FROM (SELECT clicks, impressions, roi, acquisition_cost, "
+        "clicks * 100.0 / nullif(impressions, 0) AS ctr FROM clean)"
+        for a in _MATRIX
+        for b in _MATRIX
+    )
+)
+
+_DESCRIBED = {
+    "campaign_id": "campaign_id",
+    "conversion_rate": "conversion_rate",
+    "acquisition_cost": "acquisition_cost",
+    "roi": "roi",
+    "clicks": "clicks",
+    "impressions": "impressions",
+    "engagement_score": "engagement_score",
+    "ctr": "clicks * 100.0 / nullif(impressions, 0)",
+    "campaign_date": "date_diff('day', DATE '1970-01-01', campaign_date)",
+}
+DESCRIBE_NUMERIC_SQL = with_clean(
+    " UNION ALL ".join(
+        f"SELECT '{n}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, "
+        "quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max "
+        f"FROM (SELECT ({e})::DOUBLE AS v FROM clean)"
+        for n, e in _DESCRIBED.items()
+    )
+)

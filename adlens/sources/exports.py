@@ -19,6 +19,7 @@ import zipfile
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.functions import parsing as P
 from adlens.schema import EXPORT_HEADER, STAGING_COLUMNS, TEXT_COLUMNS
@@ -31,7 +32,7 @@ _CSV_SCHEMA = ", ".join(f"`{c}` string" for c in STAGING_COLUMNS)
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unzip_text(content: pd.Series) -> pd.Series:
     """Text of the single CSV file inside each zip archive, decoded as UTF-8."""
 
