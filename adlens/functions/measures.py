@@ -1,44 +1,47 @@
 """Exact KPI measures shared by every report.
 
 Means and ratios are computed from exact decimal sums and counts and rounded
-half away from zero with integer arithmetic, so a rounded mean never depends on
-an intermediate binary or decimal rounding step. Each measure is an aggregate
-Column, so Spark computes it with partial (map-side) aggregation.
+half away from zero with integer arithmetic, so a rounded mean never depends
+on an intermediate binary or decimal rounding step. Each measure is an
+aggregate expression, so Spark computes it with partial (map-side)
+aggregation. Measures are written as SQL expression text and wrapped once,
+which keeps plan construction to one call per measure.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT = "decimal(38,0)"
+_INT = "DECIMAL(38,0)"
 # Decimal places of the parsed clean-table columns.
 ROI_SCALE = 4
 RATE_SCALE = 4
 COST_SCALE = 2
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
+def round_ratio_sql(num: str, den: str, places: int) -> str:
+    """SQL text of num / den rounded half away from zero to `places` decimals, exactly.
 
-def integral_quotient(num: Column, den: Column) -> Column:
-    """floor(num / den) for non-negative integral decimals, computed exactly."""
-    return ((num - F.pmod(num, den)) / den).cast(_INT)
+    num and den must be integral expressions. NULL when den is 0 or either is NULL.
+    The result is DECIMAL(38, places).
+    """
+    n = f"(CAST(CAST({num} AS {_INT}) * {10 ** places} AS {_INT}))"
+    d = f"(CAST({den} AS {_INT}))"
+    top = f"(abs({n}) * 2 + abs({d}))"
+    bottom = f"(abs({d}) * 2)"
+    q = f"CAST(({top} - pmod({top}, {bottom})) / {bottom} AS {_INT})"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+    return f"(CASE WHEN {d} <> 0 THEN CAST({signed} / {10 ** places} AS DECIMAL(38,{places})) END)"
 
 
 def round_ratio(num: Column, den: Column, places: int) -> Column:
-    """num / den rounded half away from zero to `places` decimals, exactly.
-
-    num and den must be integral (whole-number) Columns. NULL when den is 0
-    or either side is NULL. The result is decimal(38, places).
-    """
-    n = (num.cast(_INT) * F.lit(10**places).cast(_INT)).cast(_INT)
+    """Column version of `round_ratio_sql` for expressions that are not plain SQL text (e.g. windows)."""
+    n = (num.cast(_INT) * F.lit(10**places)).cast(_INT)
     d = den.cast(_INT)
-    an, ad = F.abs(n), F.abs(d)
-    q = integral_quotient(an * 2 + ad, ad * 2)
+    top = F.abs(n) * 2 + F.abs(d)
+    bottom = F.abs(d) * 2
+    q = ((top - F.pmod(top, bottom)) / bottom).cast(_INT)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return F.when(d != 0, (signed / F.lit(10**places)).cast(f"decimal(38,{places})"))
 
@@ -48,70 +51,76 @@ def scaled(c: Column, scale: int) -> Column:
     return (c * F.lit(10**scale)).cast(_INT)
 
 
-def exact_mean(c: Column | str, scale: int, places: int = 2, factor: int = 1) -> Column:
-    """factor x mean of the non-null values of c, rounded to `places`, exactly."""
-    col = _col(c)
-    return round_ratio(scaled(F.sum(col), scale) * factor, F.count(col) * F.lit(10**scale), places)
+def exact_mean_sql(col: str, scale: int, places: int = 2, factor: int = 1) -> str:
+    """SQL text of factor x mean(col) over non-null values, rounded to `places`, exactly."""
+    unit = 10**scale
+    return round_ratio_sql(f"sum(`{col}`) * {unit * factor}", f"count(`{col}`) * {unit}", places)
 
 
-def mean_order_key(c: Column | str, scale: int, digits: int = 20) -> Column:
-    """A sortable key equal for equal exact means and distinct for distinct ones.
+def mean_order_key_sql(col: str, scale: int, digits: int = 20) -> str:
+    """SQL text of floor(mean x 10^digits): equal for equal exact means, ordered like them.
 
-    floor(mean x 10^digits), so two group means compare as exact fractions as
-    long as the product of their row counts stays below 10^digits.
+    Two group means compare as exact fractions as long as the product of their
+    row counts stays below 10^digits.
     """
-    col = _col(c)
-    num = (scaled(F.sum(col), scale) * F.lit(Decimal(10) ** digits).cast(_INT)).cast(_INT)
-    den = (F.count(col) * F.lit(10**scale)).cast(_INT)
-    an = F.abs(num)
-    q = integral_quotient(an, den)
-    return F.when(F.count(col) > 0, F.when(num < 0, -q - F.when(F.pmod(an, den) != 0, 1).otherwise(0)).otherwise(q))
+    unit = 10**scale
+    num = f"CAST(CAST(sum(`{col}`) * {unit} AS {_INT}) * CAST('1{'0' * digits}' AS {_INT}) AS {_INT})"
+    den = f"CAST(count(`{col}`) * {unit} AS {_INT})"
+    q = f"CAST((abs({num}) - pmod(abs({num}), {den})) / {den} AS {_INT})"
+    neg = f"(-{q} - CASE WHEN pmod(abs({num}), {den}) <> 0 THEN 1 ELSE 0 END)"
+    return f"(CASE WHEN count(`{col}`) > 0 THEN CASE WHEN {num} < 0 THEN {neg} ELSE {q} END END)"
+
+
+def mean_order_key(col: str, scale: int, digits: int = 20) -> Column:
+    return F.expr(mean_order_key_sql(col, scale, digits))
+
+
+def _measure(sql: str, type_: str, name: str) -> Column:
+    return F.expr(f"CAST({sql} AS {type_})").alias(name)
 
 
 # ---- KPI definitions, each an aggregate Column over clean-table rows ----
 
 def total_clicks() -> Column:
-    return F.sum("clicks").cast("bigint").alias("total_clicks")
+    return _measure("sum(clicks)", "BIGINT", "total_clicks")
 
 
 def total_impressions() -> Column:
-    return F.sum("impressions").cast("bigint").alias("total_impressions")
+    return _measure("sum(impressions)", "BIGINT", "total_impressions")
 
 
 def total_acquisition_cost() -> Column:
-    return F.sum("acquisition_cost").cast("decimal(22,2)").alias("total_acquisition_cost")
+    return _measure("sum(acquisition_cost)", "DECIMAL(22,2)", "total_acquisition_cost")
 
 
 def avg_roi(name: str = "avg_roi") -> Column:
-    return exact_mean("roi", ROI_SCALE).cast("decimal(12,2)").alias(name)
+    return _measure(exact_mean_sql("roi", ROI_SCALE), "DECIMAL(12,2)", name)
 
 
 def avg_conversion_rate_pct() -> Column:
-    return exact_mean("conversion_rate", RATE_SCALE, factor=100).cast("decimal(12,2)").alias(
-        "avg_conversion_rate_pct"
-    )
+    return _measure(exact_mean_sql("conversion_rate", RATE_SCALE, factor=100), "DECIMAL(12,2)", "avg_conversion_rate_pct")
 
 
 def avg_engagement_score() -> Column:
-    return exact_mean("engagement_score", 0).cast("decimal(12,2)").alias("avg_engagement_score")
+    return _measure(exact_mean_sql("engagement_score", 0), "DECIMAL(12,2)", "avg_engagement_score")
 
 
 def overall_ctr() -> Column:
     """100 x total clicks / total impressions; NULL when there are no impressions."""
-    return (
-        round_ratio(F.sum("clicks") * 100, F.sum("impressions"), 2)
-        .cast("decimal(16,2)")
-        .alias("overall_ctr")
-    )
+    return _measure(round_ratio_sql("sum(clicks) * 100", "sum(impressions)", 2), "DECIMAL(16,2)", "overall_ctr")
 
 
 def num_campaigns() -> Column:
     return F.count(F.lit(1)).alias("num_campaigns")
 
 
-def row_ctr(clicks: Column | str = "clicks", impressions: Column | str = "impressions") -> Column:
+def row_ctr_sql(clicks: str = "clicks", impressions: str = "impressions") -> str:
+    return round_ratio_sql(f"`{clicks}` * 100", f"`{impressions}`", 2)
+
+
+def row_ctr(clicks: str = "clicks", impressions: str = "impressions") -> Column:
     """Per-row click-through rate, 100 x clicks / impressions to 2 places, exact."""
-    return round_ratio(_col(clicks) * 100, _col(impressions), 2)
+    return F.expr(row_ctr_sql(clicks, impressions))
 
 
 def share_pct(part: Column, whole: Column) -> Column:

@@ -5,27 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from adlens.schema import TEXT_COLUMNS
-
-DELIVERY_SCHEMA = T.StructType(
-    [
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("batch_no", T.IntegerType()),
-        T.StructField("delivered_at", T.TimestampType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("campaign_id", T.LongType()),
-    ]
-    + [T.StructField(c, T.StringType()) for c in TEXT_COLUMNS]
-)
-
-LISTING_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modification_time", T.TimestampType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
+from adlens.sources.tables import DELIVERY_SCHEMA, LISTING_SCHEMA
 
 
 def _parquet_stream(
