@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.operators import attribution as A
 from adlens.operators import reports as R
 from adlens.operators import statistics as S
 from adlens.operators import windows as W
@@ -180,6 +181,10 @@ def campaign_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.campaign_kmeans_segments(inputs.clean(spark, data_dir))
 
 
+def conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.conversion_attribution(inputs.clean(spark, data_dir))
+
+
 # ---- Reference SQL (DuckDB) stating what each report returns ----
 
 OVERALL_KPIS_SQL = with_clean(f"""
