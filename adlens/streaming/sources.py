@@ -11,7 +11,7 @@ from adlens.sources.tables import DELIVERY_SCHEMA, LISTING_SCHEMA
 def _parquet_stream(
     spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None, max_files: int | None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
