@@ -101,18 +101,22 @@ def parse_dates(staging: DataFrame, fmt: str = "yyyy-MM-dd", column: str = "camp
     return staging.select("campaign_id", P.parse_date(column, fmt).alias("campaign_date"))
 
 
+# Columns a clean campaign must have.
+REQUIRED_COLUMNS = ["campaign_id", "acquisition_cost", "roi"]
+
+
+def require_columns(df: DataFrame, columns: list[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Rows in which every one of `columns` is non-null."""
+    return df.dropna(how="any", subset=columns)
+
+
 def clean_campaigns(staging: DataFrame) -> DataFrame:
     """The typed clean campaign table, one row per campaign id.
 
     Dedup on raw text first, then parse, then drop rows whose id, cost or ROI
     is NULL after parsing.
     """
-    typed = parse_record(_first_per_id(staging))
-    return typed.where(
-        F.col("campaign_id").isNotNull()
-        & F.col("acquisition_cost").isNotNull()
-        & F.col("roi").isNotNull()
-    )
+    return require_columns(parse_record(_first_per_id(staging)))
 
 
 def classify_staging_rows(staging: DataFrame) -> DataFrame:

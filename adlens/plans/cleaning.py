@@ -18,6 +18,7 @@ from adlens.plans.duckdb_sql import (
     typed_columns_sql,
     with_clean,
 )
+from adlens.sources.csv import write_csv
 from adlens.sources.warehouse import new_run_folder, replace_table
 
 log = logging.getLogger(__name__)
@@ -69,24 +70,11 @@ def add_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.add_month(inputs.clean(spark, data_dir))
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV with one header line, no index column, dates as yyyy-MM-dd."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
-
-
 def notebook_clean_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct, complete, typed rows plus ctr, exported as CSV; returns the exported rows."""
     rows = C.notebook_clean(inputs.staging(spark, data_dir))
     path = out_dir or new_run_folder(spark, "notebook_clean_export")
-    export_csv(rows, path)
+    write_csv(rows, path)
     log.info("exported notebook-cleaned campaigns to %s", path)
     return rows
 
