@@ -55,9 +55,30 @@ def dense_keys(df: DataFrame, column: str, key: str, name: str) -> DataFrame:
 
     Returns (key int, name string).
     """
-    distinct = df.select(F.col(column).alias(name)).distinct()
-    numbered = rows_before(distinct, [F.col(name).asc_nulls_last()], out="_before")
-    return numbered.select((F.col("_before") + 1).cast("int").alias(key), name)
+    return dense_keys_many(df, {column: (key, name)})[column]
+
+
+def dense_keys_many(df: DataFrame, columns: dict[str, tuple[str, str]]) -> dict[str, DataFrame]:
+    """`dense_keys` for several columns of `df` in one ranged pass.
+
+    The distinct values of all columns are tagged with their column and
+    numbered together; each column's numbers then restart at 1.
+    """
+    tagged = None
+    for column in columns:
+        part = df.select(F.lit(column).alias("_column"), F.col(column).cast("string").alias("_name"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    distinct = tagged.distinct()
+    numbered = rows_before(distinct, [F.col("_column").asc(), F.col("_name").asc_nulls_last()], out="_before")
+    starts = numbered.groupBy("_column").agg(F.min("_before").alias("_start"))
+    keyed = numbered.join(F.broadcast(starts), "_column").select(
+        "_column", (F.col("_before") - F.col("_start") + 1).cast("int").alias("_key"), "_name"
+    )
+    keyed = checkpointed(keyed)
+    return {
+        column: keyed.where(F.col("_column") == column).select(F.col("_key").alias(key), F.col("_name").alias(name))
+        for column, (key, name) in columns.items()
+    }
 
 
 def rank_by(df: DataFrame, key: Column, out: str, descending: bool = True) -> DataFrame:
@@ -65,7 +86,8 @@ def rank_by(df: DataFrame, key: Column, out: str, descending: bool = True) -> Da
 
     Ties share a rank and the next rank is skipped, as SQL RANK() does.
     """
-    keyed = df.withColumn("_rank_key", key)
+    # Materialise once: the keyed rows feed both the tie counts and the final join.
+    keyed = checkpointed(df.withColumn("_rank_key", key))
     counts = keyed.groupBy("_rank_key").agg(F.count(F.lit(1)).alias("_key_rows"))
     order = F.col("_rank_key").desc_nulls_last() if descending else F.col("_rank_key").asc_nulls_last()
     ranked = rows_before(counts, [order], weight="_key_rows", out="_before").select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import measures as M
 from adlens.functions import parsing as P
-from adlens.operators.ordering import dense_keys
+from adlens.operators.ordering import dense_keys, dense_keys_many
 
 # Name dimensions: table -> (clean column, key column, name column).
 NAME_DIMENSIONS = {
@@ -144,7 +144,8 @@ class Star:
 
 def build_star_schema(clean: DataFrame) -> Star:
     """All six star tables from the clean table (lazy; write them with `replace_tables`)."""
-    dims = {t: name_dimension(clean, t) for t in NAME_DIMENSIONS}
+    keyed = dense_keys_many(clean, {column: (key, name) for column, key, name in NAME_DIMENSIONS.values()})
+    dims = {t: keyed[column] for t, (column, _, _) in NAME_DIMENSIONS.items()}
     return Star(
         dim_company=dims["dim_company"],
         dim_channel=dims["dim_channel"],

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators.cleaning import clean_campaigns
 from adlens.operators.star import Star, build_star_schema
 from adlens.sources import tables
+from adlens.sources.warehouse import checkpointed
 
 
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,11 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_campaigns(staging(spark, data_dir))
 
 
+def clean_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table materialised in the checkpoint folder, for jobs that read it several times."""
+    return checkpointed(clean(spark, data_dir))
+
+
 def star(spark: SparkSession, data_dir: str) -> Star:
     """The star schema derived from the clean table (not written)."""
-    return build_star_schema(clean(spark, data_dir))
+    return build_star_schema(clean_once(spark, data_dir))

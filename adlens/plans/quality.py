@@ -76,9 +76,10 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = Q.key_violations(staging).agg(
         F.count_if(F.col("campaign_id").isNotNull()).alias("repeated_ids")
     )
-    star = inputs.star(spark, data_dir)
+    clean = inputs.clean_once(spark, data_dir)
+    star = ST.build_star_schema(clean)
     fact = star.fact_campaign_performance.agg(F.count(F.lit(1)).alias("fact_rows"))
-    lost = ST.lost_to_null_names(inputs.clean(spark, data_dir))
+    lost = ST.lost_to_null_names(clean)
     one = counts.crossJoin(dups).crossJoin(repeated).crossJoin(fact).crossJoin(lost)
     return _checks(
         [
@@ -98,7 +99,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-checks between reports; every check passes on consistent data."""
     staging = inputs.staging(spark, data_dir)
-    clean = inputs.clean(spark, data_dir)
+    clean = inputs.clean_once(spark, data_dir)
     z = lambda c: F.coalesce(c, F.lit(0))  # NULL sums count as 0
     channel = R.channel_performance(clean).agg(z(F.sum("total_clicks")).alias("channel_clicks_l"))
     overall = R.overall_kpis(clean).select(z(F.col("total_clicks")).alias("channel_clicks_r"))
@@ -110,7 +111,7 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("clean_rows"),
     )
     types = W.campaign_type_share(clean).agg(z(F.sum("campaign_count")).alias("type_counts_l"))
-    star = inputs.star(spark, data_dir)
+    star = ST.build_star_schema(clean)
     fact = star.fact_campaign_performance.agg(F.count(F.lit(1)).alias("fact_rows"))
     lost = ST.lost_to_null_names(clean)
     quarantine = C.quarantine_rejected_rows(staging).agg(F.count(F.lit(1)).alias("quarantine_rows"))

@@ -98,7 +98,7 @@ def roi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.company_scorecard(inputs.clean(spark, data_dir))
+    return R.company_scorecard(inputs.clean_once(spark, data_dir))
 
 
 def campaign_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def channel_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.describe_numeric(inputs.clean(spark, data_dir))
+    return S.describe_numeric(inputs.clean_once(spark, data_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,7 @@ def publish_views(spark: SparkSession, star: ST.Star) -> dict[str, DataFrame]:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five dimensions and the fact table together; returns the written fact."""
-    clean = checkpointed(inputs.clean(spark, data_dir))
-    return write_star(spark, clean).fact_campaign_performance
+    return write_star(spark, inputs.clean_once(spark, data_dir)).fact_campaign_performance
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
