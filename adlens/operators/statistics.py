@@ -52,12 +52,27 @@ def _moments(long: DataFrame) -> DataFrame:
 
 
 def _report(stats: DataFrame) -> DataFrame:
-    names = F.create_map(*[x for i, n in enumerate(DESCRIBED_COLUMNS) for x in (F.lit(n), F.lit(i))])
-    return stats.select(
-        "column_name",
-        F.col("count").cast("bigint").alias("count"),
-        *[F.col(c).cast("double").alias(c) for c in ["mean", "std", "min", "p25", "p50", "p75", "max"]],
-    ).orderBy(names[F.col("column_name")])
+    """One row per described column, in report order; count 0 and NULL statistics when it has no values.
+
+    The list of described columns is a fixed literal, so the report has all
+    its rows even when the input is empty.
+    """
+    spark = stats.sparkSession
+    names = spark.createDataFrame(
+        [(n, i) for i, n in enumerate(DESCRIBED_COLUMNS)], "column_name string, _position int"
+    )
+    return (
+        F.broadcast(names)
+        .join(stats, "column_name", "left")
+        .select(
+            "column_name",
+            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+            *[F.col(c).cast("double").alias(c) for c in ["mean", "std", "min", "p25", "p50", "p75", "max"]],
+            "_position",
+        )
+        .orderBy("_position")
+        .drop("_position")
+    )
 
 
 def exact_quartiles(long: DataFrame, counts: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from adlens.operators import star as ST
 from adlens.plans import inputs
 from adlens.plans.cleaning import CLEAN_TABLE, QUARANTINE_TABLE
 from adlens.plans.duckdb_sql import AVG_CONVERSION_PCT, AVG_ROI, with_star
+from adlens.plans.exports import REJECTED_RECORDS_TABLE
 from adlens.schema import STAGING_COLUMNS
 from adlens.sources import exports as X
 from adlens.sources.warehouse import checkpointed, replace_tables
@@ -100,13 +101,19 @@ def combined_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging plus exported files -> clean table, quarantine, star schema and reporting views.
 
-    All tables are written first and published together. Returns one row per
-    written table with its row count.
+    All tables (including the quarantined staging rows and the malformed export
+    records) are written first and published together. Returns one row per
+    written clean, dimension and fact table with its row count.
     """
     staging = checkpointed(combined_staging(spark, data_dir))
     clean = checkpointed(C.clean_campaigns(staging))
     quarantine = C.quarantine_rejected_rows(staging)
-    star = write_star(spark, clean, extra={CLEAN_TABLE: clean, QUARANTINE_TABLE: quarantine})
+    malformed = X.rejected_export_records(inputs.export_listing(spark, data_dir))
+    star = write_star(
+        spark,
+        clean,
+        extra={CLEAN_TABLE: clean, QUARANTINE_TABLE: quarantine, REJECTED_RECORDS_TABLE: malformed},
+    )
     publish_views(spark, star)
     names = [CLEAN_TABLE, *ST.Star.__dataclass_fields__]
     counts = [

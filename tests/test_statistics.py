@@ -164,3 +164,12 @@ def test_approx_quartiles_within_rank_bound(spark, clean001):
         for q, col in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
             positions = [i for i, v in enumerate(vals) if v == got[name][col]]
             assert any(abs(p - (len(vals) - 1) * q) <= 0.01 * len(vals) for p in positions), (name, col)
+
+
+def test_describe_on_empty_table_lists_every_column(spark):
+    empty = _clean_from(spark, [staging_row(1, roi="bad")])
+    got = S.describe_numeric(empty).collect()
+    assert [r["column_name"] for r in got] == S.DESCRIBED_COLUMNS
+    assert all(r["count"] == 0 and r["mean"] is None and r["p50"] is None for r in got)
+    approx = S.approx_describe_numeric(empty).collect()
+    assert [r["column_name"] for r in approx] == S.DESCRIBED_COLUMNS
