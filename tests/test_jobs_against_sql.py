@@ -53,3 +53,14 @@ def test_job_matches_sql(spark, sf001, module, job, sql, ordered, tol):
     df = getattr(module, job)(spark, sf001)
     expected = duck(sf001).execute(getattr(module, sql)).fetchall()
     assert_same_rows(df, expected, ordered=ordered, tol=tol or 1e-12)
+
+
+# The odd tables hold NULLs everywhere, repeated rows and repeated keys.
+ODD_CASES = [c for c in CASES if c[0] in (cleaning, quality, changes)]
+
+
+@pytest.mark.parametrize("module,job,sql,ordered,tol", ODD_CASES, ids=[c[1] for c in ODD_CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, module, job, sql, ordered, tol):
+    df = getattr(module, job)(spark, odd_dir)
+    expected = duck(odd_dir).execute(getattr(module, sql)).fetchall()
+    assert_same_rows(df, expected, ordered=ordered, tol=tol or 1e-12)

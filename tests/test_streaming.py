@@ -142,3 +142,40 @@ def test_stream_export_ingest_once_per_path(spark):
         ("exports/b.csv.zip", 100),
         ("exports/c.csv", 101),
     ]
+
+
+def test_inferred_load_from_listing(spark):
+    files = [
+        ("exports/a.csv", _csv_bytes([HEADER, GOOD, QUOTED])),
+        ("exports/b.csv.zip", _zip("b.csv", _csv_bytes([HEADER, GOOD], crlf=True))),
+    ]
+    df = X.read_csv_inferred(_listing(spark, files))
+    assert df.columns == X.EXPORT_HEADER_LINE.split(",")
+    types = dict(df.dtypes)
+    assert types["Campaign_ID"] == "int" and types["ROI"] == "double" and types["Acquisition_Cost"] == "string"
+    assert df.count() == 3
+    assert sorted(r["Company"] for r in df.collect()) == ["Acme, Inc.", "Acme, Inc.", 'Say "Hi" Ltd']
+
+
+def test_watermark_drops_records_that_arrive_too_late(spark):
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    landing, sink, ckpt = (os.path.join(root, x) for x in ("landing", "sink", "ckpt"))
+    on_time = deliveries(spark, [
+        delivery_row(1, 1, "2023-01-02 10:15:00", "U", 1),
+        delivery_row(2, 1, "2023-01-02 10:45:00", "U", 2),
+    ])
+    later = deliveries(spark, [
+        delivery_row(3, 2, "2023-01-02 20:30:00", "U", 3),
+        delivery_row(2, 1, "2023-01-02 10:45:00", "U", 2),  # replay
+    ])
+    too_late = deliveries(spark, [
+        delivery_row(4, 3, "2023-01-02 10:30:00", "U", 4),  # 10 hours behind the newest: dropped
+        delivery_row(5, 3, "2023-01-03 09:00:00", "D", 5),
+    ])
+    for i, part in enumerate([on_time, later, too_late]):
+        _land(part, landing, f"part{i}")
+        J.stream_late_watermark(S.delivery_stream(spark, landing), sink, ckpt, delay="2 hours")
+    got = {(r["window_start"], r["op"]): r["deliveries"] for r in spark.read.parquet(sink).collect()}
+    assert got[(datetime.datetime(2023, 1, 2, 10), "U")] == 2
+    assert got[(datetime.datetime(2023, 1, 2, 20), "U")] == 1
+    assert (datetime.datetime(2023, 1, 3, 9), "D") not in got  # its hour is still open
