@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import parsing as P
 from adlens.operators.cleaning import parsed_columns
+from adlens.operators.ordering import sequence_within
 from adlens.schema import CLEAN_COLUMNS, DECIMAL_COLUMNS, DELIVERY_COLUMNS
 
 # Bookkeeping columns of a merged campaign row.
@@ -101,18 +102,15 @@ def campaign_version_history(clean: DataFrame, deliveries: DataFrame) -> DataFra
     """Dated versions of every campaign: its clean row, then one per valid upsert.
 
     valid_to is the time of the next valid change of either kind; a delete ends
-    the current version and adds none.
+    the current version and adds none. Events are sequenced with
+    `ordering.sequence_within`, so a campaign with an enormous change history
+    is spread over range partitions rather than sorted in one task.
     """
     events = base_rows(clean).unionByName(valid_changes(deliveries))
-    order = Window.partitionBy("campaign_id").orderBy(F.col(CHANGE_TS).asc_nulls_first(), F.col(CHANGE_ID).asc_nulls_first())
-    with_next = events.withColumn("valid_to", F.lead(CHANGE_TS).over(order))
+    order = [F.col(CHANGE_TS).asc_nulls_first(), F.col(CHANGE_ID).asc_nulls_first()]
+    with_next = sequence_within(events, "campaign_id", order, CHANGE_TS, following="valid_to")
     versions = with_next.where(~F.col(DELETED))
-    numbered = versions.withColumn(
-        "version",
-        F.row_number().over(
-            Window.partitionBy("campaign_id").orderBy(F.col(CHANGE_TS).asc_nulls_first(), F.col(CHANGE_ID).asc_nulls_first())
-        ),
-    )
+    numbered = sequence_within(versions, "campaign_id", order, CHANGE_TS, position="version", following="_unused")
     return numbered.select(
         "campaign_id",
         F.col("version").cast("int"),

@@ -84,3 +84,19 @@ def test_batch_audit(spark):
     assert audit[1]["late_deliveries"] == 0 and audit[1]["deletes"] == 1
     assert audit[2]["late_deliveries"] == 1  # delivery 11 is older than batch 1's newest change
     assert audit[3]["late_deliveries"] == 0 and audit[3]["deletes"] == 1
+
+
+def test_sequencing_splits_a_hot_campaign_across_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from adlens.operators.ordering import sequence_within
+
+    # one campaign holds most events; a few others are small
+    rows = [(1, i, i * 10) for i in range(400)] + [(k, i, i) for k in range(2, 40) for i in range(3)]
+    df = spark.createDataFrame(rows, "campaign_id long, seq long, ts long")
+    got = sequence_within(df, "campaign_id", [F.col("ts"), F.col("seq")], "ts", partitions=16)
+    w = Window.partitionBy("campaign_id").orderBy("ts", "seq")
+    want = df.withColumn("position", F.row_number().over(w)).withColumn("following", F.lead("ts").over(w))
+    cols = ["campaign_id", "seq", "ts", "position", "following"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
