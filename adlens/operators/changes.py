@@ -108,10 +108,13 @@ def campaign_version_history(clean: DataFrame, deliveries: DataFrame) -> DataFra
     """
     events = base_rows(clean).unionByName(valid_changes(deliveries))
     order = [F.col(CHANGE_TS).asc_nulls_first(), F.col(CHANGE_ID).asc_nulls_first()]
-    with_next = sequence_within(events, "campaign_id", order, CHANGE_TS, following="valid_to")
-    versions = with_next.where(~F.col(DELETED))
-    numbered = sequence_within(versions, "campaign_id", order, CHANGE_TS, position="version", following="_unused")
-    return numbered.select(
+    # One pass: the next event of either kind ends a version; versions are
+    # numbered by a running count of the events that are not deletes.
+    sequenced = sequence_within(
+        events, "campaign_id", order, CHANGE_TS, position="version", following="valid_to",
+        weight=(~F.col(DELETED)).cast("int"),
+    )
+    return sequenced.where(~F.col(DELETED)).select(
         "campaign_id",
         F.col("version").cast("int"),
         F.col(CHANGE_TS).alias("valid_from"),

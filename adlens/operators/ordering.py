@@ -103,41 +103,57 @@ def sequence_within(
     carry: str,
     position: str = "position",
     following: str = "following",
+    weight: Column | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add each row's 1-based `position` among the rows of its `key` (in `order`) and the
-    `carry` value of the next such row as `following` (NULL for the last).
-
-    This is row_number() and lead() over PARTITION BY key, computed so that one
-    key holding a large share of the rows is spread across range partitions
-    instead of being sorted in one task: positions and next values are found
-    inside each range partition, and a per-(partition, key) summary -- at most
-    one row per key and partition -- supplies the rows of the same key in
-    earlier partitions and the first value of the next partition.
+    """Add, per row, `position`: the running total of `weight` (1 per row when None) over
+    the rows of its `key` up to and including it in `order`, and `following`: the
+    `carry` value of the next row of the same key (NULL for the last).
+
+    With unit weights this is row_number() and lead() over PARTITION BY key,
+    computed so that one key holding a large share of the rows is spread across
+    range partitions instead of being sorted in one task: running totals and
+    next values are found inside each range partition, and a per-(partition,
+    key) summary -- at most one row per key and partition -- supplies the total
+    of the same key in earlier partitions and the first value of the next one.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(key).asc_nulls_last(), *order]
-    ranged = checkpointed(df.repartitionByRange(n, *ordered).withColumn(_PID, F.spark_partition_id()))
+    w = (weight if weight is not None else F.lit(1)).cast("bigint")
+    ranged = checkpointed(
+        df.withColumn("_weight", w).repartitionByRange(n, *ordered).withColumn(_PID, F.spark_partition_id())
+    )
     local_order = Window.partitionBy(_PID, key).orderBy(*order)
-    local = ranged.withColumn("_local_pos", F.row_number().over(local_order)).withColumn(
-        "_local_next", F.lead(carry).over(local_order)
+    upto = local_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (
+        ranged.withColumn("_local_pos", F.row_number().over(local_order))
+        .withColumn("_local_sum", F.sum("_weight").over(upto))
+        .withColumn("_local_next", F.lead(carry).over(local_order))
     )
     first_of_part = local.where(F.col("_local_pos") == 1).select(_PID, key, F.col(carry).alias("_part_first"))
-    sizes = ranged.groupBy(_PID, key).agg(F.count(F.lit(1)).alias("_part_rows"))
+    sizes = ranged.groupBy(_PID, key).agg(
+        F.count(F.lit(1)).alias("_part_rows"), F.sum("_weight").alias("_part_weight")
+    )
     parts = sizes.join(first_of_part, [_PID, key])
     across = Window.partitionBy(key).orderBy(_PID)
     summary = parts.select(
         _PID,
         key,
         F.coalesce(
-            F.sum("_part_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_rows_before"),
+            F.sum("_part_weight").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_weight_before"),
         F.lead("_part_first").over(across).alias("_next_part_first"),
         "_part_rows",
     )
     joined = local.join(summary, [_PID, key])
-    return joined.withColumn(position, (F.col("_rows_before") + F.col("_local_pos")).cast("int")).withColumn(
-        following,
-        F.when(F.col("_local_pos") == F.col("_part_rows"), F.col("_next_part_first")).otherwise(F.col("_local_next")),
-    ).drop(_PID, "_local_pos", "_local_next", "_rows_before", "_next_part_first", "_part_rows")
+    return (
+        joined.withColumn(position, F.col("_weight_before") + F.col("_local_sum"))
+        .withColumn(
+            following,
+            F.when(F.col("_local_pos") == F.col("_part_rows"), F.col("_next_part_first")).otherwise(
+                F.col("_local_next")
+            ),
+        )
+        .drop(_PID, "_weight", "_local_pos", "_local_sum", "_local_next", "_weight_before", "_next_part_first", "_part_rows")
+    )
