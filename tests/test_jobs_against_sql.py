@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adlens.plans import changes, cleaning, quality, reports, warehouse
+from adlens.plans import changes, cleaning, quality, reports, streams, warehouse
 from tests.compare import assert_same_rows, duck
 
 # (module, job, reference SQL constant, rows ordered?, relative tolerance for doubles)
@@ -45,6 +45,9 @@ CASES = [
     (changes, "channel_performance_after_feed", "CHANNEL_PERFORMANCE_AFTER_FEED_SQL", False, 0),
     (changes, "campaign_version_history", "CAMPAIGN_VERSION_HISTORY_SQL", False, 0),
     (changes, "delivery_batch_audit", "DELIVERY_BATCH_AUDIT_SQL", True, 0),
+    (streams, "stream_delivery_dedup", "STREAM_DELIVERY_DEDUP_SQL", False, 0),
+    (streams, "stream_deliveries_per_hour", "STREAM_DELIVERIES_PER_HOUR_SQL", False, 0),
+    (streams, "stream_campaign_upsert", "STREAM_CAMPAIGN_UPSERT_SQL", False, 0),
 ]
 
 
