@@ -11,9 +11,11 @@ from adlens.plans.duckdb_sql import (
     AVG_CONVERSION_PCT,
     AVG_ROI,
     CLEAN_CAMPAIGNS_SQL,
+    TOTAL_COST,
     cost_sql,
     decimal_sql,
     typed_columns_sql,
+    utc,
 )
 from adlens.sources.warehouse import replace_tables
 
@@ -61,7 +63,7 @@ _DISTINCT_CHANGES = "SELECT DISTINCT ON (delivery_id) * FROM campaign_deliveries
 _INVALID = f"op = 'U' AND ({cost_sql()} IS NULL OR {decimal_sql('roi', 8, 4)} IS NULL)"
 
 QUARANTINE_INVALID_CHANGES_SQL = f"""
-SELECT delivery_id, campaign_id, delivered_at,
+SELECT delivery_id, campaign_id, {utc('delivered_at')} AS delivered_at,
        CASE WHEN {cost_sql()} IS NULL THEN 'bad_cost' ELSE 'bad_roi' END AS reason
 FROM ({_DISTINCT_CHANGES}) WHERE {_INVALID}"""
 
@@ -86,20 +88,20 @@ WHERE rn = 1 AND NOT deleted"""
 CHANNEL_PERFORMANCE_AFTER_FEED_SQL = f"""
 SELECT channel_used, sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
        {AVG_ROI} AS avg_roi, {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct,
-       sum(acquisition_cost) AS total_acquisition_cost
+       {TOTAL_COST} AS total_acquisition_cost
 FROM ({UPSERT_CAMPAIGN_DELIVERIES_SQL}) GROUP BY channel_used ORDER BY avg_roi DESC"""
 
 CAMPAIGN_VERSION_HISTORY_SQL = f"""
 SELECT campaign_id, (row_number() OVER (PARTITION BY campaign_id ORDER BY ts ASC NULLS FIRST, seq ASC NULLS FIRST))::INTEGER
          AS version,
-       ts AS valid_from, valid_to, valid_to IS NULL AS is_current,
+       {utc('ts')} AS valid_from, {utc('valid_to')} AS valid_to, valid_to IS NULL AS is_current,
        company, campaign_type, target_audience, duration, channel_used, conversion_rate, acquisition_cost, roi,
        location, language, clicks, impressions, engagement_score, customer_segment, campaign_date
 FROM (SELECT *, lead(ts) OVER (PARTITION BY campaign_id ORDER BY ts ASC NULLS FIRST, seq ASC NULLS FIRST) AS valid_to
       FROM ({_MERGE_ROWS}))
 WHERE NOT deleted"""
 
-DELIVERY_BATCH_AUDIT_SQL = """
+DELIVERY_BATCH_AUDIT_SQL = f"""
 WITH raw AS (
   SELECT batch_no, count(*) AS row_count, min(delivered_at) AS min_delivered_at, max(delivered_at) AS max_delivered_at
   FROM campaign_deliveries GROUP BY batch_no),
@@ -109,6 +111,7 @@ bounds AS (
 d AS (SELECT DISTINCT delivery_id, batch_no, delivered_at, op FROM campaign_deliveries)
 SELECT r.batch_no, r.row_count, count(*) AS distinct_deliveries, r.row_count - count(*) AS replayed_rows,
        count(*) FILTER (WHERE d.delivered_at < b.earlier_max) AS late_deliveries,
-       count(*) FILTER (WHERE d.op = 'D') AS deletes, r.min_delivered_at, r.max_delivered_at
+       count(*) FILTER (WHERE d.op = 'D') AS deletes, {utc('r.min_delivered_at')} AS min_delivered_at,
+       {utc('r.max_delivered_at')} AS max_delivered_at
 FROM raw r JOIN bounds b USING (batch_no) JOIN d USING (batch_no)
 GROUP BY r.batch_no, r.row_count, r.min_delivered_at, r.max_delivered_at ORDER BY r.batch_no"""

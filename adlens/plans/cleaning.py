@@ -108,7 +108,7 @@ PARSE_DATES_SQL = f"SELECT campaign_id, {date_sql()} AS campaign_date FROM campa
 
 ADD_CTR_SQL = with_clean(f"""
 SELECT campaign_id, company, clicks, impressions,
-       {round_ratio_sql('clicks * 100', 'impressions')} AS ctr
+       CAST({round_ratio_sql('clicks * 100', 'impressions')} AS DECIMAL(16,2)) AS ctr
 FROM clean""")
 
 DURATION_DAYS_SQL = (
@@ -131,6 +131,6 @@ SELECT {STAGING_COLUMNS_SQL}, reason FROM (
 WHERE reason IS NOT NULL"""
 
 NOTEBOOK_CLEAN_EXPORT_SQL = f"""
-SELECT *, {round_ratio_sql('clicks * 100', 'impressions')} AS ctr FROM (
+SELECT *, CAST({round_ratio_sql('clicks * 100', 'impressions')} AS DECIMAL(16,2)) AS ctr FROM (
   SELECT {typed_columns_sql()} FROM (SELECT DISTINCT * FROM campaign_staging))
 WHERE {" AND ".join(f"{c} IS NOT NULL" for c in STAGING_COLUMNS_SQL.split(", "))}"""

@@ -86,11 +86,22 @@ def mean_key_sql(col: str, scale: int) -> str:
     return f"(((sum({col}) * {10 ** scale})::HUGEINT * 100000000000000000000::HUGEINT) // (count({col}) * {10 ** scale}))"
 
 
-AVG_ROI = mean_sql("roi", 4)
+AVG_ROI = f"CAST({mean_sql('roi', 4)} AS DECIMAL(12,2))"
 ROI_MEAN_KEY = mean_key_sql("roi", 4)
-AVG_CONVERSION_PCT = mean_sql("conversion_rate", 4, factor=100)
-AVG_ENGAGEMENT = mean_sql("engagement_score", 0)
-OVERALL_CTR = round_ratio_sql("sum(clicks) * 100", "sum(impressions)")
+AVG_CONVERSION_PCT = f"CAST({mean_sql('conversion_rate', 4, factor=100)} AS DECIMAL(12,2))"
+AVG_ENGAGEMENT = f"CAST({mean_sql('engagement_score', 0)} AS DECIMAL(12,2))"
+OVERALL_CTR = f"CAST({round_ratio_sql('sum(clicks) * 100', 'sum(impressions)')} AS DECIMAL(16,2))"
+TOTAL_COST = "CAST(sum(acquisition_cost) AS DECIMAL(22,2))"
+
+
+def share_sql(part: str, whole: str) -> str:
+    """100 x part / whole to 2 places as DECIMAL(7,2)."""
+    return f"CAST({round_ratio_sql(f'{part} * 100', whole)} AS DECIMAL(7,2))"
+
+
+def utc(ts: str) -> str:
+    """A TIMESTAMPTZ as a plain UTC timestamp."""
+    return f"timezone('UTC', {ts})"
 MONTH = "strftime(campaign_date, '%Y-%m')"
 
 

@@ -165,10 +165,10 @@ STAGING_NULL_COUNTS_SQL = " UNION ALL ".join(
     for c in _CLEAN_NAMES
 )
 
-TABLE_SHAPE_SQL = with_clean("SELECT count(*) AS total_rows, 16 AS total_columns FROM clean")
+TABLE_SHAPE_SQL = with_clean("SELECT count(*) AS total_rows, 16::INTEGER AS total_columns FROM clean")
 
 COLUMN_PROFILE_SQL = with_clean(" UNION ALL ".join(
-    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null FROM clean"
+    f"SELECT {i + 1}::INTEGER AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null FROM clean"
     for i, (c, t) in enumerate(CLEAN_COLUMN_TYPES)
 ))
 

@@ -16,7 +16,9 @@ from adlens.plans.duckdb_sql import (
     MONTH,
     OVERALL_CTR,
     ROI_MEAN_KEY,
+    TOTAL_COST,
     round_ratio_sql,
+    share_sql,
     with_clean,
 )
 
@@ -189,14 +191,14 @@ def conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OVERALL_KPIS_SQL = with_clean(f"""
 SELECT sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
-       {AVG_ROI} AS avg_roi, sum(acquisition_cost) AS total_acquisition_cost,
+       {AVG_ROI} AS avg_roi, {TOTAL_COST} AS total_acquisition_cost,
        {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct, {OVERALL_CTR} AS overall_ctr
 FROM clean""")
 
 CHANNEL_PERFORMANCE_SQL = with_clean(f"""
 SELECT channel_used, sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
        {AVG_ROI} AS avg_roi, {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct,
-       sum(acquisition_cost) AS total_acquisition_cost
+       {TOTAL_COST} AS total_acquisition_cost
 FROM clean GROUP BY channel_used ORDER BY avg_roi DESC""")
 
 CAMPAIGN_TYPE_PERFORMANCE_SQL = with_clean(f"""
@@ -220,7 +222,7 @@ SELECT customer_segment, {AVG_ROI} AS avg_roi, {AVG_CONVERSION_PCT} AS avg_conve
 FROM clean GROUP BY customer_segment ORDER BY avg_roi DESC""")
 
 LOCATION_PERFORMANCE_SQL = with_clean(f"""
-SELECT location, {AVG_ROI} AS avg_roi, sum(acquisition_cost) AS total_acquisition_cost
+SELECT location, {AVG_ROI} AS avg_roi, {TOTAL_COST} AS total_acquisition_cost
 FROM clean GROUP BY location ORDER BY avg_roi DESC""")
 
 ENGAGEMENT_BY_CHANNEL_SQL = with_clean(f"""
@@ -277,12 +279,12 @@ FROM clean WHERE acquisition_cost IS NOT NULL AND roi IS NOT NULL GROUP BY 1, 2"
 
 ROI_HISTOGRAM_SQL = with_clean(f"""
 SELECT (floor(roi * 2) / 2)::DECIMAL(12,1) AS roi_bin_start, count(*) AS num_campaigns,
-       {round_ratio_sql('count(*) * 100', '(SELECT count(*) FROM clean)')} AS pct_of_campaigns
+       {share_sql('count(*)', '(SELECT count(*) FROM clean)')} AS pct_of_campaigns
 FROM clean WHERE roi IS NOT NULL GROUP BY 1""")
 
 CAMPAIGN_TYPE_SHARE_SQL = with_clean(f"""
 SELECT campaign_type, count(*) AS campaign_count,
-       {round_ratio_sql('count(*) * 100', '(SELECT count(*) FROM clean)')} AS pct_share
+       {share_sql('count(*)', '(SELECT count(*) FROM clean)')} AS pct_share
 FROM clean GROUP BY campaign_type ORDER BY campaign_count DESC""")
 
 CAMPAIGN_TYPE_ROI_RANK_SQL = with_clean(f"""
@@ -301,14 +303,14 @@ ORDER BY campaign_month""")
 
 ROI_MONTH_OVER_MONTH_SQL = with_clean(f"""
 SELECT campaign_month, avg_roi, prev_month_roi,
-       {round_ratio_sql('(avg_roi - prev_month_roi) * 10000', 'prev_month_roi * 100')} AS mom_pct_change
+       CAST({round_ratio_sql('(avg_roi - prev_month_roi) * 10000', 'prev_month_roi * 100')} AS DECIMAL(16,2)) AS mom_pct_change
 FROM (SELECT campaign_month, avg_roi, lag(avg_roi) OVER (ORDER BY campaign_month) AS prev_month_roi
       FROM (SELECT {MONTH} AS campaign_month, {AVG_ROI} AS avg_roi
             FROM clean WHERE campaign_date IS NOT NULL GROUP BY 1))
 ORDER BY campaign_month""")
 
 TOP_CAMPAIGN_PER_CHANNEL_SQL = with_clean("""
-SELECT campaign_id, company, channel_used, roi, 1 AS roi_rank_in_channel FROM (
+SELECT campaign_id, company, channel_used, roi, 1::INTEGER AS roi_rank_in_channel FROM (
   SELECT *, rank() OVER (PARTITION BY channel_used ORDER BY roi DESC) AS r FROM clean)
 WHERE r = 1""")
 
@@ -322,7 +324,7 @@ FROM clean GROUP BY company ORDER BY avg_roi DESC, company ASC NULLS LAST LIMIT
 
 ROLLING_THREE_MONTH_ROI_SQL = with_clean(f"""
 SELECT m.campaign_month, count(*) AS num_campaigns_3m,
-       {round_ratio_sql('sum(c.roi) * 10000', 'count(c.roi) * 10000')} AS rolling_avg_roi
+       CAST({round_ratio_sql('sum(c.roi) * 10000', 'count(c.roi) * 10000')} AS DECIMAL(12,2)) AS rolling_avg_roi
 FROM (SELECT {MONTH} AS campaign_month, year(campaign_date) * 12 + month(campaign_date) AS idx
       FROM clean WHERE campaign_date IS NOT NULL GROUP BY 1, 2) m
 JOIN clean c ON year(c.campaign_date) * 12 + month(c.campaign_date) BETWEEN m.idx - 2 AND m.idx
@@ -330,7 +332,7 @@ GROUP BY m.campaign_month ORDER BY m.campaign_month""")
 
 CHANNEL_MONTHLY_SHARE_SQL = with_clean(f"""
 SELECT campaign_month, channel_used, channel_clicks, month_clicks,
-       {round_ratio_sql('channel_clicks * 100', 'month_clicks')} AS click_share_pct
+       {share_sql('channel_clicks', 'month_clicks')} AS click_share_pct
 FROM (SELECT campaign_month, channel_used, channel_clicks,
              (sum(channel_clicks) OVER (PARTITION BY campaign_month))::BIGINT AS month_clicks
       FROM (SELECT {MONTH} AS campaign_month, channel_used, sum(clicks)::BIGINT AS channel_clicks
@@ -341,16 +343,16 @@ SELECT *, (sum(coalesce(total_clicks, 0)) OVER (PARTITION BY channel_used ORDER
           ROWS UNBOUNDED PRECEDING))::BIGINT AS running_clicks
 FROM (SELECT channel_used, {MONTH} AS campaign_month, count(*) AS num_campaigns,
              sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
-             {OVERALL_CTR} AS overall_ctr, {AVG_ROI} AS avg_roi, sum(acquisition_cost) AS total_acquisition_cost
+             {OVERALL_CTR} AS overall_ctr, {AVG_ROI} AS avg_roi, {TOTAL_COST} AS total_acquisition_cost
       FROM clean WHERE campaign_date IS NOT NULL GROUP BY 1, 2)""")
 
 COMPANY_SCORECARD_SQL = with_clean(f"""
 SELECT company, num_campaigns, total_clicks, total_impressions, overall_ctr, avg_roi, total_acquisition_cost,
-       {round_ratio_sql('num_campaigns * 100', '(SELECT count(*) FROM clean)')} AS pct_of_campaigns,
+       {share_sql('num_campaigns', '(SELECT count(*) FROM clean)')} AS pct_of_campaigns,
        (rank() OVER (ORDER BY k DESC))::INTEGER AS roi_rank
 FROM (SELECT company, count(*) AS num_campaigns, sum(clicks)::BIGINT AS total_clicks,
              sum(impressions)::BIGINT AS total_impressions, {OVERALL_CTR} AS overall_ctr, {AVG_ROI} AS avg_roi,
-             sum(acquisition_cost) AS total_acquisition_cost,
+             {TOTAL_COST} AS total_acquisition_cost,
              {ROI_MEAN_KEY} AS k
       FROM clean GROUP BY company)""")
 

@@ -59,10 +59,15 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- Reference SQL (DuckDB) stating the final output of each stream ----
 
-STREAM_DELIVERY_DEDUP_SQL = "SELECT DISTINCT * FROM campaign_deliveries"
+STREAM_DELIVERY_DEDUP_SQL = """
+SELECT DISTINCT delivery_id, batch_no, timezone('UTC', delivered_at) AS delivered_at, op, campaign_id, company,
+       campaign_type, target_audience, duration, channel_used, conversion_rate, acquisition_cost, roi, location,
+       language, clicks, impressions, engagement_score, customer_segment, campaign_date
+FROM campaign_deliveries"""
 
 STREAM_DELIVERIES_PER_HOUR_SQL = """
-SELECT date_trunc('hour', delivered_at) AS window_start, date_trunc('hour', delivered_at) + INTERVAL 1 HOUR AS window_end,
+SELECT date_trunc('hour', timezone('UTC', delivered_at)) AS window_start,
+       date_trunc('hour', timezone('UTC', delivered_at)) + INTERVAL 1 HOUR AS window_end,
        op, count(DISTINCT delivery_id) AS deliveries
 FROM campaign_deliveries GROUP BY 1, 2, 3"""
 

@@ -70,3 +70,28 @@ def assert_same_rows(df, expected, ordered: bool = False, tol: float = 1e-9, col
         assert len(g) == len(e), f"row {i}: width {len(g)} != {len(e)}"
         for j, (a, b) in enumerate(zip(g, e)):
             assert _same(a, b, tol), f"row {i} col {j}: {a!r} != {b!r}\n got {g}\n exp {e}"
+
+
+_SPARK_TO_DUCK = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "string": "VARCHAR",
+    "date": "DATE",
+    "double": "DOUBLE",
+    "boolean": "BOOLEAN",
+    "timestamp": "TIMESTAMP",
+    "array<string>": "VARCHAR[]",
+}
+
+
+def assert_same_types(df, con, sql):
+    """Assert the DataFrame's column names and types equal those of the DuckDB query."""
+    rel = con.sql(sql)
+    duck_types = [str(t) for t in rel.types]
+    spark_types = [
+        f.dataType.simpleString().upper() if f.dataType.simpleString().startswith("decimal")
+        else _SPARK_TO_DUCK.get(f.dataType.simpleString(), f.dataType.simpleString())
+        for f in df.schema.fields
+    ]
+    assert list(rel.columns) == df.columns, f"{rel.columns} != {df.columns}"
+    assert duck_types == spark_types, f"{duck_types} != {spark_types}"

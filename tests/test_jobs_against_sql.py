@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adlens.plans import changes, cleaning, quality, reports, streams, warehouse
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_rows, assert_same_types, duck
 
 # (module, job, reference SQL constant, rows ordered?, relative tolerance for doubles)
 CASES = [
@@ -54,8 +54,10 @@ CASES = [
 @pytest.mark.parametrize("module,job,sql,ordered,tol", CASES, ids=[c[1] for c in CASES])
 def test_job_matches_sql(spark, sf001, module, job, sql, ordered, tol):
     df = getattr(module, job)(spark, sf001)
-    expected = duck(sf001).execute(getattr(module, sql)).fetchall()
+    con = duck(sf001)
+    expected = con.execute(getattr(module, sql)).fetchall()
     assert_same_rows(df, expected, ordered=ordered, tol=tol or 1e-12)
+    assert_same_types(df, con, getattr(module, sql))
 
 
 # The odd tables hold NULLs everywhere, repeated rows and repeated keys.

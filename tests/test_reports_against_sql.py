@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adlens.plans import reports
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_rows, assert_same_types, duck
 
 REPORTS = [
     "overall_kpis",
@@ -49,5 +49,7 @@ ORDERED = {"monthly_trend", "running_clicks", "roi_month_over_month", "rolling_t
 def test_report_matches_sql(spark, sf001, name):
     df = getattr(reports, name)(spark, sf001)
     sql = getattr(reports, f"{name.upper()}_SQL")
-    expected = duck(sf001).execute(sql).fetchall()
+    con = duck(sf001)
+    expected = con.execute(sql).fetchall()
     assert_same_rows(df, expected, ordered=name in ORDERED, tol=1e-12)
+    assert_same_types(df, con, sql)
