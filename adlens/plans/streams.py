@@ -33,7 +33,7 @@ def stream_delivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deliveries_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_deliveries_per_hour")
     J.stream_deliveries_per_hour(S.delivery_stream(spark, data_dir, DELIVERIES_FILE), out, ckpt)
-    return spark.read.parquet(out)
+    return J.latest_snapshot(spark, out)
 
 
 def stream_late_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,8 +80,12 @@ def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[st
         path = table_location(spark, name, run_id)
         df.write.mode("errorifexists").parquet(path)
         locations[name] = path
+    for name in locations:
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} exists and was not published by a refresh; not replacing it")
     published = {}
     for name, path in locations.items():
+        # Our tables are external: dropping the name leaves every data folder in place.
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=path, source="parquet")
         published[name] = spark.table(name)

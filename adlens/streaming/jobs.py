@@ -3,8 +3,9 @@
 Progress and operator state live in the checkpoint folder given to each job, so
 a restarted job resumes after the last committed micro-batch: nothing is
 skipped and nothing is applied twice. Sinks are either Spark's file sink
-(exactly-once through its commit log) or a foreachBatch writer whose effect is
-idempotent per micro-batch.
+(exactly-once through its commit log) or a foreachBatch writer that only adds
+folders for its own batch id, so a retried batch is idempotent and no earlier
+output is ever deleted.
 """
 
 from __future__ import annotations
@@ -84,21 +85,42 @@ def hourly_counts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite_with(path: str):
+BATCH = "_batch"
+
+
+def _snapshot_into(path: str):
+    """foreachBatch writer that adds each micro-batch's full result as a new `_batch=<id>` folder.
+
+    Nothing is deleted: a retried batch rewrites only its own folder.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        (
+            batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(path)
+        )
 
     return write
 
 
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result written by `_snapshot_into`."""
+    snapshots = spark.read.parquet(path)
+    newest = snapshots.agg(F.max(BATCH).alias(BATCH))
+    return snapshots.join(F.broadcast(newest), BATCH).drop(BATCH)
+
+
 def stream_deliveries_per_hour(deliveries: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Keep the parquet table at `sink` equal to the hourly counts of everything seen so far.
+    """Keep hourly counts of everything seen so far under `sink`; read them with `latest_snapshot`.
 
     Late records count in their own hour however late they arrive, so the
-    window state has no watermark; the result is small (hours x ops) and is
-    rewritten whole after each micro-batch, which is idempotent on replay.
+    window state has no watermark; the result is small (hours x ops) and each
+    micro-batch adds it whole as a new snapshot, which is idempotent on replay.
     """
-    writer = hourly_counts(deliveries).writeStream.outputMode("complete").foreachBatch(_overwrite_with(sink))
+    writer = hourly_counts(deliveries).writeStream.outputMode("complete").foreachBatch(_snapshot_into(sink))
     return _run(writer, checkpoint, available_now)
 
 
@@ -140,39 +162,51 @@ def bucket_of(campaign_id, buckets: int):
     return F.pmod(F.xxhash64(campaign_id), F.lit(buckets)).cast("int")
 
 
+def current_state(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
+    """Newest version of every bucket of the target (only versions older than `before_batch` if given).
+
+    The target keeps one folder per (bucket, batch) that changed it; the
+    newest-version lookup is one row per bucket, broadcast back.
+    """
+    versions = spark.read.parquet(target)
+    if before_batch is not None:
+        versions = versions.where(F.col(BATCH) < before_batch)
+    newest = versions.groupBy(BUCKET).agg(F.max(BATCH).alias(BATCH))
+    return versions.join(F.broadcast(newest), [BUCKET, BATCH])
+
+
 def initialize_target(clean: DataFrame, target: str, buckets: int) -> None:
-    """Write the clean table as the first state of the target, unless the target already exists."""
+    """Write the clean table as version -1 of every bucket, unless the target already exists."""
     spark = clean.sparkSession
     if _read_or_none(spark, target) is not None:
         return
-    rows = CH.base_rows(clean).withColumn(BUCKET, bucket_of(F.col("campaign_id"), buckets))
-    rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+    rows = (
+        CH.base_rows(clean)
+        .withColumn(BUCKET, bucket_of(F.col("campaign_id"), buckets))
+        .withColumn(BATCH, F.lit(-1).cast("long"))
+    )
+    rows.write.mode("errorifexists").partitionBy(BUCKET, BATCH).parquet(target)
 
 
-def merge_batch(spark: SparkSession, changes: DataFrame, target: str, staging: str, batch_id: int, buckets: int) -> None:
-    """Merge one micro-batch of change records into the bucketed target table.
+def merge_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int, buckets: int) -> None:
+    """Merge one micro-batch of change records into the versioned, bucketed target.
 
-    Only the buckets the batch touches are rewritten (dynamic partition
-    overwrite). The merged buckets are first written in full under `staging`
-    for this batch id; a retried batch reuses them, so a failure part-way
-    through replacing buckets can always be completed without reading a
-    half-written target.
+    The buckets the batch touches are merged with their newest earlier
+    version and written as version `batch_id`; nothing is deleted, so a
+    retried batch recomputes the same folders from the same earlier versions.
     """
-    staged = f"{staging.rstrip('/')}/batch={batch_id}"
-    merged = _read_or_none(spark, staged)
-    if merged is None:
-        latest = CH.latest_per_campaign(CH.valid_changes(changes)).withColumn(
-            BUCKET, bucket_of(F.col("campaign_id"), buckets)
-        )
-        touched = latest.select(BUCKET).distinct()
-        current = spark.read.parquet(target).join(F.broadcast(touched), BUCKET, "left_semi")
-        combined = CH.latest_per_campaign(current.unionByName(latest))
-        combined.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-        merged = spark.read.parquet(staged)
+    latest = CH.latest_per_campaign(CH.valid_changes(changes)).withColumn(
+        BUCKET, bucket_of(F.col("campaign_id"), buckets)
+    )
+    touched = latest.select(BUCKET).distinct()
+    current = current_state(spark, target, before_batch=batch_id).drop(BATCH).join(
+        F.broadcast(touched), BUCKET, "left_semi"
+    )
+    merged = CH.latest_per_campaign(current.unionByName(latest)).withColumn(BATCH, F.lit(batch_id).cast("long"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(BUCKET, BATCH)
         .parquet(target)
     )
 
@@ -188,21 +222,21 @@ def stream_campaign_upsert(
     """Keep the campaign table at `target` current with the change stream.
 
     The target holds every campaign's newest row, deletes as tombstones, in
-    `buckets` hash buckets of campaign_id. Because "newest change wins" is
+    `buckets` hash buckets of campaign_id, each bucket versioned by the
+    micro-batch that last changed it. Because "newest change wins" is
     idempotent, replays and re-run micro-batches change nothing; a late change
     never overrides a newer one.
     """
     spark = clean.sparkSession
     initialize_target(clean, target, buckets)
-    staging = f"{checkpoint.rstrip('/')}/merged"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, target, staging, batch_id, buckets)
+        merge_batch(spark, batch, target, batch_id, buckets)
 
     writer = deliveries.writeStream.foreachBatch(apply)
-    return _run(writer, f"{checkpoint.rstrip('/')}/stream", available_now)
+    return _run(writer, checkpoint, available_now)
 
 
 def current_campaigns(spark: SparkSession, target: str) -> DataFrame:
     """Campaigns present in the streamed target table, with the clean table's 16 columns."""
-    return CH.live_rows(spark.read.parquet(target).drop(BUCKET)).select(*CLEAN_COLUMNS)
+    return CH.live_rows(current_state(spark, target)).select(*CLEAN_COLUMNS)

@@ -71,7 +71,7 @@ def test_stream_dedup_and_hourly_counts_across_restart(spark):
         J.stream_deliveries_per_hour(S.delivery_stream(spark, landing), hour_out, hour_ckpt)
     ids = sorted(r["delivery_id"] for r in spark.read.parquet(dedup_out).collect())
     assert ids == [10, 11, 12, 13, 14, 15, 16, 17]
-    hours = {(r["window_start"], r["op"]): r["deliveries"] for r in spark.read.parquet(hour_out).collect()}
+    hours = {(r["window_start"], r["op"]): r["deliveries"] for r in J.latest_snapshot(spark, hour_out).collect()}
     assert hours[(datetime.datetime(2023, 1, 1, 9), "U")] == 1  # the late change counts in its own hour
     assert hours[(datetime.datetime(2023, 1, 2, 11), "D")] == 1  # the replay counts once
     assert sum(hours.values()) == 8
