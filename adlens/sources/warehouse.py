@@ -74,15 +74,15 @@ def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[st
     readers never see a mix of old and new tables. Earlier runs' folders are
     left for the retention policy of the warehouse.
     """
+    for name in tables:
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} exists and was not published by a refresh; not replacing it")
     run_id = uuid.uuid4().hex
     locations = {}
     for name, df in tables.items():
         path = table_location(spark, name, run_id)
         df.write.mode("errorifexists").parquet(path)
         locations[name] = path
-    for name in locations:
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"table {name} exists and was not published by a refresh; not replacing it")
     published = {}
     for name, path in locations.items():
         # Our tables are external: dropping the name leaves every data folder in place.
