@@ -17,7 +17,6 @@ _INT = "DECIMAL(38,0)"
 # Decimal places of the parsed clean-table columns.
 ROI_SCALE = 4
 RATE_SCALE = 4
-COST_SCALE = 2
 
 
 def round_ratio_sql(num: str, den: str, places: int) -> str:

@@ -9,7 +9,6 @@ on a cluster.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,11 +95,3 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Write one table and publish it under `name`, replacing an earlier version."""
     return replace_tables(spark, {name: df})[name]
 
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python code can open a path on a local file system."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

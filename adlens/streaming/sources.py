@@ -35,8 +35,17 @@ def listing_stream(
 
 def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Exported CSV files (plain or zipped) arriving in a landing folder, via the binaryFile source."""
+    binary_file = T.StructType(
+        [
+            T.StructField("path", T.StringType()),
+            T.StructField("modificationTime", T.TimestampType()),
+            T.StructField("length", T.LongType()),
+            T.StructField("content", T.BinaryType()),
+        ]
+    )
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(binary_file)
         .option("pathGlobFilter", "*.csv*")
         .option("recursiveFileLookup", "true")
     )

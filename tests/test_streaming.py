@@ -179,3 +179,23 @@ def test_watermark_drops_records_that_arrive_too_late(spark):
     assert got[(datetime.datetime(2023, 1, 2, 10), "U")] == 2
     assert got[(datetime.datetime(2023, 1, 2, 20), "U")] == 1
     assert (datetime.datetime(2023, 1, 3, 9), "D") not in got  # its hour is still open
+
+
+def test_landing_folder_sources(spark):
+    from adlens.sources.tables import read_export_folder
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(os.path.join(landing, "day1"))
+    with open(os.path.join(landing, "day1", "a.csv"), "wb") as fh:
+        fh.write(_csv_bytes([HEADER, GOOD, QUOTED]))
+    with open(os.path.join(landing, "b.csv.zip"), "wb") as fh:
+        fh.write(_zip("b.csv", _csv_bytes([HEADER, GOOD])))
+    with open(os.path.join(landing, "notes.txt"), "wb") as fh:
+        fh.write(b"not an export")
+    batch = X.ingest_export_files(read_export_folder(spark, landing))
+    assert sorted(r["campaign_id"] for r in batch.collect()) == [100, 100, 101]
+    root = tempfile.mkdtemp(prefix="landing-stream-")
+    sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "ckpt")
+    J.stream_export_ingest(S.export_file_stream(spark, landing), sink, ckpt)
+    streamed = sorted((os.path.basename(r["source_path"]), r["campaign_id"]) for r in spark.read.parquet(sink).collect())
+    assert streamed == [("a.csv", 100), ("a.csv", 101), ("b.csv.zip", 100)]
