@@ -26,23 +26,31 @@ def warehouse_root(spark: SparkSession) -> str:
     return root
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that do not expose one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session, else one inside the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if not root:
         root = _join(warehouse_root(spark), "_checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
+    ensure_checkpoint_dir(spark, root)
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext has a checkpoint folder for DataFrame.checkpoint()."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
+    """Make sure DataFrame.checkpoint() has a folder: the session's, else `root`."""
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root or checkpoint_root(spark))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -51,7 +59,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     Used where a plan must see one fixed copy of its input (partition numbers,
     generated row ids) even if tasks are retried after an executor is lost.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
