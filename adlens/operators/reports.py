@@ -253,3 +253,35 @@ def company_scorecard(clean: DataFrame) -> DataFrame:
         M.share_pct(F.col("num_campaigns"), F.col("_total")).alias("pct_of_campaigns"),
         "roi_rank",
     )
+
+
+def channel_cost_efficiency(clean: DataFrame) -> DataFrame:
+    """Per channel: spend, volume and unit costs, cheapest cost per conversion first.
+
+    estimated_conversions is the exact sum of clicks x conversion rate over
+    rows with both values. Unit costs are ratios of group totals, rounded half
+    away from zero to cents: cost per click, cost per thousand impressions
+    (cpm) and cost per estimated conversion; NULL when the divisor is 0.
+    """
+    cents = "CAST(sum(acquisition_cost) * 100 AS DECIMAL(38,0))"
+    conv_units = "CAST(sum(clicks * conversion_rate) * 10000 AS DECIMAL(38,0))"
+    return breakdown(
+        clean,
+        ["channel_used"],
+        [
+            M.num_campaigns(),
+            M.total_acquisition_cost(),
+            M.total_clicks(),
+            M.total_impressions(),
+            F.expr("CAST(sum(clicks * conversion_rate) AS DECIMAL(30,4))").alias("estimated_conversions"),
+            F.expr(f"CAST({M.round_ratio_sql(cents, 'sum(clicks) * 100', 2)} AS DECIMAL(16,2))").alias(
+                "cost_per_click"
+            ),
+            F.expr(f"CAST({M.round_ratio_sql(f'{cents} * 10', 'sum(impressions)', 2)} AS DECIMAL(16,2))").alias(
+                "cpm"
+            ),
+            F.expr(f"CAST({M.round_ratio_sql(f'{cents} * 100', conv_units, 2)} AS DECIMAL(16,2))").alias(
+                "cost_per_conversion"
+            ),
+        ],
+    ).orderBy(F.asc_nulls_last("cost_per_conversion"))

@@ -187,6 +187,10 @@ def conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.conversion_attribution(inputs.clean(spark, data_dir))
 
 
+def channel_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.channel_cost_efficiency(inputs.clean(spark, data_dir))
+
+
 # ---- Reference SQL (DuckDB) stating what each report returns ----
 
 OVERALL_KPIS_SQL = with_clean(f"""
@@ -415,3 +419,14 @@ DESCRIBE_NUMERIC_SQL = with_clean(
         for n, e in _DESCRIBED.items()
     )
 )
+
+_CENTS = "(sum(acquisition_cost) * 100)::HUGEINT"
+_CONV_UNITS = "(sum(clicks * conversion_rate) * 10000)::HUGEINT"
+CHANNEL_COST_EFFICIENCY_SQL = with_clean(f"""
+SELECT channel_used, count(*) AS num_campaigns, {TOTAL_COST} AS total_acquisition_cost,
+       sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
+       CAST(sum(clicks * conversion_rate) AS DECIMAL(30,4)) AS estimated_conversions,
+       CAST({round_ratio_sql(_CENTS, 'sum(clicks) * 100')} AS DECIMAL(16,2)) AS cost_per_click,
+       CAST({round_ratio_sql(f'{_CENTS} * 10', 'sum(impressions)')} AS DECIMAL(16,2)) AS cpm,
+       CAST({round_ratio_sql(f'{_CENTS} * 100', _CONV_UNITS)} AS DECIMAL(16,2)) AS cost_per_conversion
+FROM clean GROUP BY channel_used ORDER BY cost_per_conversion NULLS LAST""")

@@ -39,10 +39,12 @@ REPORTS = [
     "channel_month_kpis",
     "company_scorecard",
     "pearson_from_moments",
+    "channel_cost_efficiency",
 ]
 # Reports whose row order is part of what they return.
 ORDERED = {"monthly_trend", "running_clicks", "roi_month_over_month", "rolling_three_month_roi", "top_campaigns",
-           "top_companies", "engagement_distribution", "roi_by_duration", "conversion_trend"}
+           "top_companies", "engagement_distribution", "roi_by_duration", "conversion_trend",
+           "channel_cost_efficiency"}
 
 
 @pytest.mark.parametrize("name", REPORTS)
