@@ -48,40 +48,20 @@ def parse_record(df: DataFrame) -> DataFrame:
     return df.select(*parsed_columns(df))
 
 
-# Most repeated campaign ids that are broadcast to split unique-id rows from repeated ones.
-MAX_BROADCAST_REPEATED_IDS = 2_000_000
-
-
-def _smallest_row_per_id(rows: DataFrame) -> DataFrame:
-    """The smallest raw row of every campaign id in `rows`.
+def _first_per_id(staging: DataFrame) -> DataFrame:
+    """The chosen row of every non-null campaign id.
 
     A row_number() = 1 filter lets Spark insert a partial WindowGroupLimit before
     the shuffle, so a heavily repeated id is cut to one row per input partition
     before it moves.
     """
     w = Window.partitionBy("campaign_id").orderBy(*_text_order())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def _first_per_id(staging: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_REPEATED_IDS) -> DataFrame:
-    """The chosen row of every non-null campaign id.
-
-    Only ids that occur more than once need ordering. Their set is found from
-    the id column alone; when it is provably small (counted first) it is
-    broadcast, rows with a unique id pass straight through without any
-    shuffle, and only rows of repeated ids are ranked. Otherwise every row is
-    ranked by id.
-    """
-    with_id = staging.where(F.col("campaign_id").isNotNull())
-    repeated = (
-        with_id.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).select("campaign_id")
+    return (
+        staging.where(F.col("campaign_id").isNotNull())
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .drop("_rn")
     )
-    if repeated.count() <= max_broadcast_ids:
-        ids = F.broadcast(repeated)
-        single = with_id.join(ids, "campaign_id", "left_anti")
-        multi = _smallest_row_per_id(with_id.join(ids, "campaign_id", "left_semi"))
-        return single.unionByName(multi)
-    return _smallest_row_per_id(with_id)
 
 
 def dedup_by_key(staging: DataFrame) -> DataFrame:

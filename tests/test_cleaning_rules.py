@@ -133,13 +133,3 @@ def test_notebook_clean_keeps_distinct_complete_rows(spark):
     got = C.notebook_clean(staging(spark, rows)).collect()
     assert sorted(r["company"] for r in got) == ["Acme Media", "Other"]
     assert all(r["ctr"] == Decimal("10.00") for r in got)
-
-
-def test_broadcast_and_shuffle_dedup_paths_agree(spark, sf0001):
-    from adlens.plans import inputs
-
-    raw = inputs.staging(spark, sf0001)
-    split = sorted(map(tuple, C._first_per_id(raw).collect()), key=repr)
-    ranked = sorted(map(tuple, C._first_per_id(raw, max_broadcast_ids=0).collect()), key=repr)
-    assert split == ranked
-    assert len({r[0] for r in split}) == len(split)
