@@ -56,7 +56,7 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.company_name_variants(inputs.clean(spark, data_dir))
 
 
-def _checks(rows: list[tuple[str, Column]], source: DataFrame) -> DataFrame:
+def _check_rows(rows: list[tuple[str, Column]], source: DataFrame) -> DataFrame:
     return source.select(
         F.inline(F.array(*[F.struct(F.lit(n).alias("check_name"), v.cast("bigint").alias("value")) for n, v in rows]))
     )
@@ -81,7 +81,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = star.fact_campaign_performance.agg(F.count(F.lit(1)).alias("fact_rows"))
     lost = ST.lost_to_null_names(clean)
     one = counts.crossJoin(dups).crossJoin(repeated).crossJoin(fact).crossJoin(lost)
-    return _checks(
+    return _check_rows(
         [
             ("staging_rows", F.col("staging_rows")),
             ("exact_duplicate_rows", F.col("duplicate_rows")),
