@@ -57,3 +57,32 @@ def test_parsers_match_reference(spark, values):
         assert r["roi"] == reference_decimal(text, 8, 4), text
         assert r["cost"] == reference_decimal(text, 12, 2, currency=True), text
         assert r["n"] == reference_int(text), text
+
+
+def reference_date(text):
+    import datetime
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return datetime.date(int(text[:4]), int(text[5:7]), int(text[8:]))
+    except ValueError:
+        return None
+
+
+day_text = st.builds(
+    lambda y, m, d, sep: f"{y:04d}{sep}{m:02d}{sep}{d:02d}",
+    st.integers(min_value=1900, max_value=2100),
+    st.integers(min_value=0, max_value=13),
+    st.integers(min_value=0, max_value=32),
+    st.sampled_from(["-", "-", "-", "/"]),
+)
+other_dates = st.sampled_from(["", "15/03/2021", "2021-3-5", "2021", "2021-02-30", "2020-02-29", "2021-02-29"])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(day_text, other_dates, st.none()), min_size=20, max_size=60))
+def test_date_parser_accepts_real_iso_dates_only(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+    for r in df.select("i", P.parse_date("t").alias("d")).collect():
+        assert r["d"] == reference_date(values[r["i"]]), values[r["i"]]
