@@ -86,3 +86,29 @@ def test_date_parser_accepts_real_iso_dates_only(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
     for r in df.select("i", P.parse_date("t").alias("d")).collect():
         assert r["d"] == reference_date(values[r["i"]]), values[r["i"]]
+
+
+def reference_days(text):
+    if text is None:
+        return None
+    token = text.split(" ", 1)[0]
+    if not re.fullmatch(r"\+?[0-9]+", token):
+        return None
+    value = int(token)
+    return value if value < 2**31 else None
+
+
+duration_text = st.builds(
+    lambda lead, n, unit: lead + n + unit,
+    st.sampled_from(["", "", " "]),
+    st.one_of(st.text(alphabet="0123456789", min_size=1, max_size=11), st.sampled_from(["unknown", "-3", "+7", "1.5"])),
+    st.sampled_from(["", " days", " Days ", " weeks", "days"]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(duration_text, st.none()), min_size=20, max_size=60))
+def test_duration_days_reads_the_leading_count(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, duration string")
+    for r in df.select("i", P.duration_days("duration").alias("d")).collect():
+        assert r["d"] == reference_days(values[r["i"]]), values[r["i"]]
