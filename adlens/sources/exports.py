@@ -70,8 +70,11 @@ def file_lines(listing: DataFrame) -> DataFrame:
 
 
 def field_count(line: Column | str = "line") -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counted."""
-    unquoted = F.regexp_replace(F.col(line) if isinstance(line, str) else line, '"[^"]*"', "")
+    """Number of comma-separated fields, commas inside double quotes not counted.
+
+    A quote that is never closed runs to the end of the line, as in the CSV parser.
+    """
+    unquoted = F.regexp_replace(F.col(line) if isinstance(line, str) else line, '"[^"]*("|$)', "")
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 

@@ -87,6 +87,9 @@ HEADER = X.EXPORT_HEADER_LINE
 GOOD = '100,"Acme, Inc.",Email,Men 18-24,30 days,Email,0.05,"$1,000.00",2.50,Northbridge,English,100,1000,5,Foodies,2021-03-15'
 QUOTED = '101,"Say ""Hi"" Ltd",Search,,30 days,Video,0.07,"$2,500.00",1.25,Eastmere,French,,2000,7,Foodies,2021-04-01'
 SHORT = "102,Short Co,Email,Men 18-24,30 days,Email,0.05"
+# Made up: an opening quote that is never closed swallows the rest of the line.
+OPEN_QUOTE = '103,"Open Quote Co,Email,Men 18-24,30 days,Email,0.05,$1,2.50,Eastmere,English,1,2,3,Foodies,2021-01-01'
+
 
 
 def _listing(spark, files):
@@ -104,7 +107,7 @@ def _zip(name, content):
 def test_export_parsing_plain_zipped_and_malformed(spark):
     files = [
         ("exports/a.csv", _csv_bytes([HEADER, GOOD, QUOTED, GOOD])),
-        ("exports/b.csv", _csv_bytes([HEADER, QUOTED, SHORT], crlf=True)),
+        ("exports/b.csv", _csv_bytes([HEADER, QUOTED, SHORT, OPEN_QUOTE], crlf=True)),
         ("exports/c.csv.zip", _zip("c.csv", _csv_bytes([HEADER, GOOD]))),
     ]
     listing = _listing(spark, files)
@@ -118,10 +121,10 @@ def test_export_parsing_plain_zipped_and_malformed(spark):
     assert {r["source_path"] for r in rows} == {"exports/a.csv", "exports/b.csv", "exports/c.csv.zip"}
     audit = {r["path"]: r for r in X.export_file_audit(listing).collect()}
     assert (audit["exports/a.csv"]["records"], audit["exports/a.csv"]["duplicate_records"]) == (3, 1)
-    assert (audit["exports/b.csv"]["records"], audit["exports/b.csv"]["bad_records"]) == (2, 1)
+    assert (audit["exports/b.csv"]["records"], audit["exports/b.csv"]["bad_records"]) == (3, 2)
     assert audit["exports/c.csv.zip"]["zipped"] and audit["exports/c.csv.zip"]["records"] == 1
     bad = X.rejected_export_records(listing).collect()
-    assert [(r["path"], r["fields"]) for r in bad] == [("exports/b.csv", 7)]
+    assert sorted((r["path"], r["fields"]) for r in bad) == [("exports/b.csv", 2), ("exports/b.csv", 7)]
 
 
 def test_stream_export_ingest_once_per_path(spark):
