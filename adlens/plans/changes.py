@@ -39,6 +39,7 @@ def upsert_campaign_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_performance_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel KPIs on the clean table after the whole change feed is merged."""
     merged = CH.upsert_campaign_deliveries(inputs.clean(spark, data_dir), inputs.deliveries(spark, data_dir))
     return R.channel_performance(merged)
 
@@ -50,10 +51,12 @@ def campaign_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct upserts whose cost or ROI does not parse, with the reason."""
     return CH.quarantine_invalid_changes(inputs.deliveries(spark, data_dir))
 
 
 def delivery_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: rows, distinct deliveries, replays, late changes, deletes and time range."""
     return CH.delivery_batch_audit(inputs.deliveries(spark, data_dir))
 
 

@@ -39,34 +39,42 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One staging row per non-null campaign id; rows without an id pass unchanged."""
     return C.dedup_by_key(inputs.staging(spark, data_dir))
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct staging row (all 16 columns, NULL equal to NULL)."""
     return C.drop_duplicate_rows(inputs.staging(spark, data_dir))
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows with a value in every column; empty text counts as a value."""
     return C.drop_incomplete_rows(inputs.staging(spark, data_dir))
 
 
 def parse_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """campaign_id and the currency text of `column` read as decimal(12,2)."""
     return C.parse_currency(inputs.staging(spark, data_dir))
 
 
 def parse_dates(spark: SparkSession, data_dir: str, fmt: str = "yyyy-MM-dd") -> DataFrame:
+    """campaign_id and the date text of `column` read with pattern `fmt`."""
     return C.parse_dates(inputs.staging(spark, data_dir), fmt)
 
 
 def add_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """campaign_id, company, clicks, impressions and ctr = 100 x clicks / impressions."""
     return C.add_ctr(inputs.clean(spark, data_dir))
 
 
 def add_duration_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """campaign_id, duration and the day count read from it."""
     return C.add_duration_days(inputs.clean(spark, data_dir))
 
 
 def add_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """campaign_id and the 'yyyy-MM' month of campaign_date."""
     return C.add_month(inputs.clean(spark, data_dir))
 
 

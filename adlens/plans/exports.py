@@ -26,8 +26,10 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exported files with names from the header and types inferred by Spark's CSV reader."""
     return X.read_csv_inferred(inputs.export_listing(spark, data_dir))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: zipped, record count, records without 16 fields, and repeated records."""
     return X.export_file_audit(inputs.export_listing(spark, data_dir))

@@ -25,34 +25,42 @@ from adlens.schema import TEXT_LIMITS
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """column_name and missing (rows where it is NULL) for every column, in table order."""
     return Q.null_counts(inputs.clean(spark, data_dir))
 
 
 def staging_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw staging column: NULL rows and blank rows (empty or white space only)."""
     return Q.staging_null_counts(inputs.staging(spark, data_dir))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """total_rows and total_columns."""
     return Q.table_shape(inputs.clean(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """position, column_name, data_type and non_null count of every column."""
     return Q.column_profile(inputs.clean(spark, data_dir))
 
 
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows minus distinct rows, all columns compared with NULL equal to NULL."""
     return Q.duplicate_row_count(inputs.staging(spark, data_dir))
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values that break a primary key: repeated non-null values and NULL, with row counts."""
     return Q.key_violations(inputs.staging(spark, data_dir))
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of values too long for their column, unparsable, or overflowing their type."""
     return Q.domain_violations(inputs.staging(spark, data_dir))
 
 
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised company names shared by two or more distinct raw names."""
     return Q.company_name_variants(inputs.clean(spark, data_dir))
 
 

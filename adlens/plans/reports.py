@@ -24,170 +24,212 @@ from adlens.plans.duckdb_sql import (
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of headline KPIs over all campaigns."""
     return R.overall_kpis(inputs.clean(spark, data_dir))
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: clicks, impressions, mean ROI, conversion and cost; best mean ROI first."""
     return R.channel_performance(inputs.clean(spark, data_dir))
 
 
 def campaign_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign type: mean ROI, clicks and campaign count; best mean ROI first."""
     return R.campaign_type_performance(inputs.clean(spark, data_dir))
 
 
 def roi_by_cost_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign count and mean ROI per acquisition-cost band; best mean ROI first."""
     return R.roi_by_cost_bucket(inputs.clean(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, mean ROI and campaign count per calendar month, ascending."""
     return R.monthly_trend(inputs.clean(spark, data_dir))
 
 
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer segment: mean ROI, conversion rate and clicks; best mean ROI first."""
     return R.segment_performance(inputs.clean(spark, data_dir))
 
 
 def location_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location: mean ROI and total cost; best mean ROI first."""
     return R.location_performance(inputs.clean(spark, data_dir))
 
 
 def engagement_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: mean engagement score and mean ROI; most engaging first."""
     return R.engagement_by_channel(inputs.clean(spark, data_dir))
 
 
 def engagement_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign type: mean engagement score; most engaging first."""
     return R.engagement_by_type(inputs.clean(spark, data_dir))
 
 
 def engagement_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign count and mean ROI for each engagement score value, ascending."""
     return R.engagement_distribution(inputs.clean(spark, data_dir))
 
 
 def audience_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target audience: campaigns, mean ROI, conversion and clicks; best mean ROI first."""
     return R.audience_performance(inputs.clean(spark, data_dir))
 
 
 def language_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: campaigns, mean ROI and impressions; best mean ROI first."""
     return R.language_performance(inputs.clean(spark, data_dir))
 
 
 def roi_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign count, mean ROI and conversion by campaign length in days, ascending."""
     return R.roi_by_duration(inputs.clean(spark, data_dir))
 
 
 def weekday_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign count, clicks and mean ROI per weekday of the campaign date."""
     return R.weekday_performance(inputs.clean(spark, data_dir))
 
 
 def conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly conversion rate and click-through rate, ascending by month."""
     return R.conversion_trend(inputs.clean(spark, data_dir))
 
 
 def channel_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean ROI, clicks and campaign count for every channel and campaign type pair."""
     return R.channel_type_matrix(inputs.clean(spark, data_dir))
 
 
 def audience_channel_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns, mean ROI, conversion and click-through rate per audience and channel."""
     return R.audience_channel_breakdown(inputs.clean(spark, data_dir))
 
 
 def cost_roi_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign counts on a grid of acquisition cost against ROI (the scatter-plot data)."""
     return R.cost_roi_density(inputs.clean(spark, data_dir))
 
 
 def roi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROI distribution in half-unit bins with each bin's share of all campaigns."""
     return R.roi_histogram(inputs.clean(spark, data_dir))
 
 
 def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company: volume, clicks, CTR, mean ROI, cost, share of campaigns and ROI rank."""
     return R.company_scorecard(inputs.clean_once(spark, data_dir))
 
 
 def campaign_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign type's count and percentage of all campaigns, largest first."""
     return W.campaign_type_share(inputs.clean(spark, data_dir))
 
 
 def campaign_type_roi_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign types ranked by their exact mean ROI, showing the rounded mean."""
     return W.campaign_type_roi_rank(inputs.clean(spark, data_dir))
 
 
 def running_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly clicks, their never-resetting running total, and the month's mean ROI."""
     return W.running_clicks(inputs.clean(spark, data_dir))
 
 
 def roi_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage change of the rounded monthly mean ROI against the previous month present."""
     return W.roi_month_over_month(inputs.clean(spark, data_dir))
 
 
 def top_campaign_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every campaign tied for the highest ROI in its channel."""
     return W.top_campaign_per_channel(inputs.clean(spark, data_dir))
 
 
 def top_campaigns(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n campaigns with the highest ROI, ties broken by lower campaign_id."""
     return W.top_campaigns(inputs.clean(spark, data_dir), n)
 
 
 def top_companies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n companies with the highest rounded mean ROI, ties by name (NULL last)."""
     return W.top_companies(inputs.clean(spark, data_dir), n)
 
 
 def rolling_three_month_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean ROI over each month and the two calendar months before it."""
     return W.rolling_three_month_roi(inputs.clean(spark, data_dir))
 
 
 def channel_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's share of its month's clicks."""
     return W.channel_monthly_share(inputs.clean(spark, data_dir))
 
 
 def channel_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs per channel and month, with clicks accumulated month by month within each channel."""
     return W.channel_month_kpis(inputs.clean(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, mean, sample std, min, exact interpolated quartiles and max per numeric column."""
     return S.describe_numeric(inputs.clean_once(spark, data_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """describe_numeric with approximate quartiles (percentile_approx), one pass, bounded memory."""
     return S.approx_describe_numeric(inputs.clean(spark, data_dir))
 
 
 def kpi_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six Pearson coefficients between KPIs and ROI, rounded to 4 places."""
     return S.kpi_correlations(inputs.clean(spark, data_dir))
 
 
 def pearson_from_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's r of cost and ROI from raw sums, as a cross-check of the built-in coefficient."""
     return S.pearson_from_moments(inputs.clean(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ordered pairs of `columns` with Pearson's r (25 rows for 5 columns), from one aggregation."""
     return S.correlation_matrix(inputs.clean(spark, data_dir))
 
 
 def approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct non-null companies per channel."""
     return S.approx_distinct_companies(inputs.clean(spark, data_dir))
 
 
 def approx_heavy_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies holding at least `share` of all campaigns, with their counts."""
     return S.approx_heavy_companies(inputs.clean(spark, data_dir))
 
 
 def approx_median_roi_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median ROI per channel (rank error at most 1/accuracy of the group)."""
     return S.approx_median_roi_by_channel(inputs.clean(spark, data_dir))
 
 
 def roi_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordinary least squares of ROI on the given terms: (term, coefficient), intercept first."""
     return S.roi_linear_model(inputs.clean(spark, data_dir))
 
 
 def campaign_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster campaigns into k performance segments on standardised cost, ROI, CTR and engagement."""
     return S.campaign_kmeans_segments(inputs.clean(spark, data_dir))
 
 
 def conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: campaigns, and conversions credited by the last-touch, linear and time-decay models."""
     return A.conversion_attribution(inputs.clean(spark, data_dir))
 
 
 def channel_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: spend, volume and unit costs, cheapest cost per conversion first."""
     return R.channel_cost_efficiency(inputs.clean(spark, data_dir))
 
 

@@ -25,24 +25,28 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_delivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct change record, emitted once by a streaming dedup."""
     out, ckpt = _folders(spark, "stream_delivery_dedup")
     J.stream_delivery_dedup(S.delivery_stream(spark, data_dir, DELIVERIES_FILE), out, ckpt)
     return spark.read.parquet(out)
 
 
 def stream_deliveries_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct change records per hour of source time and operation, late records included."""
     out, ckpt = _folders(spark, "stream_deliveries_per_hour")
     J.stream_deliveries_per_hour(S.delivery_stream(spark, data_dir, DELIVERIES_FILE), out, ckpt)
     return J.latest_snapshot(spark, out)
 
 
 def stream_late_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly change counts from a stream whose watermark drops records that arrive too late."""
     out, ckpt = _folders(spark, "stream_late_watermark")
     J.stream_late_watermark(S.delivery_stream(spark, data_dir, DELIVERIES_FILE), out, ckpt)
     return spark.read.parquet(out)
 
 
 def stream_campaign_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table kept current by streaming the change feed into a bucketed table."""
     out, ckpt = _folders(spark, "stream_campaign_upsert")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     J.stream_campaign_upsert(
@@ -52,6 +56,7 @@ def stream_campaign_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging records of the exported files, each file ingested once by a stream."""
     out, ckpt = _folders(spark, "stream_export_ingest")
     J.stream_export_ingest(S.listing_stream(spark, data_dir, EXPORTS_FILE), out, ckpt)
     return spark.read.parquet(out)

@@ -57,38 +57,47 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company dimension: gap-free keys 1..n in code-point order of the name, NULL last."""
     return ST.dim_company(inputs.clean(spark, data_dir))
 
 
 def dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel dimension: gap-free keys 1..n in code-point order of the name, NULL last."""
     return ST.dim_channel(inputs.clean(spark, data_dir))
 
 
 def dim_campaign_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign type dimension: gap-free keys 1..n in code-point order of the name, NULL last."""
     return ST.dim_campaign_type(inputs.clean(spark, data_dir))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension: gap-free keys 1..n in code-point order of the name, NULL last."""
     return ST.dim_location(inputs.clean(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar attributes of every observed campaign date, with full English names."""
     return ST.dim_date(inputs.clean(spark, data_dir))
 
 
 def vw_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel KPIs from the star schema (no order promised)."""
     return ST.vw_channel_performance(inputs.star(spark, data_dir))
 
 
 def vw_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly clicks and mean ROI from the star schema, by year and month."""
     return ST.vw_monthly_trend(inputs.star(spark, data_dir))
 
 
 def vw_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact campaign with its names, best ROI first (no limit)."""
     return ST.vw_top_campaigns(inputs.star(spark, data_dir))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null fact keys with no dimension row, per foreign key, with fact row counts."""
     return ST.orphan_keys(inputs.star(spark, data_dir))
 
 
