@@ -31,7 +31,7 @@ NO_MERGE = 1 << 60
 #: Words of more bytes than this are merged with a heap instead of scans.
 SCAN_BYTES = 200
 #: Half the remembered results per Python worker, and the longest stretch of text remembered.
-CACHE_ENTRIES = 350_000
+CACHE_ENTRIES = 100_000
 CACHE_CHARS = 48
 
 # A space with no other white space beside it always starts a new word, so a
@@ -59,6 +59,7 @@ class _Remembered(dict):
             value = self.compute(text)
         if len(text) <= CACHE_CHARS:
             if len(self) >= self.entries:
+                self.older = {}  # freed before the copy is made
                 self.older = dict(self)
                 self.clear()
             self[text] = value
