@@ -12,13 +12,13 @@ and Spark ships it with the tasks, so executors need no copy of the file.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import itertools
 import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,17 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adlens.llm.runs import worker_state
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_MERGE = 1 << 60
 #: Words of more bytes than this are merged with a heap instead of scans.
 SCAN_BYTES = 200
 #: Half the remembered results per Python worker, and the longest stretch of text remembered.
-CACHE_ENTRIES = 100_000
+CACHE_ENTRIES = 300_000
+SEEN_SLOTS = 1 << 22
+#: Rows whose ids and decoded text are held at a time.
+OUTPUT_ROWS = 500
 CACHE_CHARS = 48
 
 # A space with no other white space beside it always starts a new word, so a
@@ -47,21 +52,32 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class _Remembered(dict):
-    """Results of `compute` for short strings. When there are too many, those not used since the last time go."""
+    """Results of `compute` for short strings that have come up before.
+
+    Most strings of a corpus come up once, so a string is remembered from its
+    second appearance on. When there are too many, those not used since the last
+    time go.
+    """
 
     def __init__(self, compute, entries: int):
         super().__init__()
         self.compute, self.entries, self.older = compute, entries, {}
+        self.seen = bytearray(SEEN_SLOTS)
 
     def __missing__(self, text: str) -> bytes:
         value = self.older.get(text)
         if value is None:
             value = self.compute(text)
+            slot = hash(text) % SEEN_SLOTS
+            if not self.seen[slot]:
+                self.seen[slot] = 1
+                return value
         if len(text) <= CACHE_CHARS:
             if len(self) >= self.entries:
                 self.older = {}  # freed before the copy is made
                 self.older = dict(self)
                 self.clear()
+                self.seen = bytearray(SEEN_SLOTS)
             self[text] = value
         return value
 
@@ -182,10 +198,14 @@ class ByteBpe:
         return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=2)
 def loaded(vocabulary: str) -> ByteBpe:
     """The vocabulary parsed once per Python worker."""
-    return ByteBpe(vocabulary)
+    return worker_state(ByteBpe, vocabulary)
+
+
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
 
 def token_ids(text: Column | str, path: str | None = None) -> Column:
@@ -195,14 +215,30 @@ def token_ids(text: Column | str, path: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = loaded(vocabulary)
-        ids = [bpe.encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        values = np.concatenate(ids) if ids else np.empty(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=pa.int32()))
+        return _lists([bpe.encode(t.as_py() or "") for t in texts])
 
     return encode(text)
 
 
+def round_trip(text: Column | str, path: str | None = None) -> Column:
+    """struct<ids array<int>, text string>: a text's token ids, and the text that those ids stand for.
+
+    A null text has no tokens, which stand for an empty text.
+    """
+    vocabulary = read_vocabulary(path)
+
+    @F.arrow_udf("ids array<int>, text string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = loaded(vocabulary)
+        for texts in batches:
+            for at in range(0, len(texts), OUTPUT_ROWS):
+                ids = [bpe.encode(t.as_py() or "") for t in texts[at : at + OUTPUT_ROWS]]
+                decoded = pa.array((bpe.decode(i.tolist()) for i in ids), type=pa.string())
+                yield pa.StructArray.from_arrays([_lists(ids), decoded], ["ids", "text"])
+
+    return there_and_back(text)
+
+
 def token_text(ids: Column | str, path: str | None = None) -> Column:
     """The text that an array<int> column of token ids stands for; null becomes an empty text."""
     vocabulary = read_vocabulary(path)

@@ -26,7 +26,7 @@ from adlens.llm.runs import written
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Memory for the distinct texts of one table, and the rows and bytes of one outgoing batch.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 32 << 20
 BATCH_BYTES = 8 << 20
 
 
@@ -107,7 +107,7 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     def bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outgoing, batches = _typed(batches, 2)
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        rows = (tuple(v.as_py() for v in row) for batch in batches for row in zip(*batch.columns))
         yield from _batches(_grouped(rows, table_bytes, "pass on"), outgoing)
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -9,7 +9,6 @@ cosine; one that is far from all centroids is rejected.
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.runs import written
+from adlens.llm.runs import worker_state, written
 
 FEATURES = 4096
 CENTROIDS = 4
@@ -29,14 +28,14 @@ UNKNOWN = "und"
 BLOCK_CHARS = 1 << 20
 
 
-@functools.lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=bool, count=0x110000)
 
 
 def trigrams(text: str) -> np.ndarray:
     """Counts of a text's hashed trigrams around each letter, in lower case; all other characters count as blanks."""
-    counts, letters = np.zeros(FEATURES, dtype=np.float32), _letters()
+    counts, letters = np.zeros(FEATURES, dtype=np.float32), worker_state(_letters)
     padded = f" {text} "
     for at in range(0, len(text), BLOCK_CHARS):
         piece = padded[at : at + BLOCK_CHARS + 2].lower()

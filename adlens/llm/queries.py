@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.byte_bpe import token_ids, token_text
+from adlens.llm.byte_bpe import round_trip
 from adlens.llm.exact_dedup import exact_duplicates
 from adlens.llm.language_id import fit_languages, language
 from adlens.llm.line_dedup import drop_common_lines
@@ -39,12 +39,12 @@ def document_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas)
     and decoded_sha256 (of the decoded text).
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", token_ids("text").alias("ids"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", round_trip("text").alias("coded"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(token_text("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 

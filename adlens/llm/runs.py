@@ -1,7 +1,10 @@
-"""Intermediate results written once to the cluster's shared folder and read back."""
+"""What runs of the operators keep: intermediate results in the shared folder, and one state per Python worker."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from adlens.sources.warehouse import new_run_folder
@@ -17,3 +20,18 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_state: dict[tuple, Any] = {}
+
+
+def worker_state(make: Callable[..., Any], *args: Any) -> Any:
+    """`make(*args)`, kept in this Python worker until another state is asked for.
+
+    Spark uses its workers again for later stages, so tables of an earlier stage
+    must not stay beside those of the next one.
+    """
+    if (make, args) not in _state:
+        _state.clear()
+        _state[make, args] = make(*args)
+    return _state[make, args]

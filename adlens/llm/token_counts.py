@@ -11,7 +11,6 @@ without encoding anything again.
 
 from __future__ import annotations
 
-import functools
 import itertools
 from array import array
 
@@ -21,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlens.llm.byte_bpe import Stretches, loaded, read_vocabulary
+from adlens.llm.byte_bpe import ByteBpe, Stretches, read_vocabulary
+from adlens.llm.runs import worker_state
 
 #: Two-letter contractions: the text up to their first letter is split differently.
 LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
@@ -31,7 +31,7 @@ class PrefixCounter:
     """Counts the tokens of all prefixes of texts, by code points."""
 
     def __init__(self, vocabulary: str):
-        self.bpe = loaded(vocabulary)
+        self.bpe = ByteBpe(vocabulary)
         special = set(self.bpe.special.values())
         self.endings = ahocorasick.Automaton()
         for token, coded in self.bpe.bytes_of.items():
@@ -116,11 +116,6 @@ class PrefixCounter:
         return np.concatenate(out)
 
 
-@functools.lru_cache(maxsize=2)
-def _counter(vocabulary: str) -> PrefixCounter:
-    return PrefixCounter(vocabulary)
-
-
 def prefix_token_counts(text: Column | str, path: str | None = None) -> Column:
     """array<int> whose element i is the token count of the text's first i + 1 code points.
 
@@ -130,7 +125,7 @@ def prefix_token_counts(text: Column | str, path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def counts(texts: pa.Array) -> pa.Array:
-        counter = _counter(vocabulary)
+        counter = worker_state(PrefixCounter, vocabulary)
         found = [counter.counts(t.as_py() or "") for t in texts]
         offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
@@ -148,7 +143,7 @@ def token_budget(text: Column | str, limit: int, path: str | None = None) -> Col
 
     @F.arrow_udf("n_tokens long, fits_chars long")
     def budget(texts: pa.Array) -> pa.Array:
-        counter = _counter(vocabulary)
+        counter = worker_state(PrefixCounter, vocabulary)
         totals, fits = [], []
         for t in texts:
             counts = counter.counts(t.as_py() or "")

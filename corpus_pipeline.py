@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.byte_bpe import token_ids, token_text
+from adlens.llm.byte_bpe import round_trip
 from adlens.llm.exact_dedup import exact_duplicates
 from adlens.llm.language_id import fit_languages, language
 from adlens.llm.mixing import mix_sources
@@ -47,10 +47,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document; `lossless` says whether decoding them gives the text back."""
-    coded = docs.select("doc_id", "lang", "source", "text", token_ids("text").alias("token_ids"))
-    return coded.select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), (token_text("token_ids") == F.coalesce("text", F.lit(""))).alias("lossless")
-    )
+    coded = docs.select("doc_id", "lang", "source", "text", round_trip("text").alias("coded"))
+    same = F.col("coded.text") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "lang", "source", F.col("coded.ids").alias("token_ids"), F.size("coded.ids").alias("n_tokens"), same.alias("lossless"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
