@@ -114,7 +114,7 @@ def num_campaigns() -> Column:
 
 
 def row_ctr_sql(clicks: str = "clicks", impressions: str = "impressions") -> str:
-    return round_ratio_sql(f"`{clicks}` * 100", f"`{impressions}`", 2)
+    return round_ratio_sql(f"CAST(`{clicks}` AS BIGINT) * 100", f"`{impressions}`", 2)
 
 
 def row_ctr(clicks: str = "clicks", impressions: str = "impressions") -> Column:

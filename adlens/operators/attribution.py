@@ -11,63 +11,61 @@ it, the converting campaign included, under three models:
 * linear: equal credit to every touch in the window;
 * time_decay: credit proportional to 2^(-age / half_life_days).
 
-No touch-conversion pairs are materialised. Touches are first summed per
-cohort, day and channel; then each model is two RANGE windows over the
-cohort's days (the credit a day's conversion spreads, and the credit a day's
-touch receives), so a hot cohort costs one row per day, not per campaign.
-Every model hands out exactly the estimated conversions, so each model's
-channel totals sum to the same grand total.
+Touches are summed per cohort and day first, and each day with conversions looks
+back over at most `lookback_days` + 1 such days, so a hot cohort costs a row per
+day, not per campaign. Cohorts with a NULL column count like any others. Every
+model hands out exactly the estimated conversions, so the totals of all three
+models are the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COHORT = ["target_audience", "customer_segment", "location", "language"]
 
 
-def estimated_conversions() -> F.Column:
+def estimated_conversions() -> Column:
     """clicks x conversion rate, 0 when either is missing."""
     return F.coalesce(F.col("clicks").cast("double") * F.col("conversion_rate").cast("double"), F.lit(0.0))
 
 
+def _by_cohort_day(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join on cohort and day, NULL matching NULL; the columns are the left side's and then the right side's others."""
+    keys = [*COHORT, "day"]
+    renamed = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return left.join(renamed, same).drop(*[f"_{k}" for k in keys])
+
+
 def conversion_attribution(clean: DataFrame, lookback_days: int = 30, half_life_days: float = 7.0) -> DataFrame:
-    """Per channel: campaigns, and conversions credited by the last-touch, linear and time-decay models."""
+    """Per dated campaign: its channel, and the conversions that each of the three models credits to it."""
     dated = clean.where(F.col("campaign_date").isNotNull()).select(
-        *COHORT,
+        "campaign_id",
         "channel_used",
+        *COHORT,
         F.unix_date("campaign_date").alias("day"),
         estimated_conversions().alias("conv"),
     )
-    per_channel_day = dated.groupBy(*COHORT, "day", "channel_used").agg(
-        F.count(F.lit(1)).alias("touches"), F.sum("conv").alias("conv")
-    )
-    per_day = per_channel_day.groupBy(*COHORT, "day").agg(
-        F.sum("touches").alias("touches"), F.sum("conv").alias("conv")
+    per_day = dated.groupBy(*COHORT, "day").agg(F.count(F.lit(1)).alias("touches"), F.sum("conv").alias("conv"))
+    # One row for each day with conversions and each day it looks back on.
+    looking = per_day.select(
+        *COHORT, F.col("day").alias("conversion_day"), "conv", F.explode(F.sequence(F.lit(0), F.lit(lookback_days))).alias("age")
+    ).withColumn("day", F.col("conversion_day") - F.col("age"))
+    pairs = _by_cohort_day(looking, per_day.drop("conv")).withColumn(
+        "decay", F.pow(F.lit(2.0), -F.col("age") / F.lit(half_life_days))
     )
-    origin = F.min("day").over(Window.partitionBy(*COHORT))
-    days = Window.partitionBy(*COHORT).orderBy("day")
-    before = days.rangeBetween(-lookback_days, 0)
-    after = days.rangeBetween(0, lookback_days)
-    weighted = per_day.withColumn("_decay", F.pow(F.lit(2.0), (F.col("day") - origin) / F.lit(half_life_days)))
-    spread = weighted.withColumn("_touches_before", F.sum("touches").over(before)).withColumn(
-        "_decay_before", F.sum(F.col("touches") * F.col("_decay")).over(before)
-    )
-    credit = spread.select(
-        *COHORT,
-        "day",
-        F.sum(F.col("conv") / F.col("_touches_before")).over(after).alias("linear_per_touch"),
-        (F.col("_decay") * F.sum(F.col("conv") / F.col("_decay_before")).over(after)).alias("decay_per_touch"),
+    window = Window.partitionBy(*COHORT, "conversion_day")
+    credit = (
+        pairs.withColumn("linear", F.col("conv") / F.sum("touches").over(window))
+        .withColumn("decayed", F.col("conv") * F.col("decay") / F.sum(F.col("touches") * F.col("decay")).over(window))
+        .groupBy(*COHORT, "day")
+        .agg(F.sum("linear").alias("linear_conversions"), F.sum("decayed").alias("time_decay_conversions"))
     )
-    credited = per_channel_day.join(credit, [*COHORT, "day"])
-    return (
-        credited.groupBy("channel_used")
-        .agg(
-            F.sum("touches").cast("bigint").alias("campaigns"),
-            F.sum("conv").alias("last_touch_conversions"),
-            F.sum(F.col("touches") * F.col("linear_per_touch")).alias("linear_conversions"),
-            F.sum(F.col("touches") * F.col("decay_per_touch")).alias("time_decay_conversions"),
-        )
-        .orderBy(F.desc("linear_conversions"))
+    return _by_cohort_day(dated, credit).select(
+        "campaign_id", "channel_used", F.col("conv").alias("last_touch_conversions"), "linear_conversions", "time_decay_conversions"
     )

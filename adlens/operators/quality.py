@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from adlens.functions import parsing as P
 from adlens.schema import DECIMAL_COLUMNS, INTEGER_COLUMNS, STAGING_COLUMNS, TEXT_LIMITS
 
-# White space that makes a text value blank.
-BLANK_TEXT = r"^\s*$"
+# Text without anything but white space of any script.
+BLANK_TEXT = r"(?U)^\s*$"
 
 
 def _unpivot(one_row: DataFrame, keys: list[str], fields: dict[str, list[str]]) -> DataFrame:

@@ -145,21 +145,10 @@ dim_date AS (
   SELECT DISTINCT campaign_date AS date_id, year(campaign_date)::INTEGER AS year_num,
          month(campaign_date)::INTEGER AS month_num, monthname(campaign_date) AS month_name,
          day(campaign_date)::INTEGER AS day_num, dayname(campaign_date) AS weekday_name
-  FROM clean WHERE campaign_date IS NOT NULL),
-fact AS (
-  SELECT m.campaign_id, c.company_id, ch.channel_id, ct.campaign_type_id, l.location_id,
-         m.campaign_date AS date_id, m.target_audience, m.customer_segment, m.language,
-         {DURATION_DAYS.replace('duration', 'm.duration')} AS duration_days,
-         m.clicks, m.impressions, m.conversion_rate, m.acquisition_cost, m.roi, m.engagement_score,
-         TRY_CAST({round_ratio_sql('m.clicks * 100', 'm.impressions')} AS DECIMAL(6,2)) AS ctr
-  FROM clean m
-  JOIN dim_company c ON m.company = c.company_name
-  JOIN dim_channel ch ON m.channel_used = ch.channel_name
-  JOIN dim_campaign_type ct ON m.campaign_type = ct.campaign_type_name
-  JOIN dim_location l ON m.location = l.location_name)
+  FROM clean WHERE campaign_date IS NOT NULL)
 """
 
 
 def with_star(body: str) -> str:
-    """Prefix `body` with the clean table and the six star tables as CTEs."""
+    """Prefix `body` with the clean table and the dimensions as CTEs."""
     return f"WITH clean AS ({CLEAN_CAMPAIGNS_SQL}),\n{STAR_SQL}\n{body}"

@@ -224,7 +224,7 @@ def campaign_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel: campaigns, and conversions credited by the last-touch, linear and time-decay models."""
+    """Per dated campaign: its channel and the conversions credited by the last-touch, linear and time-decay models."""
     return A.conversion_attribution(inputs.clean(spark, data_dir))
 
 

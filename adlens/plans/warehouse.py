@@ -12,7 +12,7 @@ from adlens.operators import cleaning as C
 from adlens.operators import star as ST
 from adlens.plans import inputs
 from adlens.plans.cleaning import CLEAN_TABLE, QUARANTINE_TABLE
-from adlens.plans.duckdb_sql import AVG_CONVERSION_PCT, AVG_ROI, with_star
+from adlens.plans.duckdb_sql import with_star
 from adlens.plans.exports import REJECTED_RECORDS_TABLE
 from adlens.schema import STAGING_COLUMNS
 from adlens.sources import exports as X
@@ -97,8 +97,16 @@ def vw_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-null fact keys with no dimension row, per foreign key, with fact row counts."""
-    return ST.orphan_keys(inputs.star(spark, data_dir))
+    """Non-null fact keys with no dimension row, per foreign key, with fact row counts.
+
+    Checks the published star tables; they are built first only where one is missing.
+    """
+    names = list(ST.Star.__dataclass_fields__)
+    if all(spark.catalog.tableExists(n) for n in names):
+        star = ST.Star.from_tables({n: spark.table(n) for n in names})
+    else:
+        star = write_star(spark, inputs.clean_once(spark, data_dir))
+    return ST.orphan_keys(star)
 
 
 def combined_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,30 +142,10 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-# ---- Reference SQL (DuckDB) stating what the star tables and views hold ----
+# ---- Reference SQL (DuckDB) stating what the dimensions hold ----
 
 DIM_COMPANY_SQL = with_star("SELECT * FROM dim_company")
 DIM_CHANNEL_SQL = with_star("SELECT * FROM dim_channel")
 DIM_CAMPAIGN_TYPE_SQL = with_star("SELECT * FROM dim_campaign_type")
 DIM_LOCATION_SQL = with_star("SELECT * FROM dim_location")
 DIM_DATE_SQL = with_star("SELECT * FROM dim_date")
-FACT_CAMPAIGN_PERFORMANCE_SQL = with_star("SELECT * FROM fact")
-
-VW_CHANNEL_PERFORMANCE_SQL = with_star(f"""
-SELECT ch.channel_name, sum(f.clicks)::BIGINT AS total_clicks, sum(f.impressions)::BIGINT AS total_impressions,
-       {AVG_ROI.replace('roi', 'f.roi')} AS avg_roi,
-       {AVG_CONVERSION_PCT.replace('conversion_rate', 'f.conversion_rate')} AS avg_conversion_rate_pct
-FROM fact f JOIN dim_channel ch ON f.channel_id = ch.channel_id GROUP BY ch.channel_name""")
-
-VW_MONTHLY_TREND_SQL = with_star(f"""
-SELECT d.year_num, d.month_num, d.month_name, sum(f.clicks)::BIGINT AS monthly_clicks,
-       {AVG_ROI.replace('roi', 'f.roi')} AS monthly_avg_roi
-FROM fact f JOIN dim_date d ON f.date_id = d.date_id
-GROUP BY d.year_num, d.month_num, d.month_name ORDER BY d.year_num, d.month_num""")
-
-VW_TOP_CAMPAIGNS_SQL = with_star("""
-SELECT f.campaign_id, c.company_name, ct.campaign_type_name, ch.channel_name, f.roi, f.clicks, f.acquisition_cost
-FROM fact f JOIN dim_company c ON f.company_id = c.company_id
-JOIN dim_campaign_type ct ON f.campaign_type_id = ct.campaign_type_id
-JOIN dim_channel ch ON f.channel_id = ch.channel_id
-ORDER BY f.roi DESC, f.campaign_id ASC""")

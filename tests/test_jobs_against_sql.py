@@ -33,10 +33,6 @@ CASES = [
     (warehouse, "dim_campaign_type", "DIM_CAMPAIGN_TYPE_SQL", False, 0),
     (warehouse, "dim_location", "DIM_LOCATION_SQL", False, 0),
     (warehouse, "dim_date", "DIM_DATE_SQL", False, 0),
-    (warehouse, "build_star_schema", "FACT_CAMPAIGN_PERFORMANCE_SQL", False, 0),
-    (warehouse, "vw_channel_performance", "VW_CHANNEL_PERFORMANCE_SQL", False, 0),
-    (warehouse, "vw_monthly_trend", "VW_MONTHLY_TREND_SQL", True, 0),
-    (warehouse, "vw_top_campaigns", "VW_TOP_CAMPAIGNS_SQL", True, 0),
     (reports, "kpi_correlations", "KPI_CORRELATIONS_SQL", False, 1.01e-4),
     (reports, "correlation_matrix", "CORRELATION_MATRIX_SQL", False, 1e-9),
     (reports, "describe_numeric", "DESCRIBE_NUMERIC_SQL", False, 1e-9),

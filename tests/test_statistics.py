@@ -85,13 +85,22 @@ def test_attribution_matches_pairwise_definition(spark):
         day = rng.randint(1, 90)
         rows.append(
             staging_row(i, channel_used=rng.choice(["Email", "Video", "Search Ads"]),
-                        target_audience=rng.choice(["Men 18-24", "All Ages"]),
+                        target_audience=rng.choice(["Men 18-24", "All Ages", None]),
                         campaign_date=f"2021-{1 + (day - 1) // 30:02d}-{1 + (day - 1) % 28:02d}",
                         clicks=str(rng.randint(100, 999)), conversion_rate=f"0.{rng.randint(1, 15):02d}")
         )
     rows.append(staging_row(500, campaign_date="bad"))
+    rows.append(staging_row(501, campaign_date="1990-01-01"))
     clean = _clean_from(spark, rows)
-    got = {r["channel_used"]: r for r in A.conversion_attribution(clean).collect()}
+    credited = A.conversion_attribution(clean).collect()
+    assert {r["campaign_id"] for r in credited} == {*range(120), 501}
+    models = ["last_touch_conversions", "linear_conversions", "time_decay_conversions"]
+    got = {}
+    for r in credited:
+        total = got.setdefault(r["channel_used"], {"campaigns": 0, **dict.fromkeys(models, 0.0)})
+        total["campaigns"] += 1
+        for m in models:
+            total[m] += r[m]
     want = _brute_attribution(clean.collect())
     assert set(got) == set(want)
     for ch, (n, last, lin, decay) in want.items():
