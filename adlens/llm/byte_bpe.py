@@ -33,10 +33,10 @@ NO_MERGE = 1 << 60
 #: Words of more bytes than this are merged with a heap instead of scans.
 SCAN_BYTES = 200
 #: Half the remembered results per Python worker, and the longest stretch of text remembered.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 100_000
 SEEN_SLOTS = 1 << 22
 #: Rows whose ids and decoded text are held at a time.
-OUTPUT_ROWS = 500
+OUTPUT_ROWS = 200
 CACHE_CHARS = 48
 
 # A space with no other white space beside it always starts a new word, so a
@@ -89,10 +89,10 @@ class Stretches:
     words in a row, by default end to end.
     """
 
-    def __init__(self, words: regex.Pattern, of_word, of_words=None):
+    def __init__(self, words: regex.Pattern, of_word, of_words=None, entries: int = CACHE_ENTRIES):
         self.words, self.of_word, self.of_words = words, of_word, of_words or self._in_a_row
         self._first = _Remembered(self._compute, 20_000)
-        self._spaced = _Remembered(lambda text: self._compute(" " + text), CACHE_ENTRIES)
+        self._spaced = _Remembered(lambda text: self._compute(" " + text), entries)
 
     def of(self, text: str) -> list[bytes]:
         """The lists of a text's stretches, in order. All stretches but the first start with a space."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adlens.sources.warehouse import new_run_folder
@@ -33,5 +34,6 @@ def worker_state(make: Callable[..., Any], *args: Any) -> Any:
     """
     if (make, args) not in _state:
         _state.clear()
+        pa.default_memory_pool().release_unused()
         _state[make, args] = make(*args)
     return _state[make, args]

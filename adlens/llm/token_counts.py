@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from adlens.llm.byte_bpe import ByteBpe, Stretches, read_vocabulary
 from adlens.llm.runs import worker_state
 
+#: Counting a word costs more than encoding it, so more of them are remembered.
+CACHE_ENTRIES = 300_000
 #: Two-letter contractions: the text up to their first letter is split differently.
 LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
 
@@ -39,7 +41,7 @@ class PrefixCounter:
                 self.endings.add_word(coded.decode("latin-1"), (token, len(coded)))
         self.endings.make_automaton()
         self._adjacent: dict[tuple[int, int], bool] = {}
-        self.packed = Stretches(self.bpe.words, self._by_character, self._in_a_row)
+        self.packed = Stretches(self.bpe.words, self._by_character, self._in_a_row, CACHE_ENTRIES)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives just these two tokens (left -1: only the right one)."""
