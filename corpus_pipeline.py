@@ -41,7 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out or repeat documents so that every source reaches its weight in the mix."""
     copies = mix_sources(docs).select("doc_id", "copies").where("copies != 1")
-    mixed = docs.join(written(copies, "pipeline"), "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    mixed = docs.join(written(copies, "pipeline").hint("shuffle_hash"), "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
     return mixed.where("copies > 0").withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(docs.columns)
 
 
