@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.sources.warehouse import checkpointed
+from adlens.sources.warehouse import checkpointed, written
 
 _PID = "_range_part"
 _OFFSET = "_range_offset"
@@ -74,7 +74,7 @@ def dense_keys_many(df: DataFrame, columns: dict[str, tuple[str, str]]) -> dict[
     keyed = numbered.join(F.broadcast(starts), "_column").select(
         "_column", (F.col("_before") - F.col("_start") + 1).cast("int").alias("_key"), "_name"
     )
-    keyed = checkpointed(keyed)
+    keyed = written(keyed, "dense-keys")
     return {
         column: keyed.where(F.col("_column") == column).select(F.col("_key").alias(key), F.col("_name").alias(name))
         for column, (key, name) in columns.items()

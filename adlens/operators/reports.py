@@ -285,3 +285,41 @@ def channel_cost_efficiency(clean: DataFrame) -> DataFrame:
             ),
         ],
     ).orderBy(F.asc_nulls_last("cost_per_conversion"))
+
+
+#: The dashboard's filters, in the order in which `filtered_by` lists them.
+DASHBOARD_FILTERS = ["campaign_month", "channel_used", "campaign_type", "location", "customer_segment"]
+
+
+def dashboard_kpi_cube(clean: DataFrame) -> DataFrame:
+    """Headline KPIs for every combination of dashboard filters, one row per group present.
+
+    `filtered_by` names the filters in use; the others' columns are NULL. Rows
+    are summed per combination of all filters first, so only those sums, not
+    the campaigns, are repeated for the 32 subsets.
+    """
+    cells = clean.withColumn("campaign_month", P.month_label("campaign_date")).groupBy(*DASHBOARD_FILTERS).agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        *[F.sum(c).alias(c) for c in ("clicks", "impressions", "roi", "acquisition_cost", "conversion_rate")],
+        *[F.count(c).alias(f"{c}_rows") for c in ("roi", "conversion_rate")],
+    )
+
+    def mean(column: str, scale: int, factor: int, name: str) -> Column:
+        unit = 10**scale
+        ratio = M.round_ratio_sql(f"sum({column}) * {unit * factor}", f"sum({column}_rows) * {unit}", 2)
+        return F.expr(ratio).cast("decimal(12,2)").alias(name)
+
+    used = [F.when(F.grouping(c) == 0, F.lit(c)) for c in DASHBOARD_FILTERS]
+    return cells.cube(*DASHBOARD_FILTERS).agg(
+        F.concat_ws(",", *used).alias("filtered_by"),
+        F.sum("campaigns").alias("num_campaigns"),
+        M.total_clicks(),
+        M.total_impressions(),
+        mean("roi", M.ROI_SCALE, 1, "avg_roi"),
+        M.total_acquisition_cost(),
+        mean("conversion_rate", M.RATE_SCALE, 100, "avg_conversion_rate_pct"),
+        M.overall_ctr(),
+    ).select(
+        "filtered_by", *DASHBOARD_FILTERS, "num_campaigns", "total_clicks", "total_impressions", "avg_roi",
+        "total_acquisition_cost", "avg_conversion_rate_pct", "overall_ctr",
+    )

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import measures as M
 from adlens.functions import parsing as P
-from adlens.operators.ordering import dense_keys, dense_keys_many
+from adlens.operators.ordering import dense_keys, dense_keys_many, rows_before
+from adlens.sources.warehouse import written
 
 # Name dimensions: table -> (clean column, key column, name column).
 NAME_DIMENSIONS = {
@@ -171,34 +172,83 @@ def lost_to_null_names(clean: DataFrame) -> DataFrame:
     return clean.agg(F.count_if(null_name_condition()).cast("bigint").alias("lost_to_null_names"))
 
 
+def _cast(sql: str, places: str, name: str) -> str:
+    return f"CAST({sql} AS DECIMAL({places})) AS {name}"
+
+
+# The reporting views, as SQL over star tables named in braces. Stored views need
+# SQL; the same text also serves star tables that are not published.
+VIEWS = {
+    "vw_channel_performance": f"""
+        SELECT channel_name, sum(clicks) AS total_clicks, sum(impressions) AS total_impressions,
+               {_cast(M.exact_mean_sql("roi", M.ROI_SCALE), "12,2", "avg_roi")},
+               {_cast(M.exact_mean_sql("conversion_rate", M.RATE_SCALE, factor=100), "12,2", "avg_conversion_rate_pct")}
+        FROM {{fact_campaign_performance}} JOIN {{dim_channel}} USING (channel_id)
+        GROUP BY channel_name""",
+    "vw_monthly_trend": f"""
+        SELECT year_num, month_num, month_name, sum(clicks) AS monthly_clicks,
+               {_cast(M.exact_mean_sql("roi", M.ROI_SCALE), "12,2", "monthly_avg_roi")}
+        FROM {{fact_campaign_performance}} JOIN {{dim_date}} USING (date_id)
+        GROUP BY ALL ORDER BY year_num, month_num""",
+    "vw_top_campaigns": """
+        SELECT campaign_id, company_name, campaign_type_name, channel_name, roi, clicks, acquisition_cost
+        FROM {fact_campaign_performance} JOIN {dim_company} USING (company_id)
+             JOIN {dim_campaign_type} USING (campaign_type_id) JOIN {dim_channel} USING (channel_id)
+        ORDER BY roi DESC, campaign_id""",
+}
+
+
+def _view(star: Star, name: str) -> DataFrame:
+    return star.dim_date.sparkSession.sql(VIEWS[name], **star.tables())
+
+
 def vw_channel_performance(star: Star) -> DataFrame:
     """Channel KPIs from the star schema (no order promised)."""
-    f = star.fact_campaign_performance
-    joined = f.join(star.dim_channel, "channel_id")
-    return joined.groupBy("channel_name").agg(
-        M.total_clicks(), M.total_impressions(), M.avg_roi(), M.avg_conversion_rate_pct()
-    )
+    return _view(star, "vw_channel_performance")
 
 
 def vw_monthly_trend(star: Star) -> DataFrame:
     """Monthly clicks and mean ROI from the star schema, by year and month."""
-    joined = star.fact_campaign_performance.join(star.dim_date, "date_id")
-    return (
-        joined.groupBy("year_num", "month_num", "month_name")
-        .agg(F.sum("clicks").cast("bigint").alias("monthly_clicks"), M.avg_roi("monthly_avg_roi"))
-        .orderBy("year_num", "month_num")
-    )
+    return _view(star, "vw_monthly_trend")
 
 
 def vw_top_campaigns(star: Star) -> DataFrame:
     """Every fact campaign with its names, best ROI first (no limit)."""
-    f = star.fact_campaign_performance
-    joined = f.join(star.dim_company, "company_id").join(star.dim_campaign_type, "campaign_type_id").join(
-        star.dim_channel, "channel_id"
-    )
-    return joined.select(
-        "campaign_id", "company_name", "campaign_type_name", "channel_name", "roi", "clicks", "acquisition_cost"
-    ).orderBy(F.desc("roi"), F.asc("campaign_id"))
+    return _view(star, "vw_top_campaigns")
+
+
+def store_views(spark: SparkSession) -> None:
+    """Store the reporting views over the published star tables, replacing earlier ones.
+
+    They belong to the catalog, not to this session, and show the tables as they are when read.
+    """
+    names = {name: name for name in Star.__dataclass_fields__}
+    for view, sql in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {sql.format(**names)}")
+
+
+def _with_new_names(dim: DataFrame, names: DataFrame) -> DataFrame:
+    """A (key, name) dimension with the names it lacks added after its highest key, in name order, NULL last."""
+    key, name = dim.columns
+    fresh = names.toDF("_name").distinct().join(dim, F.col("_name").eqNullSafe(dim[name]), "left_anti")
+    highest = dim.agg(F.coalesce(F.max(key), F.lit(0)).alias("_highest"))
+    numbered = rows_before(fresh, [F.col("_name").asc_nulls_last()], out="_before").crossJoin(F.broadcast(highest))
+    return dim.unionByName(numbered.select((F.col("_highest") + F.col("_before") + 1).cast("int").alias(key), F.col("_name").alias(name)))
+
+
+def updated_star(star: Star, campaigns: DataFrame) -> Star:
+    """The star schema for the present `campaigns`, with every key of the earlier `star` kept.
+
+    New names and dates are added to the dimensions; those no longer used stay,
+    so that stored reports keep their meaning. The fact holds `campaigns` alone.
+    """
+    earlier = star.tables()
+    dims = {
+        table: written(_with_new_names(earlier[table], campaigns.select(column)), "dimensions")
+        for table, (column, _, _) in NAME_DIMENSIONS.items()
+    }
+    dates = star.dim_date.unionByName(dim_date(campaigns).join(star.dim_date, "date_id", "left_anti"))
+    return Star(**dims, dim_date=dates, fact_campaign_performance=fact_campaign_performance(campaigns, dims))
 
 
 # Foreign keys of the fact: (fact column, dimension table, dimension key).

@@ -14,24 +14,13 @@ from adlens.functions import measures as M
 from adlens.functions import parsing as P
 
 
-def _with_total(per_group: DataFrame, clean: DataFrame) -> DataFrame:
-    """Attach the clean row count, a one-row aggregate broadcast to every group."""
-    total = clean.agg(F.count(F.lit(1)).alias("_total"))
-    return per_group.crossJoin(F.broadcast(total))
-
-
 def campaign_type_share(clean: DataFrame) -> DataFrame:
     """Each campaign type's count and percentage of all campaigns, largest first."""
     per = clean.groupBy("campaign_type").agg(F.count(F.lit(1)).alias("campaign_count"))
-    return (
-        _with_total(per, clean)
-        .select(
-            "campaign_type",
-            "campaign_count",
-            M.share_pct(F.col("campaign_count"), F.col("_total")).alias("pct_share"),
-        )
-        .orderBy(F.desc("campaign_count"))
-    )
+    # One row per type, so the total over them is a small window.
+    total = F.sum("campaign_count").over(Window.partitionBy())
+    share = M.share_pct(F.col("campaign_count"), total).alias("pct_share")
+    return per.select("campaign_type", "campaign_count", share).orderBy(F.desc("campaign_count"))
 
 
 def campaign_type_roi_rank(clean: DataFrame) -> DataFrame:
@@ -82,13 +71,10 @@ def roi_month_over_month(clean: DataFrame) -> DataFrame:
 
 def top_campaign_per_channel(clean: DataFrame) -> DataFrame:
     """Every campaign tied for the highest ROI in its channel."""
-    w = Window.partitionBy("channel_used").orderBy(F.desc("roi"))
-    return (
-        clean.select("campaign_id", "company", "channel_used", "roi")
-        .withColumn("roi_rank_in_channel", F.rank().over(w))
-        .where(F.col("roi_rank_in_channel") == 1)
-        .withColumn("roi_rank_in_channel", F.col("roi_rank_in_channel").cast("int"))
-    )
+    # Ties grow with the data, so they are found by a join on the best ROI, not ranked in one task per channel.
+    best = clean.groupBy(F.col("channel_used").alias("_channel")).agg(F.max("roi").alias("_best"))
+    tied = F.col("channel_used").eqNullSafe(F.col("_channel")) & F.col("roi").eqNullSafe(F.col("_best"))
+    return clean.join(best, tied).select("campaign_id", "company", "channel_used", "roi", F.lit(1).alias("roi_rank_in_channel"))
 
 
 def top_campaigns(clean: DataFrame, n: int = 10) -> DataFrame:

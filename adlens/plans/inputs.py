@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators.cleaning import clean_campaigns
 from adlens.operators.star import Star, build_star_schema
 from adlens.sources import tables
-from adlens.sources.warehouse import checkpointed
+from adlens.sources.warehouse import written
 
 
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,8 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table materialised in the checkpoint folder, for jobs that read it several times."""
-    return checkpointed(clean(spark, data_dir))
+    """The clean table written to a run folder, for jobs that read it several times."""
+    return written(clean(spark, data_dir), "clean")
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:

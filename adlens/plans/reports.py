@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import attribution as A
+from adlens.operators import journeys as J
 from adlens.operators import reports as R
 from adlens.operators import statistics as S
 from adlens.operators import windows as W
@@ -21,6 +22,7 @@ from adlens.plans.duckdb_sql import (
     share_sql,
     with_clean,
 )
+from adlens.sources.tables import read_table
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +30,17 @@ def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.overall_kpis(inputs.clean(spark, data_dir))
 
 
+def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs for every combination of month, channel, type, location and segment filters."""
+    return R.dashboard_kpi_cube(inputs.clean(spark, data_dir))
+
+
+def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: touches, and the share of conversions that would be lost without the channel."""
+    touches, conversions = (read_table(spark, data_dir, t) for t in ("customer_touches", "customer_conversions"))
+    return J.channel_removal_effect(inputs.clean(spark, data_dir), touches, conversions)
+
+
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: clicks, impressions, mean ROI, conversion and cost; best mean ROI first."""
     return R.channel_performance(inputs.clean(spark, data_dir))
@@ -241,6 +254,15 @@ SELECT sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_im
        {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct, {OVERALL_CTR} AS overall_ctr
 FROM clean""")
 
+_FILTERS = ["campaign_month", "channel_used", "campaign_type", "location", "customer_segment"]
+_USED = ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _FILTERS)
+DASHBOARD_KPI_CUBE_SQL = with_clean(f"""
+SELECT concat_ws(',', {_USED}) AS filtered_by, {", ".join(_FILTERS)}, count(*) AS num_campaigns,
+       sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
+       {AVG_ROI} AS avg_roi, {TOTAL_COST} AS total_acquisition_cost,
+       {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct, {OVERALL_CTR} AS overall_ctr
+FROM (SELECT *, {MONTH} AS campaign_month FROM clean) GROUP BY CUBE ({", ".join(_FILTERS)})""")
+
 CHANNEL_PERFORMANCE_SQL = with_clean(f"""
 SELECT channel_used, sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
        {AVG_ROI} AS avg_roi, {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct,

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.operators import changes as CH
 from adlens.operators import cleaning as C
 from adlens.operators import star as ST
 from adlens.plans import inputs
@@ -16,39 +16,51 @@ from adlens.plans.duckdb_sql import with_star
 from adlens.plans.exports import REJECTED_RECORDS_TABLE
 from adlens.schema import STAGING_COLUMNS
 from adlens.sources import exports as X
-from adlens.sources.warehouse import checkpointed, replace_tables
+from adlens.sources.warehouse import replace_tables, written
 
-log = logging.getLogger(__name__)
-
-FACT_TABLE = "fact_campaign_performance"
-VIEWS = {
-    "vw_channel_performance": ST.vw_channel_performance,
-    "vw_monthly_trend": ST.vw_monthly_trend,
-    "vw_top_campaigns": ST.vw_top_campaigns,
-}
+LOAD_REPORT_TABLE = "star_load_report"
 
 
 def write_star(spark: SparkSession, clean: DataFrame, extra: dict[str, DataFrame] | None = None) -> ST.Star:
     """Build the star schema from `clean`, write its six tables (and `extra` ones) together.
 
-    Logs how many clean rows were left out of the fact for a NULL name.
+    The table `star_load_report` is written with them: how many clean rows were
+    left out of the fact for a NULL name.
     """
-    star = ST.build_star_schema(clean)
-    tables = {**(extra or {}), **star.tables()}
-    written = replace_tables(spark, tables)
-    lost = ST.lost_to_null_names(clean).first()[0]
-    log.info("star schema written; %d clean rows left out of the fact for a NULL name", lost)
-    return ST.Star.from_tables(written)
+    return publish_star(spark, ST.build_star_schema(clean), clean, extra)
+
+
+def publish_star(spark: SparkSession, star: ST.Star, clean: DataFrame, extra: dict[str, DataFrame] | None = None) -> ST.Star:
+    """Write the tables of `star`, built from the campaigns `clean`, with their load report and `extra` tables."""
+    tables = {**(extra or {}), **star.tables(), LOAD_REPORT_TABLE: ST.lost_to_null_names(clean)}
+    return ST.Star.from_tables(replace_tables(spark, tables))
 
 
-def publish_views(spark: SparkSession, star: ST.Star) -> dict[str, DataFrame]:
-    """Register the three reporting views by name over the written star tables."""
-    views = {}
-    for name, build in VIEWS.items():
-        df = build(star)
-        df.createOrReplaceTempView(name)
-        views[name] = spark.table(name)
-    return views
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star tables and store the three reporting views over them; returns each view's row count.
+
+    Later sessions read the views by name without running this job again.
+    """
+    write_star(spark, inputs.clean_once(spark, data_dir))
+    ST.store_views(spark)
+    return _row_counts(spark, list(ST.VIEWS), "view_name")
+
+
+def _row_counts(spark: SparkSession, names: list[str], label: str) -> DataFrame:
+    counted = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(label), "row_count") for n in names]
+    return reduce(DataFrame.unionByName, counted)
+
+
+def update_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the star schema forward after the change feed; returns the new fact.
+
+    Names keep their surrogate keys and new ones are numbered after them, so
+    reports stored with keys stay valid. All six tables are replaced together.
+    """
+    clean = inputs.clean_once(spark, data_dir)
+    star = write_star(spark, clean)
+    campaigns = written(CH.upsert_campaign_deliveries(clean, inputs.deliveries(spark, data_dir)), "campaigns")
+    return publish_star(spark, ST.updated_star(star, campaigns), campaigns).fact_campaign_performance
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,24 +134,13 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     records) are written first and published together. Returns one row per
     written clean, dimension and fact table with its row count.
     """
-    staging = checkpointed(combined_staging(spark, data_dir))
-    clean = checkpointed(C.clean_campaigns(staging))
+    staging = written(combined_staging(spark, data_dir), "staging")
+    clean = written(C.clean_campaigns(staging), "clean")
     quarantine = C.quarantine_rejected_rows(staging)
     malformed = X.rejected_export_records(inputs.export_listing(spark, data_dir))
-    star = write_star(
-        spark,
-        clean,
-        extra={CLEAN_TABLE: clean, QUARANTINE_TABLE: quarantine, REJECTED_RECORDS_TABLE: malformed},
-    )
-    publish_views(spark, star)
-    names = [CLEAN_TABLE, *ST.Star.__dataclass_fields__]
-    counts = [
-        spark.table(n).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(n).alias("table_name"), "row_count"
-        )
-        for n in names
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    write_star(spark, clean, extra={CLEAN_TABLE: clean, QUARANTINE_TABLE: quarantine, REJECTED_RECORDS_TABLE: malformed})
+    ST.store_views(spark)
+    return _row_counts(spark, [CLEAN_TABLE, *ST.Star.__dataclass_fields__], "table_name")
 
 
 # ---- Reference SQL (DuckDB) stating what the dimensions hold ----

@@ -72,31 +72,66 @@ def table_location(spark: SparkSession, name: str, run_id: str) -> str:
     return _join(warehouse_root(spark), "adlens", name, f"run={run_id}")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` as Parquet in a new folder under the checkpoint root and read it back.
+
+    Unlike a checkpoint the files let later steps read single columns, and tell
+    Spark the true size when it picks a join.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    """The data folder that a published table shows at present, None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    facts = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    if facts.get("Type") != "EXTERNAL":
+        raise ValueError(f"table {name} exists and was not published by a refresh; not replacing it")
+    return facts["Location"]
+
+
+def _show(spark: SparkSession, name: str, path: str) -> None:
+    """Let `name` show the Parquet files in `path`. The name is missing for a moment only if its columns change."""
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
+        # Our tables are external: dropping the name leaves every data folder in place.
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write several tables and publish them together.
 
-    Every table is first written in full to a new folder of this run. Only
-    when all writes have succeeded are the catalog names pointed at the new
-    folders, so a failed refresh leaves the previous tables in place and
-    readers never see a mix of old and new tables. Earlier runs' folders are
-    left for the retention policy of the warehouse.
+    Every table is first written in full to a new folder of this run. Only when
+    all writes have succeeded are the catalog names pointed at the new folders,
+    one quick catalog call each. If a call fails, the names already switched go
+    back to the tables they showed before. Earlier runs' folders are left for
+    the retention policy of the warehouse.
     """
-    for name in tables:
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"table {name} exists and was not published by a refresh; not replacing it")
+    before = {name: _location(spark, name) for name in tables}
     run_id = uuid.uuid4().hex
-    locations = {}
+    locations = {name: table_location(spark, name, run_id) for name in tables}
     for name, df in tables.items():
-        path = table_location(spark, name, run_id)
-        df.write.mode("errorifexists").parquet(path)
-        locations[name] = path
-    published = {}
-    for name, path in locations.items():
-        # Our tables are external: dropping the name leaves every data folder in place.
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=path, source="parquet")
-        published[name] = spark.table(name)
-    return published
+        df.write.mode("errorifexists").parquet(locations[name])
+    begun = []
+    try:
+        for name, path in locations.items():
+            begun.append(name)
+            _show(spark, name, path)
+    except Exception:
+        for name in begun:
+            if before[name] is not None:
+                _show(spark, name, before[name])
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+        raise
+    return {name: spark.table(name) for name in tables}
 
 
 def replace_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows, assert_same_types, duck
 
 REPORTS = [
     "overall_kpis",
+    "dashboard_kpi_cube",
     "channel_performance",
     "campaign_type_performance",
     "roi_by_cost_bucket",

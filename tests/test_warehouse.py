@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
+from adlens.operators import cleaning as C
 from adlens.operators import star as ST
 from adlens.plans import quality, warehouse
 from adlens.plans import inputs
+from adlens.sources import warehouse as tables
+from tests.rows import staging, staging_row
 
 
 def _rows(df):
@@ -18,7 +23,7 @@ def test_refresh_rerun_gives_identical_tables(spark, sf0001):
     assert first == second
     for n in first:
         assert _rows(spark.table(n)) == snapshot[n], n
-    for view in warehouse.VIEWS:
+    for view in ST.VIEWS:
         assert spark.table(view).count() >= 0
     assert first["fact_campaign_performance"] <= first["campaign_clean"]
 
@@ -59,3 +64,53 @@ def test_dimension_keys_are_gap_free_in_name_order(spark, sf0001):
     non_null = [n for n in names if n is not None]
     assert non_null == sorted(non_null, key=lambda s: [ord(ch) for ch in s])
     assert names[-1] is None or None not in names
+
+
+def test_failed_publication_leaves_the_old_tables(spark, monkeypatch):
+    names = ["published_one", "published_two", "published_three"]
+    tables.replace_tables(spark, {n: spark.range(3) for n in names[:2]})
+    show = tables._show
+
+    def failing(session, name, path):
+        if name == "published_two" and session.read.parquet(path).count() == 5:
+            raise RuntimeError("catalog lost")
+        show(session, name, path)
+
+    monkeypatch.setattr(tables, "_show", failing)
+    with pytest.raises(RuntimeError, match="catalog lost"):
+        tables.replace_tables(spark, {n: spark.range(5) for n in ["published_three", "published_one", "published_two"]})
+    assert [spark.table(n).count() for n in names[:2]] == [3, 3]
+    assert not spark.catalog.tableExists("published_three")
+    monkeypatch.undo()
+    tables.replace_tables(spark, {"published_one": spark.range(5).selectExpr("id AS other")})
+    assert spark.table("published_one").columns == ["other"]
+
+
+def test_another_session_reads_the_views_as_the_tables_are(spark, sf0001):
+    counts = {r["view_name"]: r["row_count"] for r in warehouse.publish_views(spark, sf0001).collect()}
+    other = spark.newSession()
+    assert counts == {v: other.table(v).count() for v in ST.VIEWS} and len(counts) == 3
+    warehouse.write_star(spark, C.clean_campaigns(staging(spark, [staging_row(1), staging_row(2, company=None)])))
+    other.catalog.refreshTable("fact_campaign_performance")
+    assert [r["campaign_id"] for r in other.table("vw_top_campaigns").collect()] == [1]
+    assert spark.table("star_load_report").first()["lost_to_null_names"] == 1
+
+
+def test_updated_star_keeps_keys(spark):
+    clean = lambda rows: C.clean_campaigns(staging(spark, rows))
+    before = ST.build_star_schema(clean([staging_row(1, company="Beta"), staging_row(2, company="Delta"), staging_row(3, company="Gone")]))
+    campaigns = clean([
+        staging_row(1, company="Beta"),
+        staging_row(2, company="Alpha", campaign_date="2022-01-01"),
+        staging_row(4, company="Cesar", channel_used=None),
+        staging_row(5, company=None),
+    ])
+    after = ST.updated_star(before, campaigns)
+    companies = {r["company_name"]: r["company_id"] for r in after.dim_company.collect()}
+    assert companies == {"Beta": 1, "Delta": 2, "Gone": 3, "Alpha": 4, "Cesar": 5, None: 6}
+    assert {r["campaign_id"]: r["company_id"] for r in after.fact_campaign_performance.collect()} == {1: 1, 2: 4}
+    assert after.dim_date.count() == 2
+    again = ST.updated_star(after, campaigns)
+    for name, table in after.tables().items():
+        assert _rows(again.tables()[name]) == _rows(table), name
+
