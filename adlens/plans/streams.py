@@ -2,12 +2,18 @@
 
 Each run uses fresh checkpoint and output folders under the session's
 checkpoint root, processes everything available, and returns the output table.
-Pointed at a landing folder instead, the same jobs run continuously.
+Jobs for which the order of arrival matters get the change feed as it was
+delivered: in parts by batch number, one trigger each, resuming from the
+checkpoint every time. Pointed at a landing folder instead, the same jobs run
+continuously.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.plans import inputs
 from adlens.plans.changes import UPSERT_CAMPAIGN_DELIVERIES_SQL
@@ -24,6 +30,22 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{run}/output", f"{run}/checkpoint"
 
 
+#: Parts in which the change feed arrives.
+ARRIVALS = 4
+
+
+def _as_delivered(feed: DataFrame, landing: str, resume: Callable[[], None]) -> None:
+    """Land `feed` in `batch_no` order, calling `resume` after each part to take it in."""
+    first, last = feed.agg(F.min("batch_no"), F.max("batch_no")).first()
+    if first is None:
+        first, last = 0, 0
+    bounds = [first + (last + 1 - first) * i // ARRIVALS for i in range(ARRIVALS + 1)]
+    for low, high in zip(bounds, bounds[1:]):
+        if low < high:
+            feed.where(F.col("batch_no").between(low, high - 1)).write.mode("append").parquet(landing)
+            resume()
+
+
 def stream_delivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct change record, emitted once by a streaming dedup."""
     out, ckpt = _folders(spark, "stream_delivery_dedup")
@@ -41,7 +63,12 @@ def stream_deliveries_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly change counts from a stream whose watermark drops records that arrive too late."""
     out, ckpt = _folders(spark, "stream_late_watermark")
-    J.stream_late_watermark(S.delivery_stream(spark, data_dir, DELIVERIES_FILE), out, ckpt)
+    landing = f"{out}_landing"
+    feed = inputs.deliveries(spark, data_dir)
+    resume = lambda: J.stream_late_watermark(S.delivery_stream(spark, landing), out, ckpt)
+    _as_delivered(feed, landing, resume)
+    J.closing_record(feed).write.mode("append").parquet(landing)
+    resume()
     return spark.read.parquet(out)
 
 
@@ -49,9 +76,10 @@ def stream_campaign_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table kept current by streaming the change feed into a bucketed table."""
     out, ckpt = _folders(spark, "stream_campaign_upsert")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    J.stream_campaign_upsert(
-        inputs.clean(spark, data_dir), S.delivery_stream(spark, data_dir, DELIVERIES_FILE), out, ckpt, buckets
-    )
+    landing = f"{out}_landing"
+    clean = inputs.clean(spark, data_dir)
+    resume = lambda: J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing), out, ckpt, buckets)
+    _as_delivered(inputs.deliveries(spark, data_dir), landing, resume)
     return J.current_campaigns(spark, out)
 
 

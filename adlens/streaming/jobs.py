@@ -140,6 +140,17 @@ def watermarked_hourly_counts(deliveries: DataFrame, delay: str = "6 hours") ->
     )
 
 
+def closing_record(deliveries: DataFrame, delay: str = "6 hours") -> DataFrame:
+    """One record so late in source time that the watermark passes every hour of `deliveries`.
+
+    Sent after the last records of a feed that ends, it has their hours
+    reported; its own hour stays open and is never written.
+    """
+    end = deliveries.agg((F.max("delivered_at") + F.expr(f"INTERVAL {delay}") + F.expr("INTERVAL 2 hours")).alias("delivered_at"))
+    columns = [F.col(f.name) if f.name == "delivered_at" else F.lit(None).cast(f.dataType).alias(f.name) for f in deliveries.schema]
+    return end.where("delivered_at IS NOT NULL").select(*columns)
+
+
 def stream_late_watermark(
     deliveries: DataFrame, sink: str, checkpoint: str, delay: str = "6 hours", available_now: bool = True
 ):
@@ -175,17 +186,39 @@ def current_state(spark: SparkSession, target: str, before_batch: int | None = N
     return versions.join(F.broadcast(newest), [BUCKET, BATCH])
 
 
-def initialize_target(clean: DataFrame, target: str, buckets: int) -> None:
-    """Write the clean table as version -1 of every bucket, unless the target already exists."""
+def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Bring each bucket's rows to one task, so that a write adds one file per bucket and not one per task and bucket."""
+    return rows.repartition(buckets, BUCKET)
+
+
+def initialize_target(clean: DataFrame, target: str, checkpoint: str, buckets: int) -> None:
+    """Write the clean table as version -1 of every bucket, unless that was completed before.
+
+    A note beside the target, written last, says that the first version is
+    complete and which checkpoint counts its batches. Without the note a first
+    write that was interrupted is done again. Another checkpoint would count
+    from 0 again and lose to the versions already there, so it is refused.
+    """
     spark = clean.sparkSession
-    if _read_or_none(spark, target) is not None:
+    note = f"{target.rstrip('/')}_owner"
+    owner = _read_or_none(spark, note)
+    if owner is not None:
+        known = owner.first()["checkpoint"]
+        if known != checkpoint:
+            raise ValueError(f"{target} is kept by the stream with checkpoint {known}; go on with that one or choose a new target")
         return
     rows = (
         CH.base_rows(clean)
         .withColumn(BUCKET, bucket_of(F.col("campaign_id"), buckets))
         .withColumn(BATCH, F.lit(-1).cast("long"))
     )
-    rows.write.mode("errorifexists").partitionBy(BUCKET, BATCH).parquet(target)
+    _write_version(_by_bucket(rows, buckets), target)
+    spark.range(1).select(F.lit(checkpoint).alias("checkpoint")).coalesce(1).write.mode("overwrite").parquet(note)
+
+
+def _write_version(rows: DataFrame, target: str) -> None:
+    """Write rows into their (bucket, batch) folders; a repeated write replaces only its own folders."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, BATCH).parquet(target)
 
 
 def merge_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int, buckets: int) -> None:
@@ -203,12 +236,7 @@ def merge_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id:
         F.broadcast(touched), BUCKET, "left_semi"
     )
     merged = CH.latest_per_campaign(current.unionByName(latest)).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, BATCH)
-        .parquet(target)
-    )
+    _write_version(_by_bucket(merged, buckets), target)
 
 
 def stream_campaign_upsert(
@@ -228,7 +256,7 @@ def stream_campaign_upsert(
     never overrides a newer one.
     """
     spark = clean.sparkSession
-    initialize_target(clean, target, buckets)
+    initialize_target(clean, target, checkpoint, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, target, batch_id, buckets)

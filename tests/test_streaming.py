@@ -8,10 +8,13 @@ import os
 import tempfile
 import zipfile
 
+import pytest
+
 from adlens.operators import changes as CH
 from adlens.operators import cleaning as C
 from adlens.sources import exports as X
 from adlens.sources.tables import LISTING_SCHEMA
+from adlens.plans import streams
 from adlens.streaming import jobs as J
 from adlens.streaming import sources as S
 from tests.rows import deliveries, delivery_row, staging, staging_row
@@ -202,3 +205,29 @@ def test_landing_folder_sources(spark):
     J.stream_export_ingest(S.export_file_stream(spark, landing), sink, ckpt)
     streamed = sorted((os.path.basename(r["source_path"]), r["campaign_id"]) for r in spark.read.parquet(sink).collect())
     assert streamed == [("a.csv", 100), ("a.csv", 101), ("b.csv.zip", 100)]
+
+
+def test_upsert_target_after_an_interrupted_first_write(spark):
+    root = tempfile.mkdtemp(prefix="stream-first-write-")
+    landing, target, ckpt = (os.path.join(root, x) for x in ("landing", "target", "ckpt"))
+    clean = C.clean_campaigns(staging(spark, [staging_row(i) for i in range(1, 40)]))
+    J.initialize_target(clean.where("campaign_id < 5"), target, ckpt, 4)
+    os.rename(f"{target}_owner", f"{target}_unfinished")  # as if the write had stopped half-way
+    part = _feed_parts(spark)[0]
+    _land(part, landing, "part1")
+    J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing), target, ckpt, buckets=4)
+    streamed = sorted(map(tuple, J.current_campaigns(spark, target).collect()))
+    assert streamed == sorted(map(tuple, CH.upsert_campaign_deliveries(clean, part).collect()))
+    files = [f for _, _, names in os.walk(target) for f in names if f.endswith(".parquet")]
+    assert len(files) <= 2 * 4  # a file per bucket for the first version and for the micro-batch
+    with pytest.raises(ValueError, match="is kept by the stream"):
+        J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing), target, ckpt + "2", buckets=4)
+
+
+def test_watermark_drops_late_records_and_reports_the_last_hours(spark, sf0001):
+    found = {(r["window_start"], r["op"]): r["deliveries"] for r in streams.stream_late_watermark(spark, sf0001).collect()}
+    every = {(r["window_start"], r["op"]): r["deliveries"] for r in streams.stream_deliveries_per_hour(spark, sf0001).collect()}
+    assert max(found) == max(every)
+    assert all(n <= every[hour] for hour, n in found.items())
+    assert 0 < sum(found.values()) < sum(every.values())
+
