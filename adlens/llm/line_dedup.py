@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from adlens.llm.runs import written
+from adlens.sources.warehouse import written
+
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 MIN_CHARS = 40
@@ -55,8 +56,8 @@ def drop_common_lines(
     A line of at least `min_chars` characters that occurs in `min_documents`
     documents or more is removed everywhere but in the document with the largest
     id. Blanks around a line and the case of A-Z make no difference. A null text
-    is one empty line. Rows that share an id must be copies; rows without an id
-    keep all their lines. An empty table gives no rows.
+    is one empty line. Every row counts as a document. Rows that share an id
+    must be copies; rows without an id keep all their lines. An empty table gives no rows.
     """
     keyed = written(docs.select(F.col(id_column).alias("id"), line_keys(text_column, min_chars).alias("keys")), "line-dedup")
     once = keyed.select("id", F.explode(F.array_distinct("keys")).alias("key")).where("key IS NOT NULL")
@@ -65,7 +66,7 @@ def drop_common_lines(
         "line-dedup",
     )
     lines = keyed.select("id", F.posexplode("keys").alias("position", "key")).where("key IS NOT NULL")
-    dropped = lines.join(common, "key").where("id != keeper").groupBy("id").agg(F.collect_list("position").alias("dropped"))
+    dropped = lines.join(common, "key").where("id != keeper").groupBy("id").agg(F.collect_set("position").alias("dropped"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = texts.join(dropped.hint("shuffle_hash"), "id", "left")
     return found.select(

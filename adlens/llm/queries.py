@@ -100,10 +100,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     docs = read_table(spark, data_dir, "documents")
-    rows = docs.select("doc_id", "text", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    equal = F.concat_ws(":", F.hex(F.xxhash64("text")), "text_crc32", "size")
-    placed = assign_shards(rows, equal)
-    return rows.drop("text").join(placed, "doc_id").select(
+    rows = docs.select("doc_id", F.xxhash64("text").alias("hash"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    equal = F.concat_ws(":", F.hex("hash"), "text_crc32", "size")
+    return assign_shards(rows, equal, carry=["size", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

@@ -1,4 +1,4 @@
-"""What runs of the operators keep: intermediate results in the shared folder, and one state per Python worker."""
+"""One state per Python worker, such as a parsed vocabulary."""
 
 from __future__ import annotations
 
@@ -6,21 +6,6 @@ from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from adlens.sources.warehouse import new_run_folder
-
-
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` as Parquet in a new folder under the session's checkpoint folder and read it back.
-
-    Later steps then start from the files: nothing is computed twice, a lost
-    executor costs no earlier work, and Spark knows the true size when it picks
-    a join. The folders stay until the retention of that storage removes them.
-    """
-    path = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _state: dict[tuple, Any] = {}

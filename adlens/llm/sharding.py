@@ -10,11 +10,13 @@ out exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.runs import written
 from adlens.operators.ordering import rows_before
+from adlens.sources.warehouse import written
 
 PASSES = 6
 #: Propagation stops when fewer than this share of the rows moves.
@@ -50,18 +52,21 @@ def _propagated(rows: DataFrame, shards: int, total: int, passes: int) -> DataFr
     return rows
 
 
-def assign_shards(docs: DataFrame, link: Column, shards: int = 8, id_column: str = "doc_id", passes: int = PASSES) -> DataFrame:
-    """Shard (0 to shards - 1) and slot (0, 1, 2, ... within the shard) of every row.
+def assign_shards(
+    docs: DataFrame, link: Column, shards: int = 8, id_column: str = "doc_id", passes: int = PASSES, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The id of every row, its `carry` columns, shard (0 to shards - 1) and slot (0, 1, 2, ... within the shard).
 
     Rows with the same `link` are kept together where shard sizes allow; a null
     link ties a row to no other. Row counts of any two shards differ by one at
     most. Ids should be unique; rows that share an id may change places between
     runs. An empty table gives no rows.
     """
-    keyed = docs.select(F.col(id_column).alias("id"), link.alias("link"))
+    carried = F.struct(*carry) if carry else F.lit(None).cast("boolean")
+    keyed = docs.select(F.col(id_column).alias("id"), link.alias("link"), carried.alias("carried"))
     several = keyed.where("link IS NOT NULL").groupBy("link").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("link", F.lit(True).alias("linked"))
     start = F.pmod(F.xxhash64("id", F.lit("start")), F.lit(shards)).cast("int")
-    rows = written(keyed.join(several, "link", "left").select("id", "link", F.coalesce("linked", F.lit(False)).alias("linked"), start.alias("shard")), "sharding")
+    rows = written(keyed.join(several, "link", "left").select("id", "link", "carried", F.coalesce("linked", F.lit(False)).alias("linked"), start.alias("shard")), "sharding")
     total = rows.count()
     placed = written(_propagated(rows, shards, total, passes), "sharding")
     counts = {r["shard"]: r["rows"] for r in placed.groupBy("shard").agg(F.count(F.lit(1)).alias("rows")).collect()}
@@ -77,10 +82,11 @@ def assign_shards(docs: DataFrame, link: Column, shards: int = 8, id_column: str
     ends = [sum(free[: s + 1]) for s in range(shards)]
     moved = F.expr(f"size(filter(array({', '.join(f'{e}L' for e in ends)}), e -> e <= surplus))")
     stays = within < _by_shard(due)
-    located = ranked.select("id", "shard", within.alias("within"), surplus.alias("surplus"), stays.alias("stays")).withColumn("moved", moved)
+    located = ranked.select("id", "carried", "shard", within.alias("within"), surplus.alias("surplus"), stays.alias("stays")).withColumn("moved", moved)
     slot = F.col("surplus") - _by_shard([e - f for e, f in zip(ends, free)], "moved") + _by_shard(sizes, "moved")
     return located.select(
         F.col("id").alias(id_column),
+        *[F.col("carried")[c].alias(c) for c in carry],
         F.when(F.col("stays"), F.col("shard")).otherwise(F.col("moved")).cast("int").alias("shard"),
         F.when(F.col("stays"), F.col("within")).otherwise(slot).cast("long").alias("slot"),
     )
