@@ -19,7 +19,7 @@ from adlens.plans.duckdb_sql import (
     with_clean,
 )
 from adlens.sources.csv import write_csv
-from adlens.sources.warehouse import new_run_folder, replace_table
+from adlens.sources.warehouse import new_run_folder, replace_table, written
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ def add_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notebook_clean_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct, complete, typed rows plus ctr, exported as CSV; returns the exported rows."""
-    rows = C.notebook_clean(inputs.staging(spark, data_dir))
+    rows = written(C.notebook_clean(inputs.staging(spark, data_dir)), "notebook_clean")
     path = out_dir or new_run_folder(spark, "notebook_clean_export")
     write_csv(rows, path)
     log.info("exported notebook-cleaned campaigns to %s", path)

@@ -233,7 +233,7 @@ def roi_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster campaigns into k performance segments on standardised cost, ROI, CTR and engagement."""
-    return S.campaign_kmeans_segments(inputs.clean(spark, data_dir))
+    return S.campaign_kmeans_segments(inputs.clean_once(spark, data_dir))
 
 
 def conversion_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,8 @@ def is_zipped(path: Column | str = "path") -> Column:
 
 
 def file_texts(listing: DataFrame) -> DataFrame:
-    """(path, text): the decoded CSV text of every listed file."""
-    plain = listing.where(~is_zipped()).select("path", F.decode(F.col("content"), "UTF-8").alias("text"))
+    """(path, text): the decoded CSV text of every listed file. Bytes that are not UTF-8 become U+FFFD."""
+    plain = listing.where(~is_zipped()).select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
     zipped = listing.where(is_zipped()).select("path", unzip_text(F.col("content")).alias("text"))
     return plain.unionByName(zipped)
 

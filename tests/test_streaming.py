@@ -231,3 +231,12 @@ def test_watermark_drops_late_records_and_reports_the_last_hours(spark, sf0001):
     assert all(n <= every[hour] for hour, n in found.items())
     assert 0 < sum(found.values()) < sum(every.values())
 
+
+def test_a_byte_that_is_not_utf8_costs_no_other_record(spark):
+    # Made-up records, one with a deliberately broken byte.
+    good = "7,Acme,Email,All,30 days,Email,0.05,$10.00,2.5,Here,English,1,2,3,Foodies,2021-01-01"
+    content = _csv_bytes([HEADER, good]) + good.replace("Acme", "Ac?me").encode().replace(b"?", b"\xff") + b"\n"
+    when = datetime.datetime(2023, 1, 1)
+    listing = spark.createDataFrame([("a.csv", when, len(content), content)], LISTING_SCHEMA)
+    assert sorted(r["company"] for r in X.ingest_export_files(listing).collect()) == ["Acme", "Ac\ufffdme"]
+
