@@ -32,8 +32,17 @@ BATCH_BYTES = 8 << 20
 
 
 def _better(a: tuple, b: tuple) -> tuple:
-    """Of two (characters, id) pairs the one to keep: more characters, then the smaller id, null last."""
-    return min(a, b, key=lambda x: (-x[0], x[1] is None, 0 if x[1] is None else x[1]))
+    """Of two (characters, id) pairs the one to keep: more characters, then the smaller id, null last.
+
+    An id of several fields arrives as a dict and is compared field by field.
+    """
+
+    def order(pair: tuple) -> tuple:
+        characters, key = pair
+        fields = key.values() if isinstance(key, dict) else (key,)
+        return -characters, *((f is None, 0 if f is None else f) for f in fields)
+
+    return min(a, b, key=order)
 
 
 def _typed(batches: Iterator[pa.RecordBatch], place: int) -> tuple[pa.Schema, Iterator[pa.RecordBatch]]:

@@ -16,9 +16,16 @@ from adlens.sources.warehouse import written
 from adlens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not among the dropped ones; those without an id stay."""
-    return docs.join(written(dropped.select("doc_id"), "pipeline"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts with a key that tells documents apart even where ids repeat or are missing; keys sort by id, missing ones last."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return docs.select(key.alias("key"), "text")
+
+
+def _among(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Documents whose key is among `keys` (left_semi) or is not (left_anti)."""
+    named = keys.select(F.col("key.doc_id").alias("_id"), F.col("key.text_hash").alias("_hash"))
+    return docs.join(named, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), how)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,19 +36,24 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that differs in white space only."""
-    return _without(docs, exact_duplicates(docs).where("NOT kept"))
+    """Keep one document of each group that differs in white space only, rows repeated with id and text included."""
+    found = written(exact_duplicates(_keyed(docs), "key").where("group_size > 1").select("key", "kept"), "pipeline")
+    repeated = written(found.where("kept").groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), "pipeline")
+    kept = _among(docs, written(found.where("NOT kept").select("key"), "pipeline"), "left_anti")
+    return _among(kept, repeated, "left_anti").unionByName(_among(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each family of near copies."""
-    return _without(docs, near_duplicates(docs).where("component_id != doc_id"))
+    found = near_duplicates(_keyed(docs), "key").where("component_id != key").select("key")
+    return _among(docs, written(found, "pipeline"), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out or repeat documents so that every source reaches its weight in the mix."""
-    copies = mix_sources(docs).select("doc_id", "copies").where("copies != 1")
-    mixed = docs.join(written(copies, "pipeline").hint("shuffle_hash"), "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    named = docs.withColumn("_key", F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text"))))
+    copies = mix_sources(named, "_key").select("_key", "copies").where("copies != 1").dropDuplicates(["_key"])
+    mixed = named.join(written(copies, "pipeline").hint("shuffle_hash"), "_key", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
     return mixed.where("copies > 0").withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(docs.columns)
 
 
