@@ -56,19 +56,20 @@ def drop_common_lines(
     A line of at least `min_chars` characters that occurs in `min_documents`
     documents or more is removed everywhere but in the document with the largest
     id. Blanks around a line and the case of A-Z make no difference. A null text
-    is one empty line. Every row counts as a document. Rows that share an id
-    must be copies; rows without an id keep all their lines. An empty table gives no rows.
+    is one empty line. Every row counts as a document, also where rows share an
+    id; rows without an id keep all their lines. An empty table gives no rows.
     """
-    keyed = written(docs.select(F.col(id_column).alias("id"), line_keys(text_column, min_chars).alias("keys")), "line-dedup")
+    text_hash = F.xxhash64(text_column).alias("text_hash")  # tells rows apart that share an id
+    keyed = written(docs.select(F.col(id_column).alias("id"), text_hash, line_keys(text_column, min_chars).alias("keys")), "line-dedup")
     once = keyed.select("id", F.explode(F.array_distinct("keys")).alias("key")).where("key IS NOT NULL")
     common = written(
         once.groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("keeper")).where(F.col("documents") >= min_documents).drop("documents"),
         "line-dedup",
     )
-    lines = keyed.select("id", F.posexplode("keys").alias("position", "key")).where("key IS NOT NULL")
-    dropped = lines.join(common, "key").where("id != keeper").groupBy("id").agg(F.collect_set("position").alias("dropped"))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = texts.join(dropped.hint("shuffle_hash"), "id", "left")
+    lines = keyed.select("id", "text_hash", F.posexplode("keys").alias("position", "key")).where("key IS NOT NULL")
+    dropped = lines.join(common, "key").where("id != keeper").groupBy("id", "text_hash").agg(F.collect_set("position").alias("dropped"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), text_hash)
+    found = texts.join(dropped.hint("shuffle_hash"), ["id", "text_hash"], "left")
     return found.select(
         F.col("id").alias(id_column),
         _without("text", "dropped").alias(text_column),

@@ -80,10 +80,12 @@ def find_secrets(
     than `max_owners` owners and `max_repositories` repositories do. Plain kinds
     are always listed, mixed strings only if live. Null owners count as one
     owner. A null or empty text, and one without secrets, has an empty array.
-    Rows that share an id must be copies. An empty table gives no rows.
+    Rows that share an id, or have none, are looked at one by one. An empty
+    table gives no rows.
     """
     rows = written(
         docs.select(
+            F.monotonically_increasing_id().alias("row"),
             F.col(id_column).alias("id"),
             F.xxhash64(F.col(repository_column), F.lit(1)).alias("repository"),
             F.xxhash64(F.col(owner_column), F.lit(2)).alias("owner"),
@@ -91,7 +93,7 @@ def find_secrets(
         ),
         "secrets",
     )
-    found = rows.select("id", "repository", "owner", F.inline("found"))
+    found = rows.select("row", "repository", "owner", F.inline("found"))
     # Two steps, so that a secret in a large part of the corpus is counted where it is read.
     held = found.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
     by_owner = held.groupBy("secret", "owner").agg(F.count("one").alias("repositories"))
@@ -99,10 +101,10 @@ def find_secrets(
     live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     judged = found.join(spread, "secret").withColumn("live", live).where((F.col("kind") < KINDS.index("mixed")) | F.col("live"))
     name = F.element_at(F.array(*map(F.lit, KINDS)), F.col("place") + 1)
-    listed = judged.withColumnRenamed("kind", "place").groupBy("id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "place", "end", name.alias("kind"), "owners", "repositories", "live"))).alias("secrets")
+    listed = judged.withColumnRenamed("kind", "place").groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct("start", "place", "end", name.alias("kind"), "owners", "repositories", "live"))).alias("secrets")
     )
-    return rows.select("id").join(listed, "id", "left").select(
+    return rows.select("row", "id").join(listed, "row", "left").select(
         F.col("id").alias(id_column),
         F.coalesce("secrets", F.array().cast(listed.schema["secrets"].dataType)).alias("secrets"),
     )
