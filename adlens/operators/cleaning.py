@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adlens.functions import measures as M
 from adlens.functions import parsing as P
 from adlens.schema import CLEAN_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS, STAGING_COLUMNS, TEXT_COLUMNS
+from adlens.sources.warehouse import written
 
 _ROW = "_row_uid"
 _NULL_ID_GROUP = "_null_id_group"
@@ -125,9 +126,10 @@ def classify_staging_rows(staging: DataFrame) -> DataFrame:
     Reasons, first that applies: null_id, duplicate_id, bad_cost, bad_roi.
     The chosen row of each id is found with a group-limited window, then joined
     back on a unique row number, so a heavily repeated id never has to be
-    sorted whole in one task.
+    sorted whole in one task. The numbered rows are written first: both sides of
+    the join must see the same numbers.
     """
-    rows = staging.select(*STAGING_COLUMNS).withColumn(_ROW, F.monotonically_increasing_id())
+    rows = written(staging.select(*STAGING_COLUMNS).withColumn(_ROW, F.monotonically_increasing_id()), "numbered-rows")
     w = Window.partitionBy("campaign_id").orderBy(*_text_order(), F.col(_ROW))
     chosen = (
         rows.where(F.col("campaign_id").isNotNull())

@@ -13,12 +13,12 @@ from adlens.operators import star as ST
 from adlens.plans import inputs
 from adlens.plans.cleaning import CLEAN_TABLE, QUARANTINE_TABLE
 from adlens.plans.duckdb_sql import with_star
-from adlens.plans.exports import REJECTED_RECORDS_TABLE
 from adlens.schema import STAGING_COLUMNS
 from adlens.sources import exports as X
 from adlens.sources.warehouse import replace_tables, written
 
 LOAD_REPORT_TABLE = "star_load_report"
+MALFORMED_TABLE = "campaign_malformed_exports"
 
 
 def write_star(spark: SparkSession, clean: DataFrame, extra: dict[str, DataFrame] | None = None) -> ST.Star:
@@ -121,12 +121,6 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.orphan_keys(star)
 
 
-def combined_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging rows together with every well-formed record of the exported files."""
-    exported = X.ingest_export_files(inputs.export_listing(spark, data_dir)).select(*STAGING_COLUMNS)
-    return inputs.staging(spark, data_dir).select(*STAGING_COLUMNS).unionByName(exported)
-
-
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging plus exported files -> clean table, quarantine, star schema and reporting views.
 
@@ -134,11 +128,12 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     records) are written first and published together. Returns one row per
     written clean, dimension and fact table with its row count.
     """
-    staging = written(combined_staging(spark, data_dir), "staging")
+    exported = X.parse_lines(written(X.file_lines(inputs.export_listing(spark, data_dir)), "export-lines"))
+    delivered = X.records_to_staging(exported).select(*STAGING_COLUMNS)
+    staging = written(inputs.staging(spark, data_dir).select(*STAGING_COLUMNS).unionByName(delivered), "staging")
     clean = written(C.clean_campaigns(staging), "clean")
     quarantine = C.quarantine_rejected_rows(staging)
-    malformed = X.rejected_export_records(inputs.export_listing(spark, data_dir))
-    write_star(spark, clean, extra={CLEAN_TABLE: clean, QUARANTINE_TABLE: quarantine, REJECTED_RECORDS_TABLE: malformed})
+    write_star(spark, clean, extra={CLEAN_TABLE: clean, QUARANTINE_TABLE: quarantine, MALFORMED_TABLE: X.rejected_records(exported)})
     ST.store_views(spark)
     return _row_counts(spark, [CLEAN_TABLE, *ST.Star.__dataclass_fields__], "table_name")
 

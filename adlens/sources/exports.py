@@ -1,28 +1,29 @@
 """Exported campaign CSV files, plain or zipped, as staging rows.
 
 The input is a binary-file listing (path, modification_time, length, content),
-which is what Spark's binaryFile source yields for a landing folder. Plain
-files are decoded on the JVM; only zip archives pass through a small Arrow
-UDF that unpacks them. Each file's lines are then exploded into rows and every
-line is parsed with Spark's own CSV parser (`from_csv`), so parsing runs in
-parallel across files and lines.
-
-A zip archive cannot be split, so the unit of parallelism is the file: many
-files spread across the cluster, one archive is read by one task.
+which is what Spark's binaryFile source yields for a landing folder. Each file
+is read as a stream of lines, so an archive is never unpacked whole; every line
+is then parsed with Spark's own CSV parser (`from_csv`).
+
+A zip archive cannot be split, so one file is read by one task. Jobs that use
+the lines more than once write them first: parsing is then spread over the
+written lines, whatever file they came from.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adlens.functions import parsing as P
 from adlens.schema import EXPORT_HEADER, STAGING_COLUMNS, TEXT_COLUMNS
+from adlens.sources.warehouse import new_run_folder, written
 
 FIELD_COUNT = len(STAGING_COLUMNS)
 EXPORT_HEADER_LINE = ",".join(EXPORT_HEADER)
@@ -31,42 +32,62 @@ ZIP_SUFFIX = ".csv.zip"
 _CSV_SCHEMA = ", ".join(f"`{c}` string" for c in STAGING_COLUMNS)
 # CSV dialect of the exports: comma separated, '"' quotes, a doubled quote inside quotes.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+#: Lines are handed on in batches of about this size.
+PIECE_BYTES = 1 << 20
+
 
+def is_zipped(path: Column | str = "path") -> Column:
+    p = F.col(path) if isinstance(path, str) else path
+    return p.endswith(ZIP_SUFFIX)
 
-@F.pandas_udf(T.StringType())
-def unzip_text(content: pd.Series) -> pd.Series:
-    """Text of the single CSV file inside each zip archive, decoded as UTF-8."""
 
-    def one(blob: bytes) -> str | None:
-        if blob is None:
-            return None
-        with zipfile.ZipFile(io.BytesIO(blob)) as archive:
-            members = [m for m in archive.namelist() if not m.endswith("/")]
-            if not members:
-                return ""
-            return archive.read(members[0]).decode("utf-8", errors="replace")
+def _pieces(stream: io.BufferedIOBase) -> Iterator[list[bytes]]:
+    while piece := stream.readlines(PIECE_BYTES):
+        yield piece
 
-    return content.map(one)
 
+def _file_pieces(content: bytes, zipped: bool) -> Iterator[list[bytes]]:
+    """The lines of a plain file, or of the single CSV file in a zip archive, a piece at a time."""
+    if not zipped:
+        yield from _pieces(io.BytesIO(content))
+        return
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for member in [m for m in archive.namelist() if not m.endswith("/")][:1]:
+            with archive.open(member) as stream:
+                yield from _pieces(stream)
 
-def is_zipped(path: Column | str = "path") -> Column:
-    p = F.col(path) if isinstance(path, str) else path
-    return p.endswith(ZIP_SUFFIX)
 
+def _decoded(line: bytes) -> tuple[str, bool]:
+    """The text of a line and whether it is valid UTF-8; other bytes become U+FFFD."""
+    try:
+        return line.decode("utf-8"), True
+    except UnicodeDecodeError:
+        return line.decode("utf-8", "replace"), False
 
-def file_texts(listing: DataFrame) -> DataFrame:
-    """(path, text): the decoded CSV text of every listed file. Bytes that are not UTF-8 become U+FFFD."""
-    plain = listing.where(~is_zipped()).select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
-    zipped = listing.where(is_zipped()).select("path", unzip_text(F.col("content")).alias("text"))
-    return plain.unionByName(zipped)
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            first = 0
+            for piece in _file_pieces(content.as_py() or b"", (path or "").endswith(ZIP_SUFFIX)):
+                bare = [line.removesuffix(b"\n").removesuffix(b"\r") for line in piece]
+                rows = [(path, n, *_decoded(line)) for n, line in enumerate(bare, first) if line]
+                first += len(piece)
+                if rows:
+                    types = [pa.string(), pa.int32(), pa.string(), pa.bool_()]
+                    columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                    yield pa.RecordBatch.from_arrays(columns, ["path", "line_no", "line", "valid"])
+
+
+def all_lines(listing: DataFrame) -> DataFrame:
+    """(path, line_no, line, valid) for every non-empty line; the header is line 0. `valid` is false for bytes that are not UTF-8."""
+    schema = "path string, line_no int, line string, valid boolean"
+    return listing.select("path", "content").mapInArrow(_read_lines, schema)
 
 
 def file_lines(listing: DataFrame) -> DataFrame:
-    """(path, line_no, line) for every non-empty line after the header; line_no counts from 1."""
-    texts = file_texts(listing)
-    lines = texts.select("path", F.posexplode(F.split(F.col("text"), "\n")).alias("line_no", "line"))
-    cleaned = lines.select("path", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
-    return cleaned.where((F.col("line_no") > 0) & (F.col("line") != ""))
+    """The lines of `all_lines` after each file's header."""
+    return all_lines(listing).where("line_no > 0")
 
 
 def field_count(line: Column | str = "line") -> Column:
@@ -79,11 +100,12 @@ def field_count(line: Column | str = "line") -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse CSV lines into the staging fields; keeps path, line_no, line and field count."""
+    """Parse CSV lines into the staging fields; keeps path, line_no, line, valid and field count."""
     parsed = lines.select(
         "path",
         "line_no",
         "line",
+        "valid",
         field_count().alias("fields"),
         F.from_csv(F.col("line"), _CSV_SCHEMA, CSV_OPTIONS).alias("r"),
     )
@@ -91,8 +113,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def records_to_staging(parsed: DataFrame) -> DataFrame:
-    """Well-formed records (exactly 16 fields) as staging rows with their source path."""
-    ok = parsed.where(F.col("fields") == FIELD_COUNT)
+    """Well-formed records (exactly 16 fields, valid UTF-8) as staging rows with their source path."""
+    ok = parsed.where((F.col("fields") == FIELD_COUNT) & F.col("valid"))
     first = F.col("r.campaign_id")
     campaign_id = F.when(P.is_integer_text(first), F.trim(first).try_cast("bigint"))
     return ok.select(
@@ -107,10 +129,14 @@ def ingest_export_files(listing: DataFrame) -> DataFrame:
     return records_to_staging(parse_lines(file_lines(listing)))
 
 
+def rejected_records(parsed: DataFrame) -> DataFrame:
+    """Records that are no staging rows: path, line_no, line, field count and whether the line was valid UTF-8."""
+    return parsed.where((F.col("fields") != FIELD_COUNT) | ~F.col("valid")).select("path", "line_no", "line", "fields", "valid")
+
+
 def rejected_export_records(listing: DataFrame) -> DataFrame:
-    """Records without exactly 16 fields: path, line_no, line and field count."""
-    parsed = parse_lines(file_lines(listing))
-    return parsed.where(F.col("fields") != FIELD_COUNT).select("path", "line_no", "line", "fields")
+    """Records without exactly 16 fields or with undecodable bytes, in every listed file."""
+    return rejected_records(parse_lines(file_lines(listing)))
 
 
 def export_file_audit(listing: DataFrame) -> DataFrame:
@@ -142,18 +168,17 @@ def export_file_audit(listing: DataFrame) -> DataFrame:
 def read_csv_inferred(listing: DataFrame) -> DataFrame:
     """Load the exported files with names from the header and types inferred by Spark's CSV reader.
 
-    Header lines repeat in every file; the reader drops every line equal to
-    the header. Currency text such as '$16,174.00' stays a string.
+    The names are those of the first file by path. Currency text such as
+    '$16,174.00' stays a string. Without files the usual names are used.
     """
     spark = listing.sparkSession
-    texts = file_texts(listing)
-    lines = texts.select(F.explode(F.split(F.col("text"), "\r?\n")).alias("line")).where(F.col("line") != "")
-    return spark.read.csv(
-        lines.rdd.map(lambda row: row.line),
-        header=True,
-        inferSchema=True,
-        quote='"',
-        escape='"',
-        enforceSchema=False,
-    )
-
+    lines = written(all_lines(listing), "export-lines")
+    header = lines.where("line_no = 0").orderBy("path").select("line").first()
+    names = next(csv.reader([header.line])) if header else EXPORT_HEADER
+    fields = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
+    folder = new_run_folder(spark, "export-csv")
+    # Every file written here starts with the header, as the reader expects.
+    records = lines.where("line_no > 0").select(F.from_csv("line", fields, CSV_OPTIONS).alias("r")).select("r.*")
+    dialect = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    records.write.options(**dialect).csv(folder)
+    return spark.read.options(**dialect, inferSchema=True).csv(folder)

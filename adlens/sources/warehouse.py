@@ -138,3 +138,11 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Write one table and publish it under `name`, replacing an earlier version."""
     return replace_tables(spark, {name: df})[name]
 
+
+def append_new(spark: SparkSession, name: str, rows: DataFrame, source: str) -> None:
+    """Append to the table `name` the rows whose `source` it does not hold yet, creating it where it is missing."""
+    if _location(spark, name) is None:
+        replace_table(spark, name, rows)
+        return
+    known = written(spark.table(name).select(source).distinct(), "known-sources")
+    rows.join(known, source, "left_anti").select(rows.columns).write.insertInto(name)

@@ -46,7 +46,7 @@ def test_key_check_reads_only_the_key_column(spark, sf0001):
     assert "ReadSchema: struct<campaign_id:bigint>" in plan
 
 
-def test_python_runs_only_for_zip_archives(spark, sf0001):
-    assert "ArrowEvalPython" in _plan(exports.export_file_audit(spark, sf0001))
+def test_python_only_reads_lines_of_exported_files(spark, sf0001):
+    assert "MapInArrow" in _plan(exports.export_file_audit(spark, sf0001))
     assert "Python" not in _plan(reports.overall_kpis(spark, sf0001))
     assert "Python" not in _plan(quality.domain_violations(spark, sf0001))

@@ -12,6 +12,7 @@ import pytest
 
 from adlens.operators import changes as CH
 from adlens.operators import cleaning as C
+from adlens.plans import exports
 from adlens.sources import exports as X
 from adlens.sources.tables import LISTING_SCHEMA
 from adlens.plans import streams
@@ -238,5 +239,18 @@ def test_a_byte_that_is_not_utf8_costs_no_other_record(spark):
     content = _csv_bytes([HEADER, good]) + good.replace("Acme", "Ac?me").encode().replace(b"?", b"\xff") + b"\n"
     when = datetime.datetime(2023, 1, 1)
     listing = spark.createDataFrame([("a.csv", when, len(content), content)], LISTING_SCHEMA)
-    assert sorted(r["company"] for r in X.ingest_export_files(listing).collect()) == ["Acme", "Ac\ufffdme"]
+    assert [r["company"] for r in X.ingest_export_files(listing).collect()] == ["Acme"]
+    rejected = X.rejected_export_records(listing).collect()
+    assert [(r["path"], r["line_no"], r["fields"], r["valid"]) for r in rejected] == [("a.csv", 2, 16, False)]
+
+
+def test_deliveries_of_exports_add_up_and_repeated_paths_do_not(spark):
+    first = _listing(spark, [("in/1.csv", _csv_bytes([HEADER, GOOD, QUOTED, SHORT]))])
+    both = _listing(spark, [("in/1.csv", _csv_bytes([HEADER, GOOD, QUOTED, SHORT])), ("in/2.csv.zip", _zip("2.csv", _csv_bytes([HEADER, GOOD, SHORT])))])
+    for listing, rows in [(first, 2), (both, 3), (both, 3)]:
+        assert exports.append_exports(spark, listing).count() == rows
+    staged = spark.table(exports.INGESTED_TABLE).where("source_path LIKE 'in/%'").groupBy("source_path").count().collect()
+    rejected = spark.table(exports.REJECTED_RECORDS_TABLE).where("path LIKE 'in/%'").groupBy("path").count().collect()
+    assert {r[0]: r[1] for r in staged} == {"in/1.csv": 2, "in/2.csv.zip": 1}
+    assert {r[0]: r[1] for r in rejected} == {"in/1.csv": 1, "in/2.csv.zip": 1}
 
