@@ -73,12 +73,11 @@ def stream_late_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_campaign_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table kept current by streaming the change feed into a bucketed table."""
+    """The clean table kept current by streaming the change feed into it."""
     out, ckpt = _folders(spark, "stream_campaign_upsert")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     landing = f"{out}_landing"
     clean = inputs.clean(spark, data_dir)
-    resume = lambda: J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing), out, ckpt, buckets)
+    resume = lambda: J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing), out, ckpt)
     _as_delivered(inputs.deliveries(spark, data_dir), landing, resume)
     return J.current_campaigns(spark, out)
 

@@ -166,38 +166,32 @@ def stream_late_watermark(
 
 # ---- the campaign table kept current from the change stream ----
 
-BUCKET = "_bucket"
-
-
-def bucket_of(campaign_id, buckets: int):
-    return F.pmod(F.xxhash64(campaign_id), F.lit(buckets)).cast("int")
+FULL = "_full"
+#: Every so many micro-batches the whole table is written again, so that reads merge few batches of changes.
+COMPACT_EVERY = 32
 
 
 def current_state(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
-    """Newest version of every bucket of the target (only versions older than `before_batch` if given).
+    """Newest row of every campaign in the target (as it was before `before_batch` if given).
 
-    The target keeps one folder per (bucket, batch) that changed it; the
-    newest-version lookup is one row per bucket, broadcast back.
+    The target has one folder per micro-batch: its changes, or now and then the
+    whole table. The last whole table and the changes since then are merged.
     """
     versions = spark.read.parquet(target)
     if before_batch is not None:
         versions = versions.where(F.col(BATCH) < before_batch)
-    newest = versions.groupBy(BUCKET).agg(F.max(BATCH).alias(BATCH))
-    return versions.join(F.broadcast(newest), [BUCKET, BATCH])
-
-
-def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    """Bring each bucket's rows to one task, so that a write adds one file per bucket and not one per task and bucket."""
-    return rows.repartition(buckets, BUCKET)
+    whole = versions.where(F.col(FULL) == 1).agg(F.max(BATCH)).first()[0]
+    since = versions.where(F.col(BATCH) >= whole) if whole is not None else versions
+    return CH.latest_per_campaign(since.drop(FULL, BATCH))
 
 
-def initialize_target(clean: DataFrame, target: str, checkpoint: str, buckets: int) -> None:
-    """Write the clean table as version -1 of every bucket, unless that was completed before.
+def initialize_target(clean: DataFrame, target: str, checkpoint: str) -> None:
+    """Write the clean table as batch -1, unless that was completed before.
 
     A note beside the target, written last, says that the first version is
     complete and which checkpoint counts its batches. Without the note a first
     write that was interrupted is done again. Another checkpoint would count
-    from 0 again and lose to the versions already there, so it is refused.
+    from 0 again and mix up the order of batches, so it is refused.
     """
     spark = clean.sparkSession
     note = f"{target.rstrip('/')}_owner"
@@ -207,36 +201,26 @@ def initialize_target(clean: DataFrame, target: str, checkpoint: str, buckets: i
         if known != checkpoint:
             raise ValueError(f"{target} is kept by the stream with checkpoint {known}; go on with that one or choose a new target")
         return
-    rows = (
-        CH.base_rows(clean)
-        .withColumn(BUCKET, bucket_of(F.col("campaign_id"), buckets))
-        .withColumn(BATCH, F.lit(-1).cast("long"))
-    )
-    _write_version(_by_bucket(rows, buckets), target)
+    _write_version(CH.base_rows(clean), target, -1, full=True)
     spark.range(1).select(F.lit(checkpoint).alias("checkpoint")).coalesce(1).write.mode("overwrite").parquet(note)
 
 
-def _write_version(rows: DataFrame, target: str) -> None:
-    """Write rows into their (bucket, batch) folders; a repeated write replaces only its own folders."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, BATCH).parquet(target)
+def _write_version(rows: DataFrame, target: str, batch_id: int, full: bool) -> None:
+    """Write rows into the folder of their batch; a repeated write replaces only that folder."""
+    placed = rows.withColumns({FULL: F.lit(int(full)), BATCH: F.lit(batch_id).cast("long")})
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FULL, BATCH).parquet(target)
 
 
-def merge_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int, buckets: int) -> None:
-    """Merge one micro-batch of change records into the versioned, bucketed target.
+def merge_batch(spark: SparkSession, changes: DataFrame, target: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Add the newest change of every campaign in one micro-batch to the target, or write the whole table if that is due.
 
-    The buckets the batch touches are merged with their newest earlier
-    version and written as version `batch_id`; nothing is deleted, so a
-    retried batch recomputes the same folders from the same earlier versions.
+    A retried batch writes the same folder again, from the same earlier ones.
     """
-    latest = CH.latest_per_campaign(CH.valid_changes(changes)).withColumn(
-        BUCKET, bucket_of(F.col("campaign_id"), buckets)
-    )
-    touched = latest.select(BUCKET).distinct()
-    current = current_state(spark, target, before_batch=batch_id).drop(BATCH).join(
-        F.broadcast(touched), BUCKET, "left_semi"
-    )
-    merged = CH.latest_per_campaign(current.unionByName(latest)).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    _write_version(_by_bucket(merged, buckets), target)
+    latest = CH.latest_per_campaign(CH.valid_changes(changes))
+    due = batch_id % compact_every == compact_every - 1
+    if due:
+        latest = CH.latest_per_campaign(current_state(spark, target, before_batch=batch_id).unionByName(latest))
+    _write_version(latest, target, batch_id, full=due)
 
 
 def stream_campaign_upsert(
@@ -244,22 +228,21 @@ def stream_campaign_upsert(
     deliveries: DataFrame,
     target: str,
     checkpoint: str,
-    buckets: int = 64,
+    compact_every: int = COMPACT_EVERY,
     available_now: bool = True,
 ):
     """Keep the campaign table at `target` current with the change stream.
 
-    The target holds every campaign's newest row, deletes as tombstones, in
-    `buckets` hash buckets of campaign_id, each bucket versioned by the
-    micro-batch that last changed it. Because "newest change wins" is
-    idempotent, replays and re-run micro-batches change nothing; a late change
-    never overrides a newer one.
+    A micro-batch writes only the campaigns that it changes, deletes as
+    tombstones; every `compact_every` batches the whole table is written.
+    Because "newest change wins" is idempotent, replays and re-run
+    micro-batches change nothing; a late change never overrides a newer one.
     """
     spark = clean.sparkSession
-    initialize_target(clean, target, checkpoint, buckets)
+    initialize_target(clean, target, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, target, batch_id, buckets)
+        merge_batch(spark, batch, target, batch_id, compact_every)
 
     writer = deliveries.writeStream.foreachBatch(apply)
     return _run(writer, checkpoint, available_now)

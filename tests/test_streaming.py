@@ -44,19 +44,20 @@ def _feed_parts(spark):
     return [deliveries(spark, p) for p in (first, second, third)]
 
 
-def test_stream_upsert_survives_restart(spark):
+@pytest.mark.parametrize("compact_every", [1, 2, 32])
+def test_stream_upsert_survives_restart(spark, compact_every):
     root = tempfile.mkdtemp(prefix="stream-upsert-")
     landing, target, ckpt = (os.path.join(root, x) for x in ("landing", "target", "ckpt"))
     clean = C.clean_campaigns(staging(spark, [staging_row(1), staging_row(2), staging_row(3)]))
     parts = _feed_parts(spark)
     _land(parts[0], landing, "part1")
-    J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing, max_files_per_trigger=1), target, ckpt, buckets=4)
+    J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing, max_files_per_trigger=1), target, ckpt, compact_every)
     after_first = {r["campaign_id"] for r in J.current_campaigns(spark, target).collect()}
     assert after_first == {1, 3, 4}
     # stop, more files arrive, restart from the same checkpoint
     _land(parts[1], landing, "part2")
     _land(parts[2], landing, "part3")
-    J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing, max_files_per_trigger=1), target, ckpt, buckets=4)
+    J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing, max_files_per_trigger=1), target, ckpt, compact_every)
     streamed = sorted(map(tuple, J.current_campaigns(spark, target).collect()))
     whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
     batch = sorted(map(tuple, CH.upsert_campaign_deliveries(clean, whole).collect()))
@@ -212,17 +213,19 @@ def test_upsert_target_after_an_interrupted_first_write(spark):
     root = tempfile.mkdtemp(prefix="stream-first-write-")
     landing, target, ckpt = (os.path.join(root, x) for x in ("landing", "target", "ckpt"))
     clean = C.clean_campaigns(staging(spark, [staging_row(i) for i in range(1, 40)]))
-    J.initialize_target(clean.where("campaign_id < 5"), target, ckpt, 4)
+    J.initialize_target(clean.where("campaign_id < 5"), target, ckpt)
     os.rename(f"{target}_owner", f"{target}_unfinished")  # as if the write had stopped half-way
     part = _feed_parts(spark)[0]
     _land(part, landing, "part1")
-    J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing), target, ckpt, buckets=4)
+    J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing), target, ckpt)
     streamed = sorted(map(tuple, J.current_campaigns(spark, target).collect()))
     assert streamed == sorted(map(tuple, CH.upsert_campaign_deliveries(clean, part).collect()))
     files = [f for _, _, names in os.walk(target) for f in names if f.endswith(".parquet")]
-    assert len(files) <= 2 * 4  # a file per bucket for the first version and for the micro-batch
+    assert len(files) <= 2 * 4
+    changed = spark.read.parquet(target).where("_batch = 0")
+    assert sorted(r.campaign_id for r in changed.collect()) == [1, 2, 4]  # the micro-batch wrote no other campaign
     with pytest.raises(ValueError, match="is kept by the stream"):
-        J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing), target, ckpt + "2", buckets=4)
+        J.stream_campaign_upsert(clean, S.delivery_stream(spark, landing), target, ckpt + "2")
 
 
 def test_watermark_drops_late_records_and_reports_the_last_hours(spark, sf0001):
