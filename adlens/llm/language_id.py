@@ -4,7 +4,9 @@ A text becomes a vector of hashed character trigrams, weighted by TF-IDF and
 normalised. Each language has several centroids, found by clustering a bounded
 sample of its labelled texts, so that tables, headings and prose of one language
 need not share one. A text gets the language of the centroid with the highest
-cosine; one that is far from all centroids is rejected.
+cosine. How high a cosine can get depends on how much text there is, so every
+language also learns what its own texts reach at each length; a text that stays
+far below that is in none of the languages and is rejected.
 """
 
 from __future__ import annotations
@@ -20,11 +22,13 @@ from adlens.llm.runs import worker_state
 from adlens.sources.warehouse import written
 
 FEATURES = 4096
+#: Length classes of texts, from 1 different trigram to all of them.
+LENGTHS = 13
 CENTROIDS = 4
 #: Labelled texts per language that the centroids are learned from, on average.
 SAMPLE_PER_LANGUAGE = 400
-#: Texts with a lower cosine to every centroid are rejected.
-LEAST_COSINE = 0.02
+#: Texts are rejected below this share of the cosine that texts of the language reach at their length.
+LEAST_SHARE = 0.3
 UNKNOWN = "und"
 BLOCK_CHARS = 1 << 20
 
@@ -51,20 +55,22 @@ def trigrams(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (a row each) with their languages, and the weight of each feature."""
+    """Centroids (a row each) with their languages and usual cosines by length, and the weight of each feature."""
 
     languages: list[str]
     centroids: np.ndarray
+    usual: np.ndarray
     weights: np.ndarray
 
-    def predict(self, text: str) -> tuple[str, float]:
+    def predict(self, text: str) -> tuple[str, float, float]:
+        """The nearest language, the cosine to it, and the cosine that its own texts of this length usually reach."""
         counts = trigrams(text)
         if not counts.any() or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         vector = _vectors(counts[None], self.weights)[0]
         cosines = self.centroids @ vector
         best = int(np.argmax(cosines))
-        return self.languages[best], float(min(1.0, max(0.0, cosines[best])))
+        return self.languages[best], float(min(1.0, max(0.0, cosines[best]))), float(self.usual[best, _lengths(counts[None])[0]])
 
 
 def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -72,6 +78,33 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
 
 
+def _lengths(counts: np.ndarray) -> np.ndarray:
+    """The length class of each text: the power of two in its number of different trigrams, so repeated words add nothing."""
+    return np.log2((counts > 0).sum(axis=1)).astype(int)
+
+
+def _usual_cosines(counts: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Median cosine of texts to centroids learned without them, by length class; NaN if there is only one text.
+
+    Random parts of the texts stand in for shorter ones, so that every length up to the longest is covered.
+    """
+    rng = np.random.default_rng(0)
+    lengths, cosines = [], []
+    for half in (0, 1) if len(counts) > 1 else ():
+        centroids = _cluster(_vectors(counts[1 - half :: 2], weights), k)
+        texts = counts[half::2].astype(np.int64)
+        for size in [*(1 << np.arange(LENGTHS)), np.inf]:
+            parts = rng.binomial(texts, np.minimum(1.0, size / texts.sum(axis=1, keepdims=True)))
+            parts = parts[parts.any(axis=1)]
+            lengths.append(_lengths(parts))
+            cosines.append((_vectors(parts, weights) @ centroids.T).max(axis=1, initial=0.0))
+    usual = np.full(LENGTHS, np.nan)
+    for length in range(LENGTHS if lengths else 0):
+        here = np.concatenate(cosines)[np.concatenate(lengths) == length]
+        usual[length] = np.median(here) if len(here) else usual[length - 1]
+    return usual
+
+
 def _cluster(vectors: np.ndarray, k: int, passes: int = 12) -> np.ndarray:
     """Spherical k-means from mutually distant starting points."""
     chosen = [0]
@@ -104,7 +137,7 @@ def fit_languages(
     rows = rows.where("label IS NOT NULL AND body IS NOT NULL")
     sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32))
+        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.zeros((0, LENGTHS)), np.ones(FEATURES, np.float32))
     share = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, sample_per_language / n))])
     picked = F.pmod("pick", F.lit(1 << 30)) < F.element_at(share, F.col("label")) * (1 << 30)
 
@@ -131,23 +164,36 @@ def fit_languages(
     def clustered(table: pa.Table) -> pa.Table:
         counts = matrix(table)
         found = _cluster(_vectors(counts, weights), centroids).astype(np.float32) if len(counts) else []
-        return pa.table({"label": pa.array([table["label"][0].as_py()] * len(found), pa.string()), "centroid": pa.array([c.tobytes() for c in found], pa.binary())})
-
-    learned = sorted(map(tuple, sample.groupBy("label").applyInArrow(clustered, "label string, centroid binary").collect()))
-    return LanguageModel([label for label, _ in learned], np.frombuffer(b"".join(c for _, c in learned), np.float32).reshape(-1, FEATURES), weights)
-
-
-def language(text: Column | str, model: LanguageModel, least_cosine: float = LEAST_COSINE) -> Column:
+        usual = _usual_cosines(counts, weights, centroids).tobytes()
+        return pa.table(
+            {
+                "label": pa.array([table["label"][0].as_py()] * len(found), pa.string()),
+                "centroid": pa.array([c.tobytes() for c in found], pa.binary()),
+                "usual": pa.array([usual] * len(found), pa.binary()),
+            }
+        )
+
+    learned = sorted(map(tuple, sample.groupBy("label").applyInArrow(clustered, "label string, centroid binary, usual binary").collect()))
+    matrix_of = lambda place, kind, width: np.frombuffer(b"".join(row[place] for row in learned), kind).reshape(-1, width)
+    usual = matrix_of(2, np.float64, LENGTHS)
+    # A language with a single text is judged as leniently as the most varied of the others.
+    lenient = np.fmin.reduce(usual, axis=0, initial=np.nan)
+    usual = np.nan_to_num(np.where(np.isnan(usual), lenient, usual))
+    return LanguageModel([row[0] for row in learned], matrix_of(1, np.float32, FEATURES), usual, weights)
+
+
+def language(text: Column | str, model: LanguageModel, least_share: float = LEAST_SHARE) -> Column:
     """struct<lang string, score double, accepted boolean>: the nearest language, its cosine, and whether that is near enough.
 
+    Near enough is `least_share` of what texts of that language and length usually reach.
     A text that is null or has no letter gets the language `und`, score 0, and is not accepted.
     """
 
     @F.arrow_udf("lang string, score double, accepted boolean")
     def predict(texts: pa.Array) -> pa.Array:
         found = [model.predict(t.as_py() or "") for t in texts]
-        languages, scores = [x for x, _ in found], [x for _, x in found]
-        accepted = [x != UNKNOWN and score >= least_cosine for x, score in found]
+        languages, scores = [x for x, _, _ in found], [x for _, x, _ in found]
+        accepted = [x != UNKNOWN and score >= least_share * usual for x, score, usual in found]
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())], ["lang", "score", "accepted"])
 
     return predict(text)
