@@ -128,12 +128,13 @@ def fit_languages(
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
     centroids: int = CENTROIDS,
 ) -> LanguageModel:
-    """Learn centroids from about `sample_per_language` texts of every label, picked by a hash of the id.
+    """Learn centroids from about `sample_per_language` texts of every label, picked by a hash of id and text.
 
+    Rows without an id are thus picked as rarely as others, and rows that repeat count once.
     Rows without a label or without letters are left out. Each language is
     clustered in a task of its own; only weights and centroids reach the driver.
     """
-    rows = labelled.select(F.xxhash64(id_column).alias("pick"), F.col(text_column).alias("body"), F.col(label_column).alias("label"))
+    rows = labelled.select(F.xxhash64(id_column, text_column).alias("pick"), F.col(text_column).alias("body"), F.col(label_column).alias("label"))
     rows = rows.where("label IS NOT NULL AND body IS NOT NULL")
     sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
@@ -145,7 +146,7 @@ def fit_languages(
     def counted(texts: pa.Array) -> pa.Array:
         return pa.array([trigrams(t.as_py()).astype(np.float32).tobytes() for t in texts], pa.binary())
 
-    sample = written(rows.where(picked).select("label", "pick", counted("body").alias("counts")), "language-id")
+    sample = written(rows.where(picked).dropDuplicates(["label", "pick"]).select("label", "pick", counted("body").alias("counts")), "language-id")
 
     def matrix(table: pa.Table) -> np.ndarray:
         rows = table.sort_by([("pick", "ascending"), ("counts", "ascending")])["counts"].to_pylist()
