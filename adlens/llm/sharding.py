@@ -1,11 +1,12 @@
 """Dealing documents to shards so that linked ones stay together and shards stay even.
 
-Balanced label propagation: documents start in shards chosen by hash. In every
-pass each linked document would like to move to the shard that holds most of its
-group; shards admit as many as their quota allows, chosen by hash, and full
-shards are no longer offered. A group too large for one shard thus fills a few
-shards instead of a part of each. Documents without links then even the shards
-out exactly.
+Balanced label propagation: documents start in shards chosen by hash, and every
+linked document takes the shard that holds most of its group. Groups have no
+links between them, so one pass settles all of them. Then shards are evened out
+by moving the borders between neighbouring shards: the documents stand in a row,
+group by group, and each shard gets an equal stretch. Only a group that stands on
+a border is cut, so at most one per border, however many documents are linked; a
+group too large for one shard fills a few neighbours.
 """
 
 from __future__ import annotations
@@ -18,75 +19,33 @@ from pyspark.sql import functions as F
 from adlens.operators.ordering import rows_before
 from adlens.sources.warehouse import written
 
-PASSES = 6
-#: Propagation stops when fewer than this share of the rows moves.
-SETTLED = 0.001
 
-
-def _by_shard(values: list, shard: str = "shard") -> Column:
-    return F.element_at(F.array(*map(F.lit, values)), F.col(shard) + 1)
-
-
-def _propagated(rows: DataFrame, shards: int, total: int, passes: int) -> DataFrame:
-    """Move linked rows towards the shard where most of their group is."""
-    quota = total // shards
-    for turn in range(passes):
-        linked = rows.where("linked")
-        held = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"))
-        inside = {r["shard"]: r["rows"] for r in held.groupBy("shard").agg(F.sum("rows").alias("rows")).collect()}
-        room = [max(0, quota - inside.get(s, 0)) for s in range(shards)]
-        # A full shard offers no place; its own rows stay where they are.
-        offers = held.where(_by_shard([r > quota // 100 for r in room]))
-        target = offers.groupBy("link").agg(F.max_by("shard", F.struct("rows", F.xxhash64("link", "shard"))).alias("target"))
-        closed = ~_by_shard([r > quota // 100 for r in room])
-        wishes = written(
-            rows.join(target, "link", "left").withColumn("target", F.when(F.col("linked") & ~closed & (F.col("target") != F.col("shard")), F.col("target"))),
-            "sharding",
-        )
-        asked = {r["target"]: r["n"] for r in wishes.where("target IS NOT NULL").groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()}
-        admitted = [min(1.0, room[s] / asked[s]) if asked.get(s) else 0.0 for s in range(shards)]
-        drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 20)) < _by_shard(admitted, "target") * (1 << 20)
-        rows = wishes.withColumn("shard", F.when(F.col("target").isNotNull() & drawn, F.col("target")).otherwise(F.col("shard"))).drop("target")
-        if sum(asked[s] * admitted[s] for s in asked) <= SETTLED * total:
-            break
-    return rows
-
-
-def assign_shards(
-    docs: DataFrame, link: Column, shards: int = 8, id_column: str = "doc_id", passes: int = PASSES, carry: Sequence[str] = ()
-) -> DataFrame:
+def assign_shards(docs: DataFrame, link: Column, shards: int = 8, id_column: str = "doc_id", carry: Sequence[str] = ()) -> DataFrame:
     """The id of every row, its `carry` columns, shard (0 to shards - 1) and slot (0, 1, 2, ... within the shard).
 
-    Rows with the same `link` are kept together where shard sizes allow; a null
-    link ties a row to no other. Row counts of any two shards differ by one at
-    most. Ids should be unique; rows that share an id may change places between
-    runs. An empty table gives no rows.
+    Rows with the same `link` are kept together, but for one group at each of the
+    shards - 1 borders; a null link ties a row to no other. Row counts of any two
+    shards differ by one at most. Ids should be unique; rows that share an id may
+    change places between runs. An empty table gives no rows.
     """
     carried = F.struct(*carry) if carry else F.lit(None).cast("boolean")
-    keyed = docs.select(F.col(id_column).alias("id"), link.alias("link"), carried.alias("carried"))
-    several = keyed.where("link IS NOT NULL").groupBy("link").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("link", F.lit(True).alias("linked"))
-    start = F.pmod(F.xxhash64("id", F.lit("start")), F.lit(shards)).cast("int")
-    rows = written(keyed.join(several, "link", "left").select("id", "link", "carried", F.coalesce("linked", F.lit(False)).alias("linked"), start.alias("shard")), "sharding")
-    total = rows.count()
-    placed = written(_propagated(rows, shards, total, passes), "sharding")
-    counts = {r["shard"]: r["rows"] for r in placed.groupBy("shard").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    sizes = [counts.get(s, 0) for s in range(shards)]
-    due = [total // shards + (s < total % shards) for s in range(shards)]
-    # Within a shard unlinked rows come last, so they are the ones that leave an overfull shard.
-    order = [F.col("shard"), F.col("linked").desc(), F.col("link"), F.col("id")]
-    ranked = rows_before(placed, order, out="before")
-    within = F.col("before") - _by_shard([sum(sizes[:s]) for s in range(shards)])
-    over = [max(0, n - d) for n, d in zip(sizes, due)]
-    surplus = within - _by_shard(due) + _by_shard([sum(over[:s]) for s in range(shards)])
-    free = [max(0, d - n) for n, d in zip(sizes, due)]
-    ends = [sum(free[: s + 1]) for s in range(shards)]
-    moved = F.expr(f"size(filter(array({', '.join(f'{e}L' for e in ends)}), e -> e <= surplus))")
-    stays = within < _by_shard(due)
-    located = ranked.select("id", "carried", "shard", within.alias("within"), surplus.alias("surplus"), stays.alias("stays")).withColumn("moved", moved)
-    slot = F.col("surplus") - _by_shard([e - f for e, f in zip(ends, free)], "moved") + _by_shard(sizes, "moved")
+    start = F.pmod(F.xxhash64(id_column, F.lit("start")), F.lit(shards)).cast("int")
+    keyed = docs.select(F.col(id_column).alias("id"), link.alias("link"), carried.alias("carried"), start.alias("start"))
+    held = keyed.where("link IS NOT NULL").groupBy("link", "start").agg(F.count(F.lit(1)).alias("rows"))
+    most = F.max_by("start", F.struct("rows", F.xxhash64("link", "start")))
+    groups = held.groupBy("link").agg(F.sum("rows").alias("rows"), most.alias("most")).where("rows > 1").select("link", "most")
+    placed = written(
+        keyed.join(groups, "link", "left").select("id", "link", "carried", F.col("most").isNotNull().alias("linked"), F.coalesce("most", "start").alias("label")),
+        "sharding",
+    )
+    size, larger = divmod(placed.count(), shards)
+    starts = F.array(*[F.lit(s * size + min(s, larger)).cast("long") for s in range(shards)])
+    # Unlinked rows stand at the end of their shard, where a border that moves a little cuts no group.
+    ranked = rows_before(placed, [F.col("label"), F.col("linked").desc(), F.col("link"), F.col("id")], out="before")
+    located = ranked.withColumn("shard", F.size(F.filter(starts, lambda s: s <= F.col("before"))) - 1)
     return located.select(
         F.col("id").alias(id_column),
         *[F.col("carried")[c].alias(c) for c in carry],
-        F.when(F.col("stays"), F.col("shard")).otherwise(F.col("moved")).cast("int").alias("shard"),
-        F.when(F.col("stays"), F.col("within")).otherwise(slot).cast("long").alias("slot"),
+        F.col("shard").cast("int").alias("shard"),
+        (F.col("before") - F.element_at(starts, F.col("shard") + 1)).cast("long").alias("slot"),
     )
