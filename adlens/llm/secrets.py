@@ -2,8 +2,9 @@
 
 A key that many unrelated owners have in their files was copied from a manual; a
 key that only one owner has may well open a door. Candidates are found by
-pattern, hashed, and counted over the whole corpus by distinct owners and
-repositories. Patterns alone decide about the plain kinds (assignments, access
+pattern, hashed, and counted over the whole corpus by distinct owners. A single
+owner's key stays a secret however often that owner copied it; where a few owners
+may share one, the number of repositories counts too. Patterns alone decide about the plain kinds (assignments, access
 keys, hexadecimal keys). Long mixed strings of letters and digits are too common
 to report by pattern; they count as secrets only where their ownership says so.
 """
@@ -76,8 +77,9 @@ def find_secrets(
     """For every row: its id and `secrets`, an array of its secrets in order of their start.
 
     Each has start and end (code points, end exclusive), kind, owners and
-    repositories that hold the same secret anywhere, and live: whether no more
-    than `max_owners` owners and `max_repositories` repositories do. Plain kinds
+    repositories that hold the same secret anywhere, and live: whether only one
+    owner does, or no more than `max_owners` owners and `max_repositories`
+    repositories. Of an owner's equal texts one repository counts. Plain kinds
     are always listed, mixed strings only if live. Null owners count as one
     owner. A null or empty text, and one without secrets, has an empty array.
     Rows that share an id, or have none, are looked at one by one. An empty
@@ -89,16 +91,18 @@ def find_secrets(
             F.col(id_column).alias("id"),
             F.xxhash64(F.col(repository_column), F.lit(1)).alias("repository"),
             F.xxhash64(F.col(owner_column), F.lit(2)).alias("owner"),
+            F.xxhash64(F.col(text_column)).alias("content"),
             candidates(text_column).alias("found"),
         ),
         "secrets",
     )
-    found = rows.select("row", "repository", "owner", F.inline("found"))
-    # Two steps, so that a secret in a large part of the corpus is counted where it is read.
-    held = found.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
+    found = rows.select("row", "repository", "owner", "content", F.inline("found"))
+    # In steps, so that a secret in a large part of the corpus is counted where it is read.
+    texts = found.groupBy("secret", "owner", "content").agg(F.min("repository").alias("repository"))
+    held = texts.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
     by_owner = held.groupBy("secret", "owner").agg(F.count("one").alias("repositories"))
     spread = by_owner.groupBy("secret").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    live = (F.col("owners") == 1) | (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     judged = found.join(spread, "secret").withColumn("live", live).where((F.col("kind") < KINDS.index("mixed")) | F.col("live"))
     name = F.element_at(F.array(*map(F.lit, KINDS)), F.col("place") + 1)
     listed = judged.withColumnRenamed("kind", "place").groupBy("row").agg(
