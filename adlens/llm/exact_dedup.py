@@ -29,6 +29,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Memory for the distinct texts of one table, and the rows and bytes of one outgoing batch.
 TABLE_BYTES = 32 << 20
 BATCH_BYTES = 8 << 20
+#: What a text takes in a table besides its content.
+ENTRY_BYTES = 200
 
 
 def _better(a: tuple, b: tuple) -> tuple:
@@ -89,7 +91,7 @@ def _grouped(rows: Iterator[tuple], table_bytes: int, when_full: str) -> Iterato
             yield from ((d, c, k, n, text) for text, (c, k, n, d) in table.items())
             table, used = {}, 0
         table[content] = (characters, key, copies, digest)
-        used += len(content) + 200
+        used += len(content) + ENTRY_BYTES
     for text, (c, k, n, d) in table.items():
         yield d, c, k, n, text if when_full == "emit" else None
 
@@ -133,8 +135,9 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         )
         finished = groups if finished is None else finished.unionByName(groups)
         texts = done.where("content IS NOT NULL")
-        left = texts.agg(F.sum(F.octet_length("content"))).first()[0]
-        if not left:
+        # An empty text counts too: the sum is null only when no row is left.
+        left = texts.agg(F.sum(F.octet_length("content") + ENTRY_BYTES)).first()[0]
+        if left is None:
             return finished
         deal += 1
         buckets = max(buckets, int(2 * left // table_bytes) + 1)

@@ -29,6 +29,17 @@ def test_exact_duplicates_match_a_full_comparison(spark, table_bytes):
     assert got == expected
 
 
+def test_empty_texts_are_grouped_when_a_large_text_fills_their_table(spark):
+    rows = [(i, text, None, None, None) for i, text in enumerate(["x" * 4000, "", None, " "])]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = exact_duplicates(frame(spark, rows, partitions=1), table_bytes=3000).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert {r.doc_id: (r.group_size, r.kept) for r in found} == {0: (1, True), 1: (3, False), 2: (3, False), 3: (3, True)}
+
+
 def _simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
