@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from adlens.llm.byte_bpe import round_trip
 from adlens.llm.exact_dedup import exact_duplicates
+from adlens.llm.importance import resample_by_importance
 from adlens.llm.language_id import fit_languages, language
 from adlens.llm.line_dedup import drop_common_lines
 from adlens.llm.mixing import mix_sources
+from adlens.llm.phrases import set_phrases
+from adlens.llm.rotated_codes import nearest_neighbours
 from adlens.llm.secrets import find_secrets
 from adlens.llm.sharding import assign_shards
 from adlens.llm.simhash import near_duplicates
@@ -135,3 +138,21 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.transform("secrets", span), ",").alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
     )
+
+
+def document_target_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the tenth of all documents of 20 words or more that is most like the benchmark texts.
+
+    Returns doc_id, n_features, weight, score and rank (null if not drawn) for every document.
+    """
+    return resample_by_importance(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of 2 to 4 words in each language: lang, rank, phrase, a, l, r, n and score."""
+    return set_phrases(read_table(spark, data_dir, "documents"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors, by Euclidean distance, of every 100th embedding: query_id, rank, vec_id and score."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
