@@ -56,22 +56,25 @@ def exact_mean_sql(col: str, scale: int, places: int = 2, factor: int = 1) -> st
     return round_ratio_sql(f"sum(`{col}`) * {unit * factor}", f"count(`{col}`) * {unit}", places)
 
 
-def mean_order_key_sql(col: str, scale: int, digits: int = 20) -> str:
-    """SQL text of floor(mean x 10^digits): equal for equal exact means, ordered like them.
+def ratio_order_sql(total: str, rows: str) -> str:
+    """SQL text of total / rows, two whole numbers, as a struct that compares like the exact fraction.
 
-    Two group means compare as exact fractions as long as the product of their
-    row counts stays below 10^digits.
+    Its fields are the whole part and 36 decimal places, found by long division.
+    Unequal fractions differ within those while both row counts are below 10^18.
+    NULL when there are no rows.
     """
-    unit = 10**scale
-    num = f"CAST(CAST(sum(`{col}`) * {unit} AS {_INT}) * CAST('1{'0' * digits}' AS {_INT}) AS {_INT})"
-    den = f"CAST(count(`{col}`) * {unit} AS {_INT})"
-    q = f"CAST((abs({num}) - pmod(abs({num}), {den})) / {den} AS {_INT})"
-    neg = f"(-{q} - CASE WHEN pmod(abs({num}), {den}) <> 0 THEN 1 ELSE 0 END)"
-    return f"(CASE WHEN count(`{col}`) > 0 THEN CASE WHEN {num} < 0 THEN {neg} ELSE {q} END END)"
-
-
-def mean_order_key(col: str, scale: int, digits: int = 20) -> Column:
-    return F.expr(mean_order_key_sql(col, scale, digits))
+    n, step = f"CAST({rows} AS {_INT})", f"CAST(1000000000000000000 AS {_INT})"
+    digits, rest = [], f"CAST({total} AS {_INT})"
+    for _ in range(3):
+        left = f"pmod({rest}, {n})"
+        digits.append(f"({rest} - {left}) div {n}")
+        rest = f"CAST({left} * {step} AS {_INT})"
+    return f"(CASE WHEN {rows} > 0 THEN struct({', '.join(digits)}) END)"
+
+
+def mean_order_key(col: str, scale: int) -> Column:
+    """An aggregate that compares like the exact mean of a decimal column, whatever the number of rows."""
+    return F.expr(ratio_order_sql(f"sum(`{col}`) * {10**scale}", f"count(`{col}`)"))
 
 
 def _measure(sql: str, type_: str, name: str) -> Column:

@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adlens.functions import measures as M
@@ -43,3 +44,14 @@ def test_mean_order_key_ties_only_equal_fractions(spark):
     # a: 54.35/2 = 27.175, b: 10.87/1, c: 10.8701/1
     keys = {r["g"]: r["k"] for r in df.groupBy("g").agg(M.mean_order_key("roi", 4).alias("k")).collect()}
     assert keys["a"] > keys["c"] > keys["b"]
+
+
+def test_order_of_means_is_exact_for_very_large_groups(spark):
+    # (sum, count) of groups whose means differ by less than 10^-33, and one of them again with everything doubled.
+    n = 4 * 10**17
+    groups = [("low", n, n - 1), ("high", n - 1, n - 2), ("twin", 2 * n, 2 * (n - 1)), ("minus", -n, n - 1), ("none", None, 0)]
+    df = spark.createDataFrame(groups, "g string, total long, n long")
+    keys = {r["g"]: r["k"] for r in df.select("g", F.expr(M.ratio_order_sql("total", "n")).alias("k")).collect()}
+    assert keys["minus"] < keys["low"] == keys["twin"] < keys["high"] and keys["none"] is None
+    ranks = df.select("g", F.rank().over(Window.orderBy(F.expr(M.ratio_order_sql("total", "n")).desc_nulls_last())).alias("r"))
+    assert {r["g"]: r["r"] for r in ranks.collect()} == {"high": 1, "low": 2, "twin": 2, "minus": 4, "none": 5}
