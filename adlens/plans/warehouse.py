@@ -15,33 +15,60 @@ from adlens.plans.cleaning import CLEAN_TABLE, QUARANTINE_TABLE
 from adlens.plans.duckdb_sql import with_star
 from adlens.schema import STAGING_COLUMNS
 from adlens.sources import exports as X
-from adlens.sources.warehouse import replace_tables, written
+from adlens.sources.tables import table_path, table_state
+from adlens.sources.warehouse import published_together, replace_tables, written
 
 LOAD_REPORT_TABLE = "star_load_report"
 MALFORMED_TABLE = "campaign_malformed_exports"
 
 
-def write_star(spark: SparkSession, clean: DataFrame, extra: dict[str, DataFrame] | None = None) -> ST.Star:
+def write_star(spark: SparkSession, clean: DataFrame, extra: dict[str, DataFrame] | None = None, source: str | None = None) -> ST.Star:
     """Build the star schema from `clean`, write its six tables (and `extra` ones) together.
 
     The table `star_load_report` is written with them: how many clean rows were
     left out of the fact for a NULL name.
     """
-    return publish_star(spark, ST.build_star_schema(clean), clean, extra)
+    return publish_star(spark, ST.build_star_schema(clean), clean, extra, source)
 
 
-def publish_star(spark: SparkSession, star: ST.Star, clean: DataFrame, extra: dict[str, DataFrame] | None = None) -> ST.Star:
+def publish_star(
+    spark: SparkSession, star: ST.Star, clean: DataFrame, extra: dict[str, DataFrame] | None = None, source: str | None = None
+) -> ST.Star:
     """Write the tables of `star`, built from the campaigns `clean`, with their load report and `extra` tables."""
     tables = {**(extra or {}), **star.tables(), LOAD_REPORT_TABLE: ST.lost_to_null_names(clean)}
-    return ST.Star.from_tables(replace_tables(spark, tables))
+    return ST.Star.from_tables(replace_tables(spark, tables, source))
+
+
+def _staging_source(data_dir: str, state: str) -> str:
+    """How publications name a star built from the staging table of `data_dir` in a given state."""
+    return f"{table_path(data_dir, 'campaign_staging')} {state}"
+
+
+def _published_star(spark: SparkSession, data_dir: str, state: str = "") -> ST.Star | None:
+    """The published star if it was built from this staging table (in this state, where one is given)."""
+    found = published_together(spark, list(ST.Star.__dataclass_fields__))
+    if found and (found[1] or "").startswith(_staging_source(data_dir, state)):
+        return ST.Star.from_tables(found[0])
+    return None
+
+
+def current_star(spark: SparkSession, data_dir: str) -> ST.Star:
+    """The published star of the staging table as it is now; built and published first unless that was done before."""
+    state = table_state(spark, data_dir, "campaign_staging")
+    return _published_star(spark, data_dir, state) or _build_star(spark, data_dir, state)
+
+
+def _build_star(spark: SparkSession, data_dir: str, state: str | None = None) -> ST.Star:
+    state = state or table_state(spark, data_dir, "campaign_staging")
+    return write_star(spark, inputs.clean_once(spark, data_dir), source=_staging_source(data_dir, state))
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star tables and store the three reporting views over them; returns each view's row count.
+    """Store the three reporting views over the published star tables; returns each view's row count.
 
     Later sessions read the views by name without running this job again.
     """
-    write_star(spark, inputs.clean_once(spark, data_dir))
+    current_star(spark, data_dir)
     ST.store_views(spark)
     return _row_counts(spark, list(ST.VIEWS), "view_name")
 
@@ -54,18 +81,20 @@ def _row_counts(spark: SparkSession, names: list[str], label: str) -> DataFrame:
 def update_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the star schema forward after the change feed; returns the new fact.
 
-    Names keep their surrogate keys and new ones are numbered after them, so
-    reports stored with keys stay valid. All six tables are replaced together.
+    Names keep the surrogate keys of the published star, and new ones are
+    numbered after them, so reports stored with keys stay valid. That also holds
+    when campaigns were added to the staging table since. All six tables are
+    replaced together.
     """
     clean = inputs.clean_once(spark, data_dir)
-    star = write_star(spark, clean)
+    star = _published_star(spark, data_dir) or _build_star(spark, data_dir)
     campaigns = written(CH.upsert_campaign_deliveries(clean, inputs.deliveries(spark, data_dir)), "campaigns")
-    return publish_star(spark, ST.updated_star(star, campaigns), campaigns).fact_campaign_performance
+    return publish_star(spark, ST.updated_star(star, campaigns), campaigns, source=_staging_source(data_dir, "after feed")).fact_campaign_performance
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five dimensions and the fact table together; returns the written fact."""
-    return write_star(spark, inputs.clean_once(spark, data_dir)).fact_campaign_performance
+    return _build_star(spark, data_dir).fact_campaign_performance
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,30 +124,22 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vw_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel KPIs from the star schema (no order promised)."""
-    return ST.vw_channel_performance(inputs.star(spark, data_dir))
+    return ST.vw_channel_performance(current_star(spark, data_dir))
 
 
 def vw_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly clicks and mean ROI from the star schema, by year and month."""
-    return ST.vw_monthly_trend(inputs.star(spark, data_dir))
+    return ST.vw_monthly_trend(current_star(spark, data_dir))
 
 
 def vw_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact campaign with its names, best ROI first (no limit)."""
-    return ST.vw_top_campaigns(inputs.star(spark, data_dir))
+    return ST.vw_top_campaigns(current_star(spark, data_dir))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-null fact keys with no dimension row, per foreign key, with fact row counts.
-
-    Checks the published star tables; they are built first only where one is missing.
-    """
-    names = list(ST.Star.__dataclass_fields__)
-    if all(spark.catalog.tableExists(n) for n in names):
-        star = ST.Star.from_tables({n: spark.table(n) for n in names})
-    else:
-        star = write_star(spark, inputs.clean_once(spark, data_dir))
-    return ST.orphan_keys(star)
+    """Non-null fact keys of the published star with no dimension row, per foreign key, with fact row counts."""
+    return ST.orphan_keys(current_star(spark, data_dir))
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

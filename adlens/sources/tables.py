@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.schema import STAGING_SCHEMA, TEXT_COLUMNS
@@ -70,3 +71,11 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
     )
     return df.withColumnRenamed("modificationTime", "modification_time")
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the table's files (path, length and time), which changes whenever the table does. Contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(each)).first()
+    return f"{count}:{total}"

@@ -9,9 +9,12 @@ on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _join(root: str, *parts: str) -> str:
@@ -68,10 +71,6 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return _join(checkpoint_root(spark), purpose, uuid.uuid4().hex)
 
 
-def table_location(spark: SparkSession, name: str, run_id: str) -> str:
-    return _join(warehouse_root(spark), "adlens", name, f"run={run_id}")
-
-
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` as Parquet in a new folder under the checkpoint root and read it back.
 
@@ -83,55 +82,79 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    """The data folder that a published table shows at present, None if there is no such table."""
-    if not spark.catalog.tableExists(name):
-        return None
-    facts = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    if facts.get("Type") != "EXTERNAL":
-        raise ValueError(f"table {name} exists and was not published by a refresh; not replacing it")
-    return facts["Location"]
-
+#: One row per published table and run: name, run, path of its data, source and at. Published names are views
+#: that show their latest run, so a single new file here switches all tables of a run.
+PUBLICATIONS = "adlens_publications"
+_PUBLICATIONS_SCHEMA = T.StructType([*[T.StructField(c, T.StringType()) for c in ("name", "run", "path", "source")], T.StructField("at", T.TimestampType())])
 
-def _show(spark: SparkSession, name: str, path: str) -> None:
-    """Let `name` show the Parquet files in `path`. The name is missing for a moment only if its columns change."""
-    if spark.catalog.tableExists(name):
-        if spark.table(name).schema == spark.read.parquet(path).schema:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(name)
-            return
-        # Our tables are external: dropping the name leaves every data folder in place.
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
 
+def _publications(spark: SparkSession) -> DataFrame:
+    if not spark.catalog.tableExists(PUBLICATIONS):
+        path = _join(warehouse_root(spark), "adlens", "publications")
+        spark.createDataFrame([], _PUBLICATIONS_SCHEMA).write.mode("append").parquet(path)
+        spark.catalog.createTable(PUBLICATIONS, path=path, source="parquet", schema=_PUBLICATIONS_SCHEMA)
+    return spark.table(PUBLICATIONS)
 
-def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write several tables and publish them together.
 
-    Every table is first written in full to a new folder of this run. Only when
-    all writes have succeeded are the catalog names pointed at the new folders,
-    one quick catalog call each. If a call fails, the names already switched go
-    back to the tables they showed before. Earlier runs' folders are left for
-    the retention policy of the warehouse.
+def _show_latest_run(spark: SparkSession, name: str, folder: str, columns: list[str]) -> bool:
+    """Make `name` a view of the latest published run in `folder`; returns whether the name is new."""
+    found = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if found == "MANAGED":
+        raise ValueError(f"table {name} exists and was not published by a refresh; not replacing it")
+    if found == "EXTERNAL":  # its data folder stays in place
+        spark.sql(f"DROP TABLE {name}")
+    latest = f"SELECT max_by(run, at) FROM {PUBLICATIONS} WHERE name = '{name}'"
+    shown = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {shown} FROM parquet.`{folder}` WHERE run = ({latest})")
+    return found is None
+
+
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], source: str | None = None) -> dict[str, DataFrame]:
+    """Write several tables and publish them together; returns the written tables.
+
+    Every table is first written in full to a new folder of this run. Then one
+    file with a row per table is added to the list of publications, from which
+    the names learn the run to show: a query sees all tables of one run, never
+    some of an earlier one. `source` notes what the tables were made from. Earlier
+    runs' folders are left for the retention policy of the warehouse. A session
+    that has read the names before notices new runs after `REFRESH TABLE
+    adlens_publications`.
     """
-    before = {name: _location(spark, name) for name in tables}
-    run_id = uuid.uuid4().hex
-    locations = {name: table_location(spark, name, run_id) for name in tables}
+    listed = _publications(spark)
+    run = f"r{uuid.uuid4().hex}"
+    # Tables of other columns get another folder, since all runs in a folder are read with one schema.
+    folders = {n: _join(warehouse_root(spark), "adlens", n, hashlib.md5(df.schema.json().encode()).hexdigest()[:12]) for n, df in tables.items()}
+    paths = {name: f"{folder}/run={run}" for name, folder in folders.items()}
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(locations[name])
-    begun = []
+        df.write.mode("errorifexists").parquet(paths[name])
+    fresh = []
     try:
-        for name, path in locations.items():
-            begun.append(name)
-            _show(spark, name, path)
+        for name, df in tables.items():
+            if _show_latest_run(spark, name, folders[name], df.columns):
+                fresh.append(name)
+        _publish(listed, [(name, run, paths[name], source) for name in tables])
     except Exception:
-        for name in begun:
-            if before[name] is not None:
-                _show(spark, name, before[name])
-            else:
-                spark.sql(f"DROP TABLE IF EXISTS {name}")
+        for name in fresh:
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
         raise
-    return {name: spark.table(name) for name in tables}
+    return {name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}
+
+
+def _publish(listed: DataFrame, rows: list[tuple]) -> None:
+    """Add one file of publications."""
+    spark = listed.sparkSession
+    added = spark.createDataFrame(rows, T.StructType(_PUBLICATIONS_SCHEMA.fields[:-1])).withColumn("at", F.current_timestamp())
+    added.coalesce(1).write.insertInto(PUBLICATIONS)
+    spark.catalog.refreshTable(PUBLICATIONS)
+
+
+def published_together(spark: SparkSession, names: list[str]) -> tuple[dict[str, DataFrame], str | None] | None:
+    """The tables published under `names` and their source, or None unless one run published them all."""
+    latest = _publications(spark).where(F.col("name").isin(names)).groupBy("name").agg(F.max_by(F.struct("run", "path", "source"), "at").alias("p"))
+    found = {r["name"]: r["p"] for r in latest.collect()}
+    if set(found) != set(names) or len({p["run"] for p in found.values()}) != 1:
+        return None
+    return {name: spark.read.parquet(p["path"]) for name, p in found.items()}, found[names[0]]["source"]
 
 
 def replace_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -141,8 +164,9 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def append_new(spark: SparkSession, name: str, rows: DataFrame, source: str) -> None:
     """Append to the table `name` the rows whose `source` it does not hold yet, creating it where it is missing."""
-    if _location(spark, name) is None:
-        replace_table(spark, name, rows)
-        return
+    if not spark.catalog.tableExists(name):
+        path = _join(warehouse_root(spark), "adlens", name, f"since={uuid.uuid4().hex}")
+        spark.createDataFrame([], rows.schema).write.parquet(path)
+        spark.catalog.createTable(name, path=path, source="parquet", schema=rows.schema)
     known = written(spark.table(name).select(source).distinct(), "known-sources")
     rows.join(known, source, "left_anti").select(rows.columns).write.insertInto(name)

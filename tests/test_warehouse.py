@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from adlens.operators import cleaning as C
 from adlens.operators import star as ST
 from adlens.plans import quality, warehouse
 from adlens.plans import inputs
 from adlens.sources import warehouse as tables
-from tests.rows import staging, staging_row
+from tests.rows import deliveries, delivery_row, staging, staging_row
 
 
 def _rows(df):
@@ -66,24 +67,48 @@ def test_dimension_keys_are_gap_free_in_name_order(spark, sf0001):
     assert names[-1] is None or None not in names
 
 
-def test_failed_publication_leaves_the_old_tables(spark, monkeypatch):
+def test_tables_are_switched_all_at_once(spark, monkeypatch):
     names = ["published_one", "published_two", "published_three"]
+    both = lambda: [tuple(r) for r in spark.sql("SELECT (SELECT count(*) FROM published_one), (SELECT count(*) FROM published_two)").collect()][0]
     tables.replace_tables(spark, {n: spark.range(3) for n in names[:2]})
-    show = tables._show
+    assert both() == (3, 3)
+    publish, seen = tables._publish, []
 
-    def failing(session, name, path):
-        if name == "published_two" and session.read.parquet(path).count() == 5:
-            raise RuntimeError("catalog lost")
-        show(session, name, path)
+    def failing(listed, rows):
+        seen.append(both())
+        raise RuntimeError("storage lost")
 
-    monkeypatch.setattr(tables, "_show", failing)
-    with pytest.raises(RuntimeError, match="catalog lost"):
-        tables.replace_tables(spark, {n: spark.range(5) for n in ["published_three", "published_one", "published_two"]})
-    assert [spark.table(n).count() for n in names[:2]] == [3, 3]
+    monkeypatch.setattr(tables, "_publish", failing)
+    with pytest.raises(RuntimeError, match="storage lost"):
+        tables.replace_tables(spark, {n: spark.range(5) for n in reversed(names)})
+    assert seen == [(3, 3)] and both() == (3, 3)
     assert not spark.catalog.tableExists("published_three")
-    monkeypatch.undo()
-    tables.replace_tables(spark, {"published_one": spark.range(5).selectExpr("id AS other")})
-    assert spark.table("published_one").columns == ["other"]
+    monkeypatch.setattr(tables, "_publish", lambda listed, rows: (seen.append(both()), publish(listed, rows), seen.append(both())))
+    tables.replace_tables(spark, {n: spark.range(5) for n in reversed(names)}, source="test")
+    assert seen[1:] == [(3, 3), (5, 5)]
+    assert tables.published_together(spark, names)[1] == "test"
+    tables.replace_tables(spark, {"published_one": spark.range(4).selectExpr("id AS other")})
+    assert spark.table("published_one").columns == ["other"] and both() == (4, 5)
+    assert tables.published_together(spark, names) is None
+
+
+def test_star_follows_its_staging_table(spark, tmp_path):
+    def stage(*rows):
+        staging(spark, list(rows)).write.mode("append").parquet(str(tmp_path / "campaign_staging.parquet"))
+
+    stage(staging_row(1, company="Beta"), staging_row(2, company="Delta"))
+    deliveries(spark, [delivery_row(1, 1, "2023-01-02", "U", 3, company="Alpha")]).write.parquet(str(tmp_path / "campaign_deliveries.parquet"))
+    ids = lambda: {r["company_name"]: r["company_id"] for r in spark.table("dim_company").collect()}
+    assert [r["campaign_id"] for r in warehouse.vw_top_campaigns(spark, str(tmp_path)).collect()] == [1, 2]
+    run = lambda: tables.published_together(spark, ["dim_company"])[0]["dim_company"].inputFiles()
+    built = run()
+    assert warehouse.orphan_keys(spark, str(tmp_path)).count() == 0 and run() == built
+    assert warehouse.update_star_schema(spark, str(tmp_path)).count() == 3 and ids() == {"Beta": 1, "Delta": 2, "Alpha": 3}
+    stage(staging_row(4, company="Aaron"))
+    assert warehouse.update_star_schema(spark, str(tmp_path)).count() == 4 and ids() == {"Beta": 1, "Delta": 2, "Alpha": 3, "Aaron": 4}
+    assert warehouse.vw_top_campaigns(spark, str(tmp_path)).count() == 3 and ids() == {"Aaron": 1, "Beta": 2, "Delta": 3}
+    with pytest.raises(AnalysisException):
+        warehouse.orphan_keys(spark, str(tmp_path / "missing"))
 
 
 def test_another_session_reads_the_views_as_the_tables_are(spark, sf0001):
@@ -91,7 +116,7 @@ def test_another_session_reads_the_views_as_the_tables_are(spark, sf0001):
     other = spark.newSession()
     assert counts == {v: other.table(v).count() for v in ST.VIEWS} and len(counts) == 3
     warehouse.write_star(spark, C.clean_campaigns(staging(spark, [staging_row(1), staging_row(2, company=None)])))
-    other.catalog.refreshTable("fact_campaign_performance")
+    other.catalog.refreshTable(tables.PUBLICATIONS)
     assert [r["campaign_id"] for r in other.table("vw_top_campaigns").collect()] == [1]
     assert spark.table("star_load_report").first()["lost_to_null_names"] == 1
 
