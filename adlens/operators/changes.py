@@ -102,11 +102,18 @@ def campaign_version_history(clean: DataFrame, deliveries: DataFrame) -> DataFra
     """Dated versions of every campaign: its clean row, then one per valid upsert.
 
     valid_to is the time of the next valid change of either kind; a delete ends
-    the current version and adds none. Events are sequenced with
-    `ordering.sequence_within`, so a campaign with an enormous change history
-    is spread over range partitions rather than sorted in one task.
+    the current version and adds none.
+    """
+    return version_history(base_rows(clean).unionByName(valid_changes(deliveries)))
+
+
+def version_history(events: DataFrame) -> DataFrame:
+    """Dated versions from merge rows, each of them once: clean rows and valid changes.
+
+    Events are sequenced with `ordering.sequence_within`, so a campaign with an
+    enormous change history is spread over range partitions rather than sorted
+    in one task.
     """
-    events = base_rows(clean).unionByName(valid_changes(deliveries))
     order = [F.col(CHANGE_TS).asc_nulls_first(), F.col(CHANGE_ID).asc_nulls_first()]
     # One pass: the next event of either kind ends a version; versions are
     # numbered by a running count of the events that are not deletes.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.plans import inputs
-from adlens.plans.changes import UPSERT_CAMPAIGN_DELIVERIES_SQL
+from adlens.plans.changes import CAMPAIGN_VERSION_HISTORY_SQL, UPSERT_CAMPAIGN_DELIVERIES_SQL
 from adlens.sources.warehouse import new_run_folder
 from adlens.streaming import jobs as J
 from adlens.streaming import sources as S
@@ -82,6 +82,16 @@ def stream_campaign_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.current_campaigns(spark, out)
 
 
+def stream_campaign_upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version history of every campaign, kept up to date by streaming the change feed."""
+    out, ckpt = _folders(spark, "stream_campaign_upsert_history")
+    landing = f"{out}_landing"
+    clean = inputs.clean_once(spark, data_dir)
+    resume = lambda: J.stream_campaign_upsert_history(clean, S.delivery_stream(spark, landing), out, ckpt)
+    _as_delivered(inputs.deliveries(spark, data_dir), landing, resume)
+    return J.version_history(spark, out)
+
+
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging records of the exported files, each file ingested once by a stream."""
     out, ckpt = _folders(spark, "stream_export_ingest")
@@ -104,3 +114,4 @@ SELECT date_trunc('hour', timezone('UTC', delivered_at)) AS window_start,
 FROM campaign_deliveries GROUP BY 1, 2, 3"""
 
 STREAM_CAMPAIGN_UPSERT_SQL = UPSERT_CAMPAIGN_DELIVERIES_SQL
+STREAM_CAMPAIGN_UPSERT_HISTORY_SQL = CAMPAIGN_VERSION_HISTORY_SQL

@@ -15,6 +15,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -65,29 +66,49 @@ def _decoded(line: bytes) -> tuple[str, bool]:
         return line.decode("utf-8", "replace"), False
 
 
+def _damage(content: bytes) -> str | None:
+    """What is wrong with a zip archive, None if it can be read to the end."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            bad = archive.testzip()
+        return f"bad contents of {bad}" if bad else None
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as error:
+        return str(error) or type(error).__name__
+
+
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            content, zipped = content.as_py() or b"", (path or "").endswith(ZIP_SUFFIX)
+            if zipped and (damage := _damage(content)):
+                yield _lines([(path, None, f"unreadable archive: {damage}", False)])
+                continue
             first = 0
-            for piece in _file_pieces(content.as_py() or b"", (path or "").endswith(ZIP_SUFFIX)):
+            for piece in _file_pieces(content, zipped):
                 bare = [line.removesuffix(b"\n").removesuffix(b"\r") for line in piece]
                 rows = [(path, n, *_decoded(line)) for n, line in enumerate(bare, first) if line]
                 first += len(piece)
                 if rows:
-                    types = [pa.string(), pa.int32(), pa.string(), pa.bool_()]
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-                    yield pa.RecordBatch.from_arrays(columns, ["path", "line_no", "line", "valid"])
+                    yield _lines(rows)
+
+
+def _lines(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.string(), pa.int32(), pa.string(), pa.bool_()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["path", "line_no", "line", "valid"])
 
 
 def all_lines(listing: DataFrame) -> DataFrame:
-    """(path, line_no, line, valid) for every non-empty line; the header is line 0. `valid` is false for bytes that are not UTF-8."""
+    """(path, line_no, line, valid) for every non-empty line; the header is line 0. `valid` is false for bytes that are not UTF-8.
+
+    A damaged archive gives one invalid line without a number that says what is wrong with it.
+    """
     schema = "path string, line_no int, line string, valid boolean"
     return listing.select("path", "content").mapInArrow(_read_lines, schema)
 
 
 def file_lines(listing: DataFrame) -> DataFrame:
     """The lines of `all_lines` after each file's header."""
-    return all_lines(listing).where("line_no > 0")
+    return all_lines(listing).where("line_no > 0 OR line_no IS NULL")
 
 
 def field_count(line: Column | str = "line") -> Column:

@@ -10,13 +10,16 @@ output is ever deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from adlens.operators import changes as CH
 from adlens.schema import CLEAN_COLUMNS
 from adlens.sources import exports as X
+from adlens.sources.warehouse import written
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -185,8 +188,8 @@ def current_state(spark: SparkSession, target: str, before_batch: int | None = N
     return CH.latest_per_campaign(since.drop(FULL, BATCH))
 
 
-def initialize_target(clean: DataFrame, target: str, checkpoint: str) -> None:
-    """Write the clean table as batch -1, unless that was completed before.
+def initialize_target(clean: DataFrame, target: str, checkpoint: str, before: Callable[[], None] = lambda: None) -> None:
+    """Write the clean table as batch -1 after the work of `before`, unless that was completed earlier.
 
     A note beside the target, written last, says that the first version is
     complete and which checkpoint counts its batches. Without the note a first
@@ -201,6 +204,7 @@ def initialize_target(clean: DataFrame, target: str, checkpoint: str) -> None:
         if known != checkpoint:
             raise ValueError(f"{target} is kept by the stream with checkpoint {known}; go on with that one or choose a new target")
         return
+    before()
     _write_version(CH.base_rows(clean), target, -1, full=True)
     spark.range(1).select(F.lit(checkpoint).alias("checkpoint")).coalesce(1).write.mode("overwrite").parquet(note)
 
@@ -251,3 +255,62 @@ def stream_campaign_upsert(
 def current_campaigns(spark: SparkSession, target: str) -> DataFrame:
     """Campaigns present in the streamed target table, with the clean table's 16 columns."""
     return CH.live_rows(current_state(spark, target)).select(*CLEAN_COLUMNS)
+
+
+# ---- the version history kept current from the change stream ----
+
+def version_history(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
+    """The dated versions of every campaign in the streamed history at `target` (as before `before_batch` if given).
+
+    A batch holds the whole history of each campaign that it changes, so the
+    newest batch of a campaign counts.
+    """
+    batches = spark.read.parquet(f"{target}/history")
+    if before_batch is not None:
+        batches = batches.where(F.col(BATCH) < before_batch)
+    whole = batches.where(F.col(FULL) == 1).agg(F.max(BATCH)).first()[0]
+    newest = F.rank().over(Window.partitionBy("campaign_id").orderBy(F.col(BATCH).desc()))
+    return batches.where(F.col(BATCH) >= whole).withColumn("_newest", newest).where("_newest = 1").drop("_newest", FULL, BATCH)
+
+
+def extend_history(spark: SparkSession, changes: DataFrame, target: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Write anew the versions of all campaigns that one micro-batch changes, with late changes in their place.
+
+    All valid changes are kept as events beside the history; each counts once,
+    however often it is delivered. A retried batch writes the same folders again.
+    """
+    _write_version(CH.valid_changes(changes), f"{target}/events", batch_id, full=False)
+    events = spark.read.parquet(f"{target}/events").where(F.col(BATCH) <= batch_id)
+    changed = events.where(F.col(BATCH) == batch_id).select("campaign_id").distinct()
+    known = events.join(changed, "campaign_id", "left_semi").drop(FULL, BATCH).dropDuplicates(["campaign_id", CH.CHANGE_ID])
+    versions = written(CH.version_history(known), "versions")
+    due = batch_id % compact_every == compact_every - 1
+    if due:
+        versions = versions.unionByName(version_history(spark, target, before_batch=batch_id).join(changed, "campaign_id", "left_anti"))
+    _write_version(versions, f"{target}/history", batch_id, full=due)
+
+
+def stream_campaign_upsert_history(
+    clean: DataFrame, deliveries: DataFrame, target: str, checkpoint: str, compact_every: int = COMPACT_EVERY, available_now: bool = True
+):
+    """Keep the version history of all campaigns, and their current table at `target`/current, up to date with the change stream.
+
+    A micro-batch writes only the campaigns that it changes. A late change goes
+    between versions written before, and those around it are corrected.
+    """
+    spark = clean.sparkSession
+    current = f"{target}/current"
+
+    def first_versions() -> None:
+        base = written(CH.base_rows(clean), "versions")
+        _write_version(base, f"{target}/events", -1, full=False)
+        _write_version(CH.version_history(base), f"{target}/history", -1, full=True)
+
+    initialize_target(clean, current, checkpoint, first_versions)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changes = written(batch, "changes")
+        extend_history(spark, changes, target, batch_id, compact_every)
+        merge_batch(spark, changes, current, batch_id, compact_every)
+
+    return _run(deliveries.writeStream.foreachBatch(apply), checkpoint, available_now)

@@ -44,6 +44,7 @@ CASES = [
     (streams, "stream_delivery_dedup", "STREAM_DELIVERY_DEDUP_SQL", False, 0),
     (streams, "stream_deliveries_per_hour", "STREAM_DELIVERIES_PER_HOUR_SQL", False, 0),
     (streams, "stream_campaign_upsert", "STREAM_CAMPAIGN_UPSERT_SQL", False, 0),
+    (streams, "stream_campaign_upsert_history", "STREAM_CAMPAIGN_UPSERT_HISTORY_SQL", False, 0),
 ]
 
 

@@ -64,6 +64,28 @@ def test_stream_upsert_survives_restart(spark, compact_every):
     assert streamed == batch
 
 
+@pytest.mark.parametrize("compact_every", [2, 32])
+def test_streamed_history_equals_the_batch_history_after_late_changes_and_restarts(spark, compact_every):
+    root = tempfile.mkdtemp(prefix="stream-history-")
+    landing, target, ckpt = (os.path.join(root, x) for x in ("landing", "target", "ckpt"))
+    clean = C.clean_campaigns(staging(spark, [staging_row(1), staging_row(2), staging_row(3)]))
+    so_far = None
+    for number, part in enumerate(_feed_parts(spark)):
+        _land(part, landing, f"part{number}")
+        J.stream_campaign_upsert_history(clean, S.delivery_stream(spark, landing), target, ckpt, compact_every)
+        so_far = part if so_far is None else so_far.unionByName(part)
+        history = J.version_history(spark, target)
+        expected = CH.campaign_version_history(clean, so_far)
+        assert history.columns == expected.columns
+        assert sorted(map(repr, history.collect())) == sorted(map(repr, expected.collect()))
+        current = sorted(map(repr, J.current_campaigns(spark, f"{target}/current").collect()))
+        assert current == sorted(map(repr, history.where("is_current").select(*clean.columns).collect()))
+    # Doing the last batch again, as after a lost driver, changes nothing.
+    before = sorted(map(repr, history.collect()))
+    J.extend_history(spark, part, target, 2, compact_every)
+    assert sorted(map(repr, J.version_history(spark, target).collect())) == before
+
+
 def test_stream_dedup_and_hourly_counts_across_restart(spark):
     root = tempfile.mkdtemp(prefix="stream-feed-")
     landing = os.path.join(root, "landing")
@@ -257,3 +279,14 @@ def test_deliveries_of_exports_add_up_and_repeated_paths_do_not(spark):
     assert {r[0]: r[1] for r in staged} == {"in/1.csv": 2, "in/2.csv.zip": 1}
     assert {r[0]: r[1] for r in rejected} == {"in/1.csv": 1, "in/2.csv.zip": 1}
 
+
+
+def test_a_damaged_archive_is_set_apart(spark):
+    # Made-up files; one archive is cut off, another has a changed byte in its contents.
+    whole = _zip("a.csv", _csv_bytes([HEADER, GOOD]))
+    changed = whole[:60] + bytes([whole[60] ^ 255]) + whole[61:]
+    listing = _listing(spark, [("z/cut.csv.zip", whole[:-30]), ("z/changed.csv.zip", changed), ("z/good.csv.zip", whole), ("z/plain.csv", _csv_bytes([HEADER, GOOD]))])
+    assert sorted(r["source_path"] for r in X.ingest_export_files(listing).collect()) == ["z/good.csv.zip", "z/plain.csv"]
+    rejected = {r["path"]: r["line"] for r in X.rejected_export_records(listing).collect()}
+    assert set(rejected) == {"z/cut.csv.zip", "z/changed.csv.zip"} and all("unreadable archive" in line for line in rejected.values())
+    assert X.read_csv_inferred(listing).count() == 2
