@@ -29,6 +29,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Memory for the distinct texts of one table, and the rows and bytes of one outgoing batch.
 TABLE_BYTES = 32 << 20
 BATCH_BYTES = 8 << 20
+#: Buckets of one deal; what doesn't fit them goes through further deals.
+MOST_BUCKETS = 20_000
 #: What a text takes in a table besides its content.
 ENTRY_BYTES = 200
 
@@ -140,7 +142,7 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         if left is None:
             return finished
         deal += 1
-        buckets = max(buckets, int(2 * left // table_bytes) + 1)
+        buckets = min(MOST_BUCKETS, max(buckets, int(2 * left // table_bytes) + 1))
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", table_bytes: int = TABLE_BYTES) -> DataFrame:

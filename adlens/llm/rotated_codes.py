@@ -31,7 +31,7 @@ SHARD_VALUES = 1 << 22
 BLOCK_VALUES = 1 << 21
 #: Small tables are dealt to as many shards as there are shuffle partitions, but to none of fewer rows than this.
 LEAST_SHARD_ROWS = 2_048
-#: The centre is the mean of so many vectors.
+#: The centre is the mean of about so many vectors.
 CENTRE_ROWS = 1_000
 SEED = 7
 #: Queries and vectors that are estimated at once, and pairs that are compared in full at once.
@@ -134,8 +134,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     usable = written(usable.groupBy("id", "vector").agg(F.max("asks").alias("asks")), "rotated-codes")
     total, asking, dimensions = usable.agg(F.count(F.lit(1)), F.count_if("asks"), F.max(F.size("vector"))).first()
     dimensions = dimensions or 1
-    sample = usable.select("vector").orderBy(F.xxhash64("id"), "id").limit(CENTRE_ROWS).toArrow()
-    centre = matrix(sample["vector"], dimensions).mean(axis=0) if total else np.zeros(dimensions)
+    one_in = max(1, total // CENTRE_ROWS)
+    sample = usable.where(F.pmod(F.xxhash64("id", "vector"), F.lit(one_in)) == 0).select("vector").toArrow()
+    centre = matrix(sample["vector"], dimensions).mean(axis=0) if len(sample) else np.zeros(dimensions)
     turn = rotation(dimensions, BITS_PER_DIMENSION * dimensions)
 
     @F.arrow_udf("signs binary, length double, correction double")

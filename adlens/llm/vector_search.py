@@ -20,12 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.sources.warehouse import written
+
 SHARD_ROWS = 16_384
-BLOCK_ROWS = 1_024
+BLOCK_ROWS = 16_384
+#: Queries that are searched at once.
+QUERY_TILE = 1_024
 FIRST_ROWS = 128
 TILE_ROWS = 2_048
 PROBE_TERMS = 8
-RESULT = "query_id {id}, vec_id {id}, score long"
+RESULT = "query_id {id}, of long, vec_id {id}, score long"
 
 
 def _matrix(column: pa.ChunkedArray, terms: int) -> np.ndarray:
@@ -96,7 +100,9 @@ def top_by_inner_product(
     query_id, rank (from 1), the vector's id as vec_id, and score; ties go to
     smaller ids. Vectors that are null or hold null, infinite or undefined
     components take no part, nor do rows without an id; components that a
-    shorter vector lacks count as zero. An empty table gives no rows.
+    shorter vector lacks count as zero. Where an id has several vectors, each has a
+    list of its own, without rows of that id; rows that repeat id and vector count
+    once. An empty table gives no rows.
     """
     value = F.col("vector")
     usable = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
@@ -104,23 +110,29 @@ def top_by_inner_product(
         F.forall(value, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.coalesce(F.isnan(x), F.lit(True)))
     )
     usable = usable.select("id", F.transform(value, lambda x: F.floor(x * scale).cast("long")).alias("vector"), "asks")
+    usable = written(usable.groupBy("id", "vector").agg(F.max("asks").alias("asks")), "vector-search")
     rows, asking, terms = usable.agg(F.count(F.lit(1)), F.count_if("asks"), F.max(F.size("vector"))).first()
     shards, blocks = max(1, -(-rows // shard_rows)), max(1, -(-asking // block_rows))
     deal = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n))
     everywhere = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     held = usable.select("id", "vector", deal(shards, 1).alias("shard"), everywhere(blocks).alias("block"))
-    asked = usable.where("asks").select("id", "vector", everywhere(shards).alias("shard"), deal(blocks, 2).alias("block"))
+    # New names for old columns keep the two sides of the cogroup apart.
+    asked = usable.where("asks").select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.xxhash64("vector").alias("of"), everywhere(shards).alias("shard"), deal(blocks, 2).alias("block"))
 
     def search(these: pa.Table, queries: pa.Table) -> pa.Table:
         ids, query_ids = (t["id"].to_numpy() for t in (these, queries))
-        if not len(ids) or not len(query_ids):
-            query, place, score = (np.empty(0, np.int64),) * 3
-        else:
-            query, place, score = max_score(_matrix(queries["vector"], terms), query_ids, _matrix(these["vector"], terms), ids, k)
-        columns = [queries["id"].take(pa.array(query)), these["id"].take(pa.array(place)), pa.chunked_array([pa.array(score.astype(np.int64))])]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+        lists = [(np.empty(0, np.int64),) * 3]
+        if len(ids):
+            held = _matrix(these["vector"], terms)
+            for at in range(0, len(query_ids), QUERY_TILE):
+                tile = slice(at, at + QUERY_TILE)
+                query, place, score = max_score(_matrix(queries["vector"].slice(at, QUERY_TILE), terms), query_ids[tile], held, ids, k)
+                lists.append((query + at, place, score))
+        query, place, score = map(np.concatenate, zip(*lists))
+        columns = [queries["id"].take(pa.array(query)), queries["of"].take(pa.array(query)), these["id"].take(pa.array(place)), pa.chunked_array([pa.array(score.astype(np.int64))])]
+        return pa.table(columns, names=["query_id", "of", "vec_id", "score"])
 
     schema = RESULT.format(id=usable.schema["id"].dataType.simpleString())
     lists = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(search, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "of").orderBy(F.col("score").desc(), "vec_id"))
     return lists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
