@@ -23,16 +23,15 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _among(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Documents whose key is among `keys` (left_semi) or is not (left_anti)."""
-    named = keys.select(F.col("key.doc_id").alias("_id"), F.col("key.text_hash").alias("_hash"))
-    return docs.join(named, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), how)
+    """Documents whose key is among `keys` (left_semi) or is not (left_anti). Documents may have columns of any name."""
+    named = keys.select(F.col("key.doc_id").alias("id"), F.col("key.text_hash").alias("hash"))
+    return docs.join(named, docs["doc_id"].eqNullSafe(named["id"]) & (F.xxhash64(docs["text"]) == named["hash"]), how)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language; fill in the language of those that carry none."""
-    found = docs.withColumn("_found", language("text", fit_languages(docs)))
-    known = found.where("_found.accepted").withColumn("lang", F.coalesce("lang", "_found.lang"))
-    return known.select(docs.columns)
+    known = docs.select(F.struct("*").alias("doc"), language("text", fit_languages(docs)).alias("found")).where("found.accepted")
+    return known.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "found.lang")).alias("doc")).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,10 +50,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out or repeat documents so that every source reaches its weight in the mix."""
-    named = docs.withColumn("_key", F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text"))))
-    copies = mix_sources(named, "_key").select("_key", "copies").where("copies != 1").dropDuplicates(["_key"])
-    mixed = named.join(written(copies, "pipeline").hint("shuffle_hash"), "_key", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
-    return mixed.where("copies > 0").withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(docs.columns)
+    key = F.concat_ws(":", docs["doc_id"], F.hex(F.xxhash64(docs["text"])))
+    mixed = mix_sources(docs.select(key.alias("key"), "text", "source"), "key")
+    copies = written(mixed.select("key", "copies").where("copies != 1").dropDuplicates(["key"]), "pipeline").hint("shuffle_hash")
+    times = F.coalesce(copies["copies"], F.lit(1)).cast("int")
+    taken = docs.join(copies, key == copies["key"], "left").select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), times.alias("times"))
+    return taken.where("times > 0").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
