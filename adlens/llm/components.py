@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.sources.warehouse import written
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def part(value: str, rows: int) -> Column:
+    """Deals the rows of a key to about sqrt(rows) parts by `value`.
+
+    Of `rows` rows, a part of even the most frequent key then holds about
+    sqrt(rows) at most, and so does the list of a key's parts.
+    """
+    return F.pmod(F.xxhash64(value), F.lit(math.isqrt(rows) + 1))
+
+
+def with_lowest(rows: DataFrame, key: str, value: str, n: int) -> DataFrame:
+    """Adds the smallest `value` of each `key` as `lowest` to `rows`, about `n` of them. No task gets all rows of a frequent key."""
+    dealt = rows.withColumn("dealt", part(value, n))
+    lowest = F.min(F.min(value)).over(Window.partitionBy(key))
+    return dealt.join(dealt.groupBy(key, "dealt").agg(lowest.alias("lowest")), [key, "dealt"]).drop("dealt")
+
+
+def _large_star(edges: DataFrame, links: int) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node around it."""
     both = edges.select("node", "low").union(edges.select(F.col("low"), F.col("node")))
-    lowest = both.groupBy("node").agg(F.least("node", F.min("low")).alias("lowest"))
-    return both.join(lowest, "node").where("low > node").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
+    larger = with_lowest(both, "node", "low", links).where("low > node")
+    return larger.select(F.col("low").alias("node"), F.least("node", "lowest").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, links: int) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("low").alias("lowest"))
-    others = edges.join(lowest, "node").where("low > lowest").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
-    return lowest.select("node", F.col("lowest").alias("low")).union(others).distinct()
+    tied = F.when(F.col("low") > F.col("lowest"), F.col("low")).otherwise(F.col("node"))
+    return with_lowest(edges, "node", "low", links).select(tied.alias("node"), F.col("lowest").alias("low")).distinct()
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -36,7 +53,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     state = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)")))
     before = edges.select(state).first()[0]
     while before[0]:
-        edges = written(_small_star(_large_star(edges)), "components")
+        edges = written(_small_star(_large_star(edges, before[0]), before[0]), "components")
         now = edges.select(state).first()[0]
         if now == before:
             break

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.components import connected_components
+from adlens.llm.components import connected_components, part, with_lowest
 from adlens.sources.warehouse import written
 
 SHINGLE_WORDS = 3
@@ -106,14 +106,16 @@ def near_duplicates(
     included. Texts without words, null ones too, all have fingerprint zero and
     are linked like any others. An empty table gives no rows.
     """
-    rows = written(docs.select(F.col(id_column).alias("id"), fingerprint(text_column, shingle_words).alias("print")), "simhash")
-    prints = written(rows.groupBy("print").agg(F.min("id").alias("first")), "simhash")
-    reached = connected_components(links_within(prints.select("print"), max_bits))
-    placed = prints.join(reached, prints["print"] == reached["node"], "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component")
+    printed = written(docs.select(F.col(id_column).alias("id"), fingerprint(text_column, shingle_words).alias("print")), "simhash")
+    # Copies share a fingerprint: their rows are dealt to parts, and each part looks up its component.
+    n = printed.count()
+    rows = printed.withColumn("part", part("id", n))
+    parts = written(rows.groupBy("print", "part").agg(F.min("id").alias("first")), "simhash")
+    reached = connected_components(links_within(parts.select("print").distinct(), max_bits))
+    placed = parts.join(reached, parts["print"] == reached["node"], "left").select(
+        "print", "part", "first", F.coalesce("component", "print").alias("component")
     )
-    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    known = placed.join(smallest, "component").select("print", "component_id")
-    return rows.join(known, "print").select(
+    known = with_lowest(placed, "component", "first", n).select("print", "part", F.col("lowest").alias("component_id"))
+    return rows.join(known, ["print", "part"]).select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

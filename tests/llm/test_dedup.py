@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from adlens.llm.components import connected_components
+from adlens.llm.components import connected_components, part, with_lowest
 from adlens.llm.exact_dedup import exact_duplicates
 from adlens.llm.line_dedup import drop_common_lines
 from adlens.llm.simhash import links_within, near_duplicates
@@ -87,6 +87,21 @@ def test_components_of_long_chains(spark):
     assert got == {n: min(nodes) for n in nodes if n != min(nodes)} | {501: 500}
 
 
+def test_no_part_of_a_frequent_key_holds_many_rows(spark):
+    rows = spark.range(10_000).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), (F.col("id") + 5).alias("value"))
+    sizes = rows.groupBy("key", part("value", 10_000).alias("part")).count()
+    assert sizes.agg(F.max("count")).first()[0] < 150 and sizes.where("key = 0").count() <= 101
+    lowest = with_lowest(rows, "key", "value", 10_000)
+    assert lowest.count() == 10_000
+    assert lowest.where(F.col("lowest") != F.when(F.col("key") == 0, 5).otherwise(F.col("key") + 5)).count() == 0
+
+
+def test_components_of_a_node_with_many_links(spark):
+    links = spark.range(1, 5001).select((F.col("id") + 7).alias("a"), F.lit(7).alias("b")).union(spark.createDataFrame([(3, 4000)], "a long, b long"))
+    found = connected_components(links)
+    assert found.count() == 5001 and found.where("component != 3").count() == 0
+
+
 def test_common_lines_go_everywhere_but_in_the_last_document(spark):
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
     holders = defaultdict(set)
