@@ -5,7 +5,8 @@ once and three in ten a second time. Drawing each document on its own would miss
 the target by chance. Instead two documents at a time settle their fractions:
 the words that one gains the other loses, at random, until one of the two has a
 whole number of copies. The source's expected words stay the same to the end,
-where at most one document is left with a fraction.
+where at most one document is left with a fraction. That one is often long; other
+documents of the last few then make up for its rounding.
 
 Documents are dealt to small groups, each settled in one task. The one document
 that each group leaves over goes on to the next level, where 64 groups meet, and
@@ -60,7 +61,7 @@ def source_targets(
 
 def _settle(rows: pa.Table, seed: int) -> pa.Table:
     """Round all but at most one `part` of a group to 0 or 1, keeping the sum of size x part."""
-    # From long to short, so that the document left over is a short one.
+    # Sorted, so that the same rows settle alike in whatever order they arrive.
     rows = rows.sort_by([("size", "descending"), ("id", "ascending")])
     sizes, parts = rows["size"].to_pylist(), rows["part"].to_pylist()
     draw = random.Random(f"{seed}:{rows['id'][0]}:{len(rows)}").random
@@ -86,6 +87,35 @@ def _settle(rows: pa.Table, seed: int) -> pa.Table:
     return rows.set_column(rows.column_names.index("part"), "part", pa.array(parts, pa.float64()))
 
 
+def _made_up(sizes: list[int], parts: list[float], missing: float) -> tuple[float, list[float]]:
+    """From long to short, let documents change sides where that brings the source nearer to its target."""
+    parts = parts.copy()
+    for i, size in enumerate(sizes):
+        gain = size * (1 - 2 * parts[i])
+        if abs(missing - gain) < abs(missing):
+            parts[i], missing = 1 - parts[i], missing - gain
+    return abs(missing), parts
+
+
+def _finish(rows: pa.Table, seed: int) -> pa.Table:
+    """Settle a source's last documents, round the fraction left over and let the others make up for it.
+
+    If they can't, one of the longest documents changes sides first: that which leaves the source nearest to its target.
+    """
+    wanted = math.fsum(size * part for size, part in zip(rows["size"].to_pylist(), rows["part"].to_pylist()))
+    rows = _settle(rows, seed)
+    sizes, parts = rows["size"].to_pylist(), [float(round(part)) for part in rows["part"].to_pylist()]
+    missing = wanted - math.fsum(size * part for size, part in zip(sizes, parts))
+    best = _made_up(sizes, parts, missing)
+    for i, size in enumerate(sizes[:FAN_IN]):
+        if best[0] <= sizes[-1]:
+            break
+        changed = [*parts[:i], 1 - parts[i], *parts[i + 1 :]]
+        off, rest = _made_up(sizes[i + 1 :], changed[i + 1 :], missing - size * (1 - 2 * parts[i]))
+        best = min(best, (off, changed[: i + 1] + rest))
+    return rows.set_column(rows.column_names.index("part"), "part", pa.array(best[1], pa.float64()))
+
+
 def mix_sources(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -125,7 +155,8 @@ def mix_sources(
     )
     settled = None
     while True:
-        rows = written(rows.groupBy("source", "group").applyInArrow(lambda table: _settle(table, seed), rows.schema), "mixing")
+        settle = _settle if groups > 1 else _finish
+        rows = written(rows.groupBy("source", "group").applyInArrow(lambda table: settle(table, seed), rows.schema), "mixing")
         fraction = (F.col("part") > 0) & (F.col("part") < 1)
         done = rows.where(~fraction if groups > 1 else F.lit(True))
         settled = done if settled is None else settled.unionByName(done)
@@ -133,7 +164,6 @@ def mix_sources(
             break
         groups //= FAN_IN
         rows = rows.where(fraction).withColumn("group", F.pmod("group", F.lit(groups)))
-    # The last fraction of each source goes to the nearer side.
     return settled.select(
-        F.col("id").alias(id_column), "size", "source_size", "target", (F.col("whole") + F.round("part")).cast("long").alias("copies")
+        F.col("id").alias(id_column), "size", "source_size", "target", (F.col("whole") + F.col("part")).cast("long").alias("copies")
     )
