@@ -16,6 +16,7 @@ from adlens.functions import parsing as P
 from adlens.operators.cleaning import parsed_columns
 from adlens.operators.ordering import sequence_within
 from adlens.schema import CLEAN_COLUMNS, DECIMAL_COLUMNS, DELIVERY_COLUMNS
+from adlens.sources.warehouse import written
 
 # Bookkeeping columns of a merged campaign row.
 CHANGE_TS = "_change_ts"
@@ -44,12 +45,12 @@ def quarantine_invalid_changes(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def valid_changes(deliveries: DataFrame) -> DataFrame:
-    """Distinct applicable changes as merge rows: the parsed record plus change bookkeeping.
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """Applicable changes as merge rows: the parsed record plus change bookkeeping.
 
-    Deletes carry NULL record columns and _deleted = true.
+    Deletes carry NULL record columns and _deleted = true. Replays stay if there
+    are any: where only the latest change counts, copies do no harm.
     """
-    changes = distinct_changes(deliveries)
     ok = changes.where((F.col("op") == "D") | ((F.col("op") == "U") & change_reason().isNull()))
     return ok.select(
         *parsed_columns(ok),
@@ -88,6 +89,15 @@ def merged_state(clean: DataFrame, deliveries: DataFrame) -> DataFrame:
     return latest_per_campaign(base_rows(clean).unionByName(valid_changes(deliveries)))
 
 
+def replaced_rows(clean: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean rows that the feed replaces or deletes, and the rows that it puts in.
+
+    Only campaigns named in the feed are in either; every valid change is newer than a clean row.
+    """
+    latest = written(latest_per_campaign(valid_changes(deliveries)), "latest-changes")
+    return clean.join(latest.select("campaign_id"), "campaign_id", "left_semi"), live_rows(latest)
+
+
 def live_rows(state: DataFrame) -> DataFrame:
     """Campaigns present in a merged state, with the clean table's 16 columns."""
     return state.where(~F.col(DELETED)).select(*CLEAN_COLUMNS)
@@ -104,7 +114,7 @@ def campaign_version_history(clean: DataFrame, deliveries: DataFrame) -> DataFra
     valid_to is the time of the next valid change of either kind; a delete ends
     the current version and adds none.
     """
-    return version_history(base_rows(clean).unionByName(valid_changes(deliveries)))
+    return version_history(base_rows(clean).unionByName(valid_changes(distinct_changes(deliveries))))
 
 
 def version_history(events: DataFrame) -> DataFrame:

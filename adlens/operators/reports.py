@@ -291,18 +291,42 @@ def channel_cost_efficiency(clean: DataFrame) -> DataFrame:
 DASHBOARD_FILTERS = ["campaign_month", "channel_used", "campaign_type", "location", "customer_segment"]
 
 
+SUMMED_COLUMNS = ["clicks", "impressions", "roi", "acquisition_cost", "conversion_rate"]
+
+
+def kpi_cells(clean: DataFrame) -> DataFrame:
+    """Row counts and sums for each combination of all dashboard filters, from which the cube is made."""
+    return clean.withColumn("campaign_month", P.month_label("campaign_date")).groupBy(*DASHBOARD_FILTERS).agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        *[F.sum(c).alias(c) for c in SUMMED_COLUMNS],
+        *[F.count(c).alias(f"{c}_rows") for c in SUMMED_COLUMNS],
+    )
+
+
+def update_kpi_cells(cells: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """`cells` after clean rows have gone and others have come; the rows that stay are not read again.
+
+    All sums are exact, so the result equals that of summing every row anew. A
+    cell without rows disappears, and a sum without values is NULL.
+    """
+    sums = [c for c in cells.columns if c not in DASHBOARD_FILTERS]
+    less = kpi_cells(removed).select(*DASHBOARD_FILTERS, *[(-F.col(c)).alias(c) for c in sums])
+    moved = cells.unionByName(less).unionByName(kpi_cells(added)).groupBy(*DASHBOARD_FILTERS)
+    total = moved.agg(*[F.sum(c).cast(cells.schema[c].dataType).alias(c) for c in sums]).where("campaigns > 0")
+    return total.withColumns({c: F.when(F.col(f"{c}_rows") > 0, F.col(c)) for c in SUMMED_COLUMNS})
+
+
 def dashboard_kpi_cube(clean: DataFrame) -> DataFrame:
     """Headline KPIs for every combination of dashboard filters, one row per group present.
 
-    `filtered_by` names the filters in use; the others' columns are NULL. Rows
-    are summed per combination of all filters first, so only those sums, not
-    the campaigns, are repeated for the 32 subsets.
+    Rows are summed per combination of all filters first, so only those sums,
+    not the campaigns, are repeated for the 32 subsets.
     """
-    cells = clean.withColumn("campaign_month", P.month_label("campaign_date")).groupBy(*DASHBOARD_FILTERS).agg(
-        F.count(F.lit(1)).alias("campaigns"),
-        *[F.sum(c).alias(c) for c in ("clicks", "impressions", "roi", "acquisition_cost", "conversion_rate")],
-        *[F.count(c).alias(f"{c}_rows") for c in ("roi", "conversion_rate")],
-    )
+    return cube_of_cells(kpi_cells(clean))
+
+
+def cube_of_cells(cells: DataFrame) -> DataFrame:
+    """The KPI cube of summed cells. `filtered_by` names the filters in use; the others' columns are NULL."""
 
     def mean(column: str, scale: int, factor: int, name: str) -> Column:
         unit = 10**scale

@@ -17,6 +17,7 @@ from adlens.plans.duckdb_sql import (
     typed_columns_sql,
     utc,
 )
+from adlens.plans.reports import KPI_CUBE_OF_CLEAN_SQL
 from adlens.sources.warehouse import replace_tables
 
 CURRENT_TABLE = "campaign_current"
@@ -44,6 +45,17 @@ def channel_performance_after_feed(spark: SparkSession, data_dir: str) -> DataFr
     return R.channel_performance(merged)
 
 
+def kpi_cube_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's KPI cube brought up to date with the change feed.
+
+    The sums behind the cube are corrected by the rows that the feed replaces,
+    deletes and adds. The merged campaign table is never built.
+    """
+    clean = inputs.clean_once(spark, data_dir)
+    removed, added = CH.replaced_rows(clean, inputs.deliveries(spark, data_dir))
+    return R.cube_of_cells(R.update_kpi_cells(R.kpi_cells(clean), removed, added))
+
+
 def campaign_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dated version history of every campaign and return it."""
     history = CH.campaign_version_history(inputs.clean(spark, data_dir), inputs.deliveries(spark, data_dir))
@@ -94,6 +106,8 @@ SELECT channel_used, sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGI
        {TOTAL_COST} AS total_acquisition_cost
 FROM ({UPSERT_CAMPAIGN_DELIVERIES_SQL}) GROUP BY channel_used ORDER BY avg_roi DESC"""
 
+KPI_CUBE_AFTER_FEED_SQL = f"WITH clean AS ({UPSERT_CAMPAIGN_DELIVERIES_SQL})\n{KPI_CUBE_OF_CLEAN_SQL}"
+
 CAMPAIGN_VERSION_HISTORY_SQL = f"""
 SELECT campaign_id, (row_number() OVER (PARTITION BY campaign_id ORDER BY ts ASC NULLS FIRST, seq ASC NULLS FIRST))::INTEGER
          AS version,

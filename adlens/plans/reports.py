@@ -256,12 +256,13 @@ FROM clean""")
 
 _FILTERS = ["campaign_month", "channel_used", "campaign_type", "location", "customer_segment"]
 _USED = ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _FILTERS)
-DASHBOARD_KPI_CUBE_SQL = with_clean(f"""
+KPI_CUBE_OF_CLEAN_SQL = f"""
 SELECT concat_ws(',', {_USED}) AS filtered_by, {", ".join(_FILTERS)}, count(*) AS num_campaigns,
        sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,
        {AVG_ROI} AS avg_roi, {TOTAL_COST} AS total_acquisition_cost,
        {AVG_CONVERSION_PCT} AS avg_conversion_rate_pct, {OVERALL_CTR} AS overall_ctr
-FROM (SELECT *, {MONTH} AS campaign_month FROM clean) GROUP BY CUBE ({", ".join(_FILTERS)})""")
+FROM (SELECT *, {MONTH} AS campaign_month FROM clean) GROUP BY CUBE ({", ".join(_FILTERS)})"""
+DASHBOARD_KPI_CUBE_SQL = with_clean(KPI_CUBE_OF_CLEAN_SQL)
 
 CHANNEL_PERFORMANCE_SQL = with_clean(f"""
 SELECT channel_used, sum(clicks)::BIGINT AS total_clicks, sum(impressions)::BIGINT AS total_impressions,

@@ -279,7 +279,7 @@ def extend_history(spark: SparkSession, changes: DataFrame, target: str, batch_i
     All valid changes are kept as events beside the history; each counts once,
     however often it is delivered. A retried batch writes the same folders again.
     """
-    _write_version(CH.valid_changes(changes), f"{target}/events", batch_id, full=False)
+    _write_version(CH.valid_changes(CH.distinct_changes(changes)), f"{target}/events", batch_id, full=False)
     events = spark.read.parquet(f"{target}/events").where(F.col(BATCH) <= batch_id)
     changed = events.where(F.col(BATCH) == batch_id).select("campaign_id").distinct()
     known = events.join(changed, "campaign_id", "left_semi").drop(FULL, BATCH).dropDuplicates(["campaign_id", CH.CHANGE_ID])

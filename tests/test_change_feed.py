@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from adlens.operators import changes as CH
 from adlens.operators import cleaning as C
+from adlens.operators import reports as R
 from tests.rows import deliveries, delivery_row, staging, staging_row
 
 
@@ -100,3 +101,14 @@ def test_sequencing_splits_a_hot_campaign_across_partitions(spark):
     want = df.withColumn("position", F.row_number().over(w)).withColumn("following", F.lead("ts").over(w))
     cols = ["campaign_id", "seq", "ts", "position", "following"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_updated_kpi_sums_equal_those_of_the_merged_table(spark):
+    def sums(cells):
+        return {tuple(r[c] for c in R.DASHBOARD_FILTERS): r.asDict() for r in cells.collect()}
+
+    clean = _clean(spark)
+    updated = R.update_kpi_cells(R.kpi_cells(clean), *CH.replaced_rows(clean, _feed(spark)))
+    assert sums(updated) == sums(R.kpi_cells(CH.upsert_campaign_deliveries(clean, _feed(spark))))
+    emptied = R.update_kpi_cells(R.kpi_cells(clean), clean, clean.limit(0))
+    assert emptied.count() == 0

@@ -39,6 +39,7 @@ CASES = [
     (changes, "quarantine_invalid_changes", "QUARANTINE_INVALID_CHANGES_SQL", False, 0),
     (changes, "upsert_campaign_deliveries", "UPSERT_CAMPAIGN_DELIVERIES_SQL", False, 0),
     (changes, "channel_performance_after_feed", "CHANNEL_PERFORMANCE_AFTER_FEED_SQL", False, 0),
+    (changes, "kpi_cube_after_feed", "KPI_CUBE_AFTER_FEED_SQL", False, 0),
     (changes, "campaign_version_history", "CAMPAIGN_VERSION_HISTORY_SQL", False, 0),
     (changes, "delivery_batch_audit", "DELIVERY_BATCH_AUDIT_SQL", True, 0),
     (streams, "stream_delivery_dedup", "STREAM_DELIVERY_DEDUP_SQL", False, 0),

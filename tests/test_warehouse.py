@@ -53,6 +53,7 @@ def test_quality_report_and_reconciliation(spark, sf0001):
     report = {r["check_name"]: r["value"] for r in quality.data_quality_report(spark, sf0001).collect()}
     assert report["clean_rows"] + report["rejected_rows"] == report["staging_rows"]
     assert report["fact_rows"] + report["lost_to_null_names"] == report["clean_rows"]
+    assert report["fact_rows"] == inputs.star(spark, sf0001).fact_campaign_performance.count()
     checks = quality.kpi_reconciliation(spark, sf0001).collect()
     assert len(checks) == 5 and all(r["passed"] for r in checks)
 
