@@ -69,30 +69,38 @@ def _segments(prints: DataFrame, value: str) -> DataFrame:
     return split.select("segment", F.explode(F.expr(value)).alias("value"), "print", "h")
 
 
+def _looked_up(listed: DataFrame, table: DataFrame) -> DataFrame:
+    """The values of `listed` that have an entry in `table` besides the fingerprint itself, with the entry's size."""
+    sizes = table.groupBy("segment", "value").agg(F.count(F.lit(1)).alias("entry")).hint("merge")
+    return listed.join(sizes, ["segment", "value"]).where("value != h OR entry > 1").select("segment", "value", "print", "entry")
+
+
 def links_within(prints: DataFrame, max_bits: int = MAX_BITS, entry_limit: int = ENTRY_LIMIT) -> DataFrame:
     """Links (a, b) that connect all distinct `print` values at most `max_bits` (1 or 2) bits apart.
 
     All direct links are returned, except within crowded table entries, where
     links through a common neighbour connect the same fingerprints.
+
+    Fingerprints are listed under up to 65 values each, which Spark does not
+    count when it judges by file sizes what to broadcast. The joins are
+    therefore told to shuffle.
     """
     if max_bits not in (1, 2):
         raise ValueError("fingerprints can be linked at 1 or 2 differing bits")
     table = _segments(prints, "array(h)").select("segment", "value", F.col("print").alias("other"))
     # Of two segments one bit apart, one has that bit set: clearing set bits finds each such pair once.
     ball = "concat(array(h), transform(filter(sequence(0, 31), i -> (shiftright(h, i) & 1L) = 1L), i -> h ^ shiftleft(1L, i)))"
-    sizes = table.groupBy("segment", "value").agg(F.count(F.lit(1)).alias("entry"))
-    found = _segments(prints, ball).join(sizes, ["segment", "value"]).where("value != h OR entry > 1")
-    met = written(found.select("segment", "value", "print", "entry"), "simhash")
+    met = written(_looked_up(_segments(prints, ball), table), "simhash")
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= max_bits
-    pairs = met.where(F.col("entry") <= entry_limit).join(table, ["segment", "value"]).where(near & (F.col("print") != F.col("other")))
+    pairs = met.where(F.col("entry") <= entry_limit).join(table.hint("merge"), ["segment", "value"]).where(near & (F.col("print") != F.col("other")))
     crowded = met.where(F.col("entry") > entry_limit).select("print")
-    held = table.join(met.where(F.col("entry") > entry_limit).select("segment", "value").distinct(), ["segment", "value"], "left_semi")
+    held = table.join(met.where(F.col("entry") > entry_limit).select("segment", "value").distinct().hint("merge"), ["segment", "value"], "left_semi")
     around = crowded.union(held.select("other")).distinct().select(
         "print", F.explode(F.expr("concat(array(print), transform(sequence(0, 63), i -> print ^ shiftleft(1L, i)))")).alias("near")
     )
     hub = F.min("print") if max_bits == 2 else F.max(F.when(F.col("print") == F.col("near"), F.col("print")))
     hubs = around.groupBy("near").agg(hub.alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1 AND hub IS NOT NULL")
-    through = around.join(hubs, "near").where("print != hub").select(F.col("print").alias("a"), F.col("hub").alias("b"))
+    through = around.join(hubs.hint("merge"), "near").where("print != hub").select(F.col("print").alias("a"), F.col("hub").alias("b"))
     return pairs.select(F.col("print").alias("a"), F.col("other").alias("b")).union(through.distinct())
 
 
@@ -112,10 +120,10 @@ def near_duplicates(
     rows = printed.withColumn("part", part("id", n))
     parts = written(rows.groupBy("print", "part").agg(F.min("id").alias("first")), "simhash")
     reached = connected_components(links_within(parts.select("print").distinct(), max_bits))
-    placed = parts.join(reached, parts["print"] == reached["node"], "left").select(
+    placed = parts.join(reached.hint("merge"), parts["print"] == reached["node"], "left").select(
         "print", "part", "first", F.coalesce("component", "print").alias("component")
     )
     known = with_lowest(placed, "component", "first", n).select("print", "part", F.col("lowest").alias("component_id"))
-    return rows.join(known, ["print", "part"]).select(
+    return rows.join(known.hint("merge"), ["print", "part"]).select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -10,10 +10,12 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from adlens.llm import components, simhash
 from adlens.llm.components import connected_components, part, with_lowest
 from adlens.llm.exact_dedup import exact_duplicates
 from adlens.llm.line_dedup import drop_common_lines
 from adlens.llm.simhash import links_within, near_duplicates
+from adlens.sources.warehouse import written
 from tests.llm.rows import documents, frame
 
 WHITE = re.compile(r"[\x20\x09-\x0D]")
@@ -80,6 +82,22 @@ def test_links_connect_the_same_fingerprints_in_crowded_entries(spark, max_bits,
     assert {p: got.get(p, p) for p in prints} == expected
 
 
+def test_joins_of_listed_fingerprints_are_not_broadcast(spark, tmp_path, monkeypatch):
+    """Their files are small, but each fingerprint is listed many times over."""
+    spark.range(100).selectExpr("xxhash64(id) AS print").write.parquet(str(tmp_path / "prints"))
+    plans = []
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, purpose)
+
+    monkeypatch.setattr(simhash, "written", noted)
+    monkeypatch.setattr(components, "written", noted)
+    connected_components(links_within(spark.read.parquet(str(tmp_path / "prints")).union(spark.range(3).toDF("print"))))
+    assert len(plans) > 2 and all("SortMergeJoin" in p or "Join" not in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_components_of_long_chains(spark):
     chain = [(i * 37 % 101, (i + 1) * 37 % 101) for i in range(60)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame([*chain, (500, 501), (7, 7)], "a long, b long")).collect()}
