@@ -20,10 +20,13 @@ def part(value: str, rows: int) -> Column:
 
 
 def with_lowest(rows: DataFrame, key: str, value: str, n: int) -> DataFrame:
-    """Adds the smallest `value` of each `key` as `lowest` to `rows`, about `n` of them. No task gets all rows of a frequent key."""
+    """Adds the smallest `value` of each `key` as `lowest` to `rows`, about `n` of them. No task gets all rows of a frequent key.
+
+    Both sides of the join grow with `rows`, so neither is broadcast, however small its compressed files are.
+    """
     dealt = rows.withColumn("dealt", part(value, n))
     lowest = F.min(F.min(value)).over(Window.partitionBy(key))
-    return dealt.join(dealt.groupBy(key, "dealt").agg(lowest.alias("lowest")), [key, "dealt"]).drop("dealt")
+    return dealt.join(dealt.groupBy(key, "dealt").agg(lowest.alias("lowest")).hint("merge"), [key, "dealt"]).drop("dealt")
 
 
 def _large_star(edges: DataFrame, links: int) -> DataFrame:
