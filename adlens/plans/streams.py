@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 
 from adlens.plans import inputs
 from adlens.plans.changes import CAMPAIGN_VERSION_HISTORY_SQL, UPSERT_CAMPAIGN_DELIVERIES_SQL
+from adlens.sources.tables import table_path
 from adlens.sources.warehouse import new_run_folder
 from adlens.streaming import jobs as J
 from adlens.streaming import sources as S
 
-DELIVERIES_FILE = "campaign_deliveries.parquet"
-EXPORTS_FILE = "export_files.parquet"
+
+def _arriving(data_dir: str, name: str) -> str:
+    """Table `name` as a streaming source, be it one file or a folder of files.
+
+    A stream takes a single file only by a pattern, so the name is put in braces.
+    """
+    return table_path(data_dir, f"{{{name}}}")
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -49,14 +55,14 @@ def _as_delivered(feed: DataFrame, landing: str, resume: Callable[[], None]) ->
 def stream_delivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct change record, emitted once by a streaming dedup."""
     out, ckpt = _folders(spark, "stream_delivery_dedup")
-    J.stream_delivery_dedup(S.delivery_stream(spark, data_dir, DELIVERIES_FILE), out, ckpt)
+    J.stream_delivery_dedup(S.delivery_stream(spark, data_dir, "campaign_deliveries.parquet"), out, ckpt)
     return spark.read.parquet(out)
 
 
 def stream_deliveries_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct change records per hour of source time and operation, late records included."""
     out, ckpt = _folders(spark, "stream_deliveries_per_hour")
-    J.stream_deliveries_per_hour(S.delivery_stream(spark, data_dir, DELIVERIES_FILE), out, ckpt)
+    J.stream_deliveries_per_hour(S.delivery_stream(spark, _arriving(data_dir, "campaign_deliveries")), out, ckpt)
     return J.latest_snapshot(spark, out)
 
 
@@ -95,7 +101,7 @@ def stream_campaign_upsert_history(spark: SparkSession, data_dir: str) -> DataFr
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging records of the exported files, each file ingested once by a stream."""
     out, ckpt = _folders(spark, "stream_export_ingest")
-    J.stream_export_ingest(S.listing_stream(spark, data_dir, EXPORTS_FILE), out, ckpt)
+    J.stream_export_ingest(S.listing_stream(spark, data_dir, "export_files.parquet"), out, ckpt)
     return spark.read.parquet(out)
 
 
