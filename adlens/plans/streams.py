@@ -55,7 +55,7 @@ def _as_delivered(feed: DataFrame, landing: str, resume: Callable[[], None]) ->
 def stream_delivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct change record, emitted once by a streaming dedup."""
     out, ckpt = _folders(spark, "stream_delivery_dedup")
-    J.stream_delivery_dedup(S.delivery_stream(spark, data_dir, "campaign_deliveries.parquet"), out, ckpt)
+    J.stream_delivery_dedup(S.delivery_stream(spark, _arriving(data_dir, "campaign_deliveries")), out, ckpt)
     return spark.read.parquet(out)
 
 
