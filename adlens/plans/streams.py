@@ -101,7 +101,7 @@ def stream_campaign_upsert_history(spark: SparkSession, data_dir: str) -> DataFr
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging records of the exported files, each file ingested once by a stream."""
     out, ckpt = _folders(spark, "stream_export_ingest")
-    J.stream_export_ingest(S.listing_stream(spark, data_dir, "export_files.parquet"), out, ckpt)
+    J.stream_export_ingest(S.listing_stream(spark, _arriving(data_dir, "export_files")), out, ckpt)
     return spark.read.parquet(out)
 
 

@@ -174,6 +174,21 @@ def test_stream_export_ingest_once_per_path(spark):
     ]
 
 
+def test_streams_read_tables_of_one_file_and_of_several(spark, tmp_path):
+    whole, parts = tmp_path / "whole", tmp_path / "parts"
+    feed = _feed_parts(spark)
+    changes = feed[0].union(feed[1]).union(feed[2])
+    listing = _listing(spark, [("in/1.csv", _csv_bytes([HEADER, GOOD])), ("in/2.csv.zip", _zip("2.csv", _csv_bytes([HEADER, GOOD, GOOD])))])
+    whole.mkdir()
+    for name, table in [("campaign_deliveries", changes), ("export_files", listing)]:
+        table.repartition(2).write.parquet(str(parts / f"{name}.parquet"))
+        table.coalesce(1).write.parquet(str(tmp_path / name))
+        next((tmp_path / name).glob("part-*")).rename(whole / f"{name}.parquet")
+    for job, rows in [(streams.stream_delivery_dedup, 8), (streams.stream_deliveries_per_hour, 8), (streams.stream_export_ingest, 3)]:
+        one, several = (sorted(map(str, job(spark, str(d)).collect())) for d in (whole, parts))
+        assert one == several and len(one) == rows
+
+
 def test_inferred_load_from_listing(spark):
     files = [
         ("exports/a.csv", _csv_bytes([HEADER, GOOD, QUOTED])),
