@@ -16,7 +16,7 @@ from adlens.plans.duckdb_sql import with_star
 from adlens.schema import STAGING_COLUMNS
 from adlens.sources import exports as X
 from adlens.sources.tables import table_path, table_state
-from adlens.sources.warehouse import published_together, replace_tables, written
+from adlens.sources.warehouse import published_together, replace_tables, show_published, written
 
 LOAD_REPORT_TABLE = "star_load_report"
 MALFORMED_TABLE = "campaign_malformed_exports"
@@ -69,6 +69,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     Later sessions read the views by name without running this job again.
     """
     current_star(spark, data_dir)
+    show_published(spark, list(ST.Star.__dataclass_fields__))
     ST.store_views(spark)
     return _row_counts(spark, list(ST.VIEWS), "view_name")
 

@@ -157,6 +157,17 @@ def published_together(spark: SparkSession, names: list[str]) -> tuple[dict[str,
     return {name: spark.read.parquet(p["path"]) for name, p in found.items()}, found[names[0]]["source"]
 
 
+def show_published(spark: SparkSession, names: list[str]) -> None:
+    """Make the published `names` show their latest run in this session's catalog, which may not know them yet.
+
+    Publications outlive the catalog: another one over the same warehouse lists
+    them without having the names.
+    """
+    latest = _publications(spark).where(F.col("name").isin(names)).groupBy("name").agg(F.max_by("path", "at").alias("path"))
+    for name, path in latest.collect():
+        _show_latest_run(spark, name, path.rsplit("/", 1)[0], spark.read.parquet(path).columns)
+
+
 def replace_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Write one table and publish it under `name`, replacing an earlier version."""
     return replace_tables(spark, {name: df})[name]

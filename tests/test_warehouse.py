@@ -122,6 +122,14 @@ def test_another_session_reads_the_views_as_the_tables_are(spark, sf0001):
     assert spark.table("star_load_report").first()["lost_to_null_names"] == 1
 
 
+def test_views_are_stored_in_a_catalog_without_the_star_tables(spark, sf0001):
+    counts = _rows(warehouse.publish_views(spark, sf0001))
+    for view in [*ST.VIEWS, *ST.Star.__dataclass_fields__]:
+        spark.sql(f"DROP VIEW {view}")
+    spark.sql(f"DROP TABLE {tables.PUBLICATIONS}")
+    assert _rows(warehouse.publish_views(spark, sf0001)) == counts
+
+
 def test_updated_star_keeps_keys(spark):
     clean = lambda rows: C.clean_campaigns(staging(spark, rows))
     before = ST.build_star_schema(clean([staging_row(1, company="Beta"), staging_row(2, company="Delta"), staging_row(3, company="Gone")]))
