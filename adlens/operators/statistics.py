@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.ordering import rows_before
+from adlens.sources.warehouse import written
 
 # Columns summarised by describe_numeric, in report order.
 DESCRIBED_COLUMNS = [
@@ -262,14 +263,15 @@ def roi_linear_model(clean: DataFrame, terms: list[str] = ROI_MODEL_TERMS) -> Da
     """Ordinary least squares of ROI on the given terms: (term, coefficient), intercept first.
 
     Spark ML's normal-equation solver aggregates XᵀX and Xᵀy in one distributed
-    pass; only the small system is solved on the driver.
+    pass; only the small system is solved on the driver. The solver also reads
+    its input for checks and a summary, so the model's columns are written first.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     spark = clean.sparkSession
     cols = ["roi", *terms]
-    rows = clean.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
+    rows = written(clean.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna(), "linear-model")
     data = VectorAssembler(inputCols=terms, outputCol="_features").transform(rows)
     model = LinearRegression(
         featuresCol="_features",
