@@ -76,9 +76,14 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def duplicate_row_count(staging: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, all columns compared with NULL equal to NULL."""
-    rows = staging.select(*STAGING_COLUMNS)
-    copies = rows.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    """Rows minus distinct rows, all columns compared with NULL equal to NULL.
+
+    Rows are compared by the SHA-256 of their values, each with its length before
+    it, so that only 32 bytes a row are shuffled.
+    """
+    text = [F.col(c).cast("string") for c in STAGING_COLUMNS]
+    values = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]
+    copies = staging.groupBy(F.unhex(F.sha2(F.concat(*values), 256))).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
