@@ -79,14 +79,14 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("campaign_id").isNull()).alias("null_id_rows"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"),
         F.count_if(F.col("reason").isNull()).alias("clean_rows"),
+        # Every name that is not NULL has a dimension row, so only NULL names keep a campaign out of the fact.
+        F.count_if(F.col("reason").isNull() & ST.null_name_condition()).alias("lost_to_null_names"),
     )
     dups = Q.duplicate_row_count(staging)
     repeated = Q.key_violations(staging).agg(
         F.count_if(F.col("campaign_id").isNotNull()).alias("repeated_ids")
     )
-    # Every name that is not NULL has a dimension row, so only NULL names keep a campaign out of the fact.
-    lost = ST.lost_to_null_names(inputs.clean(spark, data_dir))
-    one = counts.crossJoin(dups).crossJoin(repeated).crossJoin(lost)
+    one = counts.crossJoin(dups).crossJoin(repeated)
     return _check_rows(
         [
             ("staging_rows", F.col("staging_rows")),
