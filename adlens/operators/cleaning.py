@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from adlens.functions import measures as M
 from adlens.functions import parsing as P
+from adlens.operators.id_filter import split_repeated
 from adlens.schema import CLEAN_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS, STAGING_COLUMNS, TEXT_COLUMNS
 from adlens.sources.warehouse import written
 
 _ROW = "_row_uid"
-_NULL_ID_GROUP = "_null_id_group"
 
 
 def _text_order(columns: list[str] = TEXT_COLUMNS) -> list[Column]:
@@ -52,34 +52,21 @@ def parse_record(df: DataFrame) -> DataFrame:
 def _first_per_id(staging: DataFrame) -> DataFrame:
     """The chosen row of every non-null campaign id.
 
-    A row_number() = 1 filter lets Spark insert a partial WindowGroupLimit before
+    Only rows whose id may be repeated are shuffled and compared. A
+    row_number() = 1 filter lets Spark insert a partial WindowGroupLimit before
     the shuffle, so a heavily repeated id is cut to one row per input partition
     before it moves.
     """
+    single, repeated = split_repeated(staging.where(F.col("campaign_id").isNotNull()))
     w = Window.partitionBy("campaign_id").orderBy(*_text_order())
-    return (
-        staging.where(F.col("campaign_id").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    chosen = repeated.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return single.unionByName(chosen)
 
 
 def dedup_by_key(staging: DataFrame) -> DataFrame:
-    """One staging row per non-null campaign id; rows without an id pass unchanged.
-
-    Each NULL-id row is given a group of its own (a unique row number), so the
-    whole job is one shuffle and one window with a partial group limit.
-    """
-    grouped = staging.select(*STAGING_COLUMNS).withColumn(
-        _NULL_ID_GROUP, F.when(F.col("campaign_id").isNull(), F.monotonically_increasing_id())
-    )
-    w = Window.partitionBy("campaign_id", _NULL_ID_GROUP).orderBy(*_text_order())
-    return (
-        grouped.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select(*STAGING_COLUMNS)
-    )
+    """One staging row per non-null campaign id; rows without an id pass unchanged."""
+    rows = staging.select(*STAGING_COLUMNS)
+    return _first_per_id(rows).unionByName(rows.where(F.col("campaign_id").isNull()))
 
 
 def drop_duplicate_rows(staging: DataFrame) -> DataFrame:
@@ -124,20 +111,21 @@ def classify_staging_rows(staging: DataFrame) -> DataFrame:
     """Every staging row with its rejection reason, NULL for rows that reach the clean table.
 
     Reasons, first that applies: null_id, duplicate_id, bad_cost, bad_roi.
-    The chosen row of each id is found with a group-limited window, then joined
-    back on a unique row number, so a heavily repeated id never has to be
-    sorted whole in one task. The numbered rows are written first: both sides of
-    the join must see the same numbers.
+    Only rows whose id may be repeated are compared. The chosen row of each such
+    id is found with a group-limited window, then joined back on a unique row
+    number, so a heavily repeated id never has to be sorted whole in one task.
+    The numbered rows are written first: both sides of the join must see the
+    same numbers.
     """
-    rows = written(staging.select(*STAGING_COLUMNS).withColumn(_ROW, F.monotonically_increasing_id()), "numbered-rows")
+    single, repeated = split_repeated(staging.select(*STAGING_COLUMNS))
+    rows = written(repeated.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-rows")
     w = Window.partitionBy("campaign_id").orderBy(*_text_order(), F.col(_ROW))
     chosen = (
-        rows.where(F.col("campaign_id").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
+        rows.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
         .select(_ROW, F.lit(True).alias("_chosen"))
     )
-    tagged = rows.join(chosen, _ROW, "left")
+    tagged = rows.join(chosen, _ROW, "left").drop(_ROW).unionByName(single.withColumn("_chosen", F.lit(True)))
     reason = (
         F.when(F.col("campaign_id").isNull(), "null_id")
         .when(F.col("_chosen").isNull(), "duplicate_id")
