@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import parsing as P
 from adlens.operators.cleaning import parsed_columns
+from adlens.operators.id_filter import split_by_ids
 from adlens.operators.ordering import sequence_within
 from adlens.schema import CLEAN_COLUMNS, DECIMAL_COLUMNS, DELIVERY_COLUMNS
 from adlens.sources.warehouse import written
@@ -85,8 +86,13 @@ def latest_per_campaign(merge_rows: DataFrame) -> DataFrame:
 
 
 def merged_state(clean: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The newest row of every campaign after the feed, tombstones of deleted campaigns kept."""
-    return latest_per_campaign(base_rows(clean).unionByName(valid_changes(deliveries)))
+    """The newest row of every campaign after the feed, tombstones of deleted campaigns kept.
+
+    Only campaigns that the feed may name are compared.
+    """
+    changes = valid_changes(deliveries)
+    untouched, touched = split_by_ids(base_rows(clean), changes)
+    return untouched.unionByName(latest_per_campaign(touched.unionByName(changes)))
 
 
 def replaced_rows(clean: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
