@@ -120,7 +120,21 @@ def campaign_version_history(clean: DataFrame, deliveries: DataFrame) -> DataFra
     valid_to is the time of the next valid change of either kind; a delete ends
     the current version and adds none.
     """
-    return version_history(base_rows(clean).unionByName(valid_changes(distinct_changes(deliveries))))
+    changes = valid_changes(distinct_changes(deliveries))
+    untouched, touched = split_by_ids(base_rows(clean), changes)
+    return version_history(touched.unionByName(changes)).unionByName(only_versions(untouched))
+
+
+def only_versions(base: DataFrame) -> DataFrame:
+    """The version history of campaigns that have one merge row each and no change."""
+    return base.select(
+        "campaign_id",
+        F.lit(1).alias("version"),
+        F.col(CHANGE_TS).alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+        *[c for c in CLEAN_COLUMNS if c != "campaign_id"],
+    )
 
 
 def version_history(events: DataFrame) -> DataFrame:
