@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from adlens.operators import changes as CH
+from adlens.operators.id_filter import split_by_ids
 from adlens.schema import CLEAN_COLUMNS
 from adlens.sources import exports as X
 from adlens.sources.warehouse import written
@@ -184,8 +185,11 @@ def current_state(spark: SparkSession, target: str, before_batch: int | None = N
     if before_batch is not None:
         versions = versions.where(F.col(BATCH) < before_batch)
     whole = versions.where(F.col(FULL) == 1).agg(F.max(BATCH)).first()[0]
-    since = versions.where(F.col(BATCH) >= whole) if whole is not None else versions
-    return CH.latest_per_campaign(since.drop(FULL, BATCH))
+    if whole is None:
+        return CH.latest_per_campaign(versions.drop(FULL, BATCH))
+    table, changes = (versions.where(F.expr(f"{BATCH} {which} {whole}")).drop(FULL, BATCH) for which in ("=", ">"))
+    untouched, touched = split_by_ids(table, changes)
+    return untouched.unionByName(CH.latest_per_campaign(touched.unionByName(changes)))
 
 
 def initialize_target(clean: DataFrame, target: str, checkpoint: str, before: Callable[[], None] = lambda: None) -> None:
@@ -205,7 +209,7 @@ def initialize_target(clean: DataFrame, target: str, checkpoint: str, before: Ca
             raise ValueError(f"{target} is kept by the stream with checkpoint {known}; go on with that one or choose a new target")
         return
     before()
-    _write_version(CH.base_rows(clean), target, -1, full=True)
+    _write_version(CH.base_rows(clean).hint("rebalance"), target, -1, full=True)  # in few files, since every read begins with them
     spark.range(1).select(F.lit(checkpoint).alias("checkpoint")).coalesce(1).write.mode("overwrite").parquet(note)
 
 
