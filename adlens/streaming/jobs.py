@@ -273,8 +273,11 @@ def version_history(spark: SparkSession, target: str, before_batch: int | None =
     if before_batch is not None:
         batches = batches.where(F.col(BATCH) < before_batch)
     whole = batches.where(F.col(FULL) == 1).agg(F.max(BATCH)).first()[0]
+    table, later = (batches.where(F.expr(f"{BATCH} {which} {whole}")) for which in ("=", ">"))
+    untouched, touched = split_by_ids(table, later)
     newest = F.rank().over(Window.partitionBy("campaign_id").orderBy(F.col(BATCH).desc()))
-    return batches.where(F.col(BATCH) >= whole).withColumn("_newest", newest).where("_newest = 1").drop("_newest", FULL, BATCH)
+    latest = touched.unionByName(later).withColumn("_newest", newest).where("_newest = 1").drop("_newest")
+    return untouched.unionByName(latest).drop(FULL, BATCH)
 
 
 def extend_history(spark: SparkSession, changes: DataFrame, target: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
@@ -286,7 +289,8 @@ def extend_history(spark: SparkSession, changes: DataFrame, target: str, batch_i
     _write_version(CH.valid_changes(CH.distinct_changes(changes)), f"{target}/events", batch_id, full=False)
     events = spark.read.parquet(f"{target}/events").where(F.col(BATCH) <= batch_id)
     changed = events.where(F.col(BATCH) == batch_id).select("campaign_id").distinct()
-    known = events.join(changed, "campaign_id", "left_semi").drop(FULL, BATCH).dropDuplicates(["campaign_id", CH.CHANGE_ID])
+    _, near = split_by_ids(events, changed)
+    known = near.join(changed, "campaign_id", "left_semi").drop(FULL, BATCH).dropDuplicates(["campaign_id", CH.CHANGE_ID])
     versions = written(CH.version_history(known), "versions")
     due = batch_id % compact_every == compact_every - 1
     if due:
@@ -308,7 +312,7 @@ def stream_campaign_upsert_history(
     def first_versions() -> None:
         base = written(CH.base_rows(clean), "versions")
         _write_version(base, f"{target}/events", -1, full=False)
-        _write_version(CH.version_history(base), f"{target}/history", -1, full=True)
+        _write_version(CH.only_versions(base), f"{target}/history", -1, full=True)
 
     initialize_target(clean, current, checkpoint, first_versions)
 
