@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from adlens.operators import changes as CH
 from adlens.operators import cleaning as C
 from adlens.operators import id_filter
-from tests.rows import staging, staging_row
+from tests.rows import deliveries, delivery_row, staging, staging_row
 
 
 def test_only_repeated_ids_are_set_apart(spark):
@@ -30,3 +31,14 @@ def test_clean_table_with_a_full_filter(spark, monkeypatch, bits):
     assert sorted(r["campaign_id"] for r in C.clean_campaigns(rows).collect()) == list(range(150))
     reasons = [r["reason"] for r in C.quarantine_rejected_rows(rows).collect()]
     assert sorted(reasons) == ["duplicate_id"] * 50 + ["null_id"]
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 26])
+def test_changes_reach_their_campaigns_alone(spark, monkeypatch, bits):
+    monkeypatch.setattr(id_filter, "FILTER_BITS", bits)
+    clean = C.clean_campaigns(staging(spark, [staging_row(i) for i in range(100)]))
+    feed = deliveries(spark, [delivery_row(1, 1, "2023-01-02 10:00:00", "U", 3, roi="5.00"), delivery_row(2, 1, "2023-01-02 11:00:00", "D", 4)])
+    merged = {r["campaign_id"]: float(r["roi"]) for r in CH.upsert_campaign_deliveries(clean, feed).collect()}
+    assert merged == {i: 5.0 if i == 3 else 2.5 for i in range(100) if i != 4}
+    versions = [(r["campaign_id"], r["version"], r["is_current"]) for r in CH.campaign_version_history(clean, feed).collect()]
+    assert sorted(versions) == sorted([(i, 1, i not in (3, 4)) for i in range(100)] + [(3, 2, True)])
