@@ -125,36 +125,62 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
+def _split(chunks: pa.Array) -> tuple[bytes, np.ndarray, pa.DictionaryArray, np.ndarray]:
+    """All chunks as one text, the bounds of its words, the words (each with the space after it), and how many there are up to each chunk's end."""
+    parts = [chunk + b" " for chunk in chunks.to_pylist()]
+    text = b"".join(parts)
+    bounds = np.append(0, np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")) + 1)
+    words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(text)])
+    ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+    return text, bounds, words.dictionary_encode(), np.searchsorted(bounds, ends)
+
+
+def _alike(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Group equal rows of small numbers: the first row of each group, and every row's group."""
+    group, groups = np.zeros(len(columns[0]), np.int64), 1
+    for last, column in enumerate(columns, 1 - len(columns)):
+        values = int(column.max(initial=0)) + 1
+        group, groups = group * values + column, groups * values
+        if last == 0 or groups >> 31:  # numbered anew before the next product can pass 63 bits
+            encoded = pa.array(group).dictionary_encode()
+            group, groups = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+    first = np.zeros(groups, np.int64)
+    first[group[::-1]] = np.arange(len(group))[::-1]
+    return first, group
+
+
 def phrase_counts(dictionary: DataFrame, size: int, overlap: int, shorter: np.ndarray | None = None) -> DataFrame:
     """How often phrases of `size` words occur: lang, phrase, f and hash. `shorter` filters phrases of one word less."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            split = [chunk.as_py().split(b" ") for chunk in batch.column(1)]
-            lengths = np.fromiter(map(len, split), np.int64, len(split))
-            words = [word for chunk in split for word in chunk]
-            chunk = np.repeat(np.arange(len(split)), lengths)
+            text, bounds, words, chunk_ends = _split(batch.column(1))
+            lengths = np.diff(chunk_ends, prepend=0)
+            chunk = np.repeat(np.arange(len(lengths)), lengths)
             langs = batch.column(0).dictionary_encode()
-            lang = langs.indices.to_numpy()[chunk]
+            lang = langs.indices.to_numpy()[chunk].astype(np.int64)
             seeds = _hashes([name.encode() for name in langs.dictionary.to_pylist()])
-            word = _followed(seeds[lang], _hashes(words))
+            known = words.dictionary.to_pylist()
+            number = words.indices.to_numpy().astype(np.int64)
+            word = _hashes(known)[number]
             # Phrases start before their chunk's overlap, and hold no end of a piece.
-            is_word = np.fromiter((w != END for w in words), bool, len(words))
-            begins = is_word & (np.arange(len(words)) < (np.cumsum(lengths) - overlap)[chunk])
-            hashes = word
+            is_word = np.array([w != END + b" " for w in known], bool)[number]
+            begins = is_word & (np.arange(len(number)) < (chunk_ends - overlap)[chunk])
+            hashes = _followed(seeds[lang], word)
+            seeded = hashes
             for after in range(1, size):
                 if after == size - 1:
                     able = _let_pass(hashes, shorter)
                     begins &= able & np.roll(able, -1)
-                hashes = _followed(hashes, np.roll(word, -after))
+                hashes = _followed(hashes, np.roll(seeded, -after))
                 begins &= np.roll(is_word, -after)
             at = np.flatnonzero(begins)
-            phrases = pa.array([b" ".join(words[i : i + size]) for i in at.tolist()], pa.binary())
-            same = phrases.dictionary_encode().indices.to_numpy().astype(np.int64) * len(seeds) + lang[at]
-            _, first, group = np.unique(same, return_index=True, return_inverse=True)
+            first, group = _alike([lang[at], *(number[at + after] for after in range(size))])
             f = np.zeros(len(first), np.int64)
             np.add.at(f, group, batch.column(2).to_numpy()[chunk[at]])
-            columns = [langs.dictionary.take(pa.array(lang[at[first]])), phrases.take(pa.array(first)), pa.array(f), pa.array(hashes[at[first]].view(np.int64))]
+            at = at[first]
+            phrases = pa.array([text[start : end - 1] for start, end in zip(bounds[at].tolist(), bounds[at + size].tolist())], pa.binary())
+            columns = [langs.dictionary.take(pa.array(lang[at])), phrases, pa.array(f), pa.array(hashes[at].view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f", "hash"])
 
     found = dictionary.mapInArrow(counted, "lang string, phrase binary, f long, hash long")

@@ -152,3 +152,12 @@ def test_neighbours_in_small_tables(spark):
     found = nearest_neighbours(spark.createDataFrame(rows, schema), F.col("vec_id") == 1).collect()
     assert sorted((r.query_id, r["rank"], r.vec_id, round(r.score, 6)) for r in found) == [(1, 1, 2, 0.0), (1, 1, 2, 1.414214), (1, 2, 3, 5.0), (1, 2, 3, 5.0)]
     assert nearest_neighbours(spark.createDataFrame(rows[:1], schema), F.lit(True)).count() == 0
+
+
+def test_rows_of_many_numbers_are_grouped_exactly():
+    draw = np.random.default_rng(3)
+    columns = [draw.integers(0, 3, 500) * (1 << 29) for _ in range(5)]  # products pass 63 bits
+    first, group = phrases._alike(columns)
+    rows = list(zip(*(c.tolist() for c in columns)))
+    assert [rows[i] for i in first[group]] == rows
+    assert len(first) == len(set(rows)) and all(rows.index(rows[i]) == i for i in first)
