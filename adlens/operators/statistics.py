@@ -290,6 +290,8 @@ def roi_linear_model(clean: DataFrame, terms: list[str] = ROI_MODEL_TERMS) -> Da
 
 # Features of the campaign segmentation, in vector order.
 SEGMENT_FEATURES = ["acquisition_cost", "roi", "ctr", "engagement_score"]
+#: K-means keeps its rows as objects, many times larger than in files, and every pass reads them again.
+ROWS_PER_TASK = 250_000
 
 
 def campaign_kmeans_segments(clean: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 40) -> DataFrame:
@@ -310,12 +312,22 @@ def campaign_kmeans_segments(clean: DataFrame, k: int = 4, seed: int = 7, max_it
         F.col("engagement_score").cast("double").alias("engagement_score"),
     )
     complete = feats.dropna(subset=SEGMENT_FEATURES)
-    model = Pipeline(
+    scaling = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-            KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=max_iter),
         ]
     ).fit(complete)
-    assigned = model.transform(complete).select("campaign_id", F.col("segment").cast("int"))
-    return feats.join(assigned, "campaign_id", "left").select("campaign_id", "segment", *SEGMENT_FEATURES)
+    scaled = scaling.transform(complete)
+    means = KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=max_iter)
+    model = means.fit(_dealt(scaled.select("campaign_id", "_features"), complete.count()))
+    assigned = model.transform(scaled).withColumn("segment", F.col("segment").cast("int"))
+    lacking = feats.where(" OR ".join(f"{c} IS NULL OR isnan({c})" for c in SEGMENT_FEATURES)).withColumn("segment", F.lit(None).cast("int"))
+    columns = ["campaign_id", "segment", *SEGMENT_FEATURES]
+    return assigned.select(columns).unionByName(lacking.select(columns))
+
+
+def _dealt(rows: DataFrame, count: int) -> DataFrame:
+    """`rows` in partitions of about ROWS_PER_TASK, in an order that does not depend on files; few rows stay as they are."""
+    partitions = -(-count // ROWS_PER_TASK)
+    return rows.repartition(partitions, "campaign_id").sortWithinPartitions("campaign_id") if partitions > 1 else rows

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from adlens.operators import attribution as A
 from adlens.operators import cleaning as C
@@ -59,6 +60,17 @@ def test_kmeans_recovers_separated_groups(spark):
     assert len({seg[0], seg[1], seg[2]}) == 3
 
 
+def test_kmeans_tasks_hold_few_rows_whatever_the_files(spark, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 40)
+    ids = spark.range(400).toDF("campaign_id").coalesce(1)
+    sizes = S._dealt(ids, 400).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in sizes) == 400 and max(n for _, n in sizes) < 80
+    rows = [staging_row(i, acquisition_cost=str(1000 + 37 * i % 900), roi=f"{i % 7}.10", engagement_score=str(i % 10)) for i in range(200)]
+    clean = _clean_from(spark, rows).cache()
+    forth, back = (sorted(map(tuple, S.campaign_kmeans_segments(clean.coalesce(1).sortWithinPartitions(order)).collect())) for order in (F.asc("campaign_id"), F.desc("campaign_id")))
+    assert len(forth) == 200 and forth == back
+
+
 def _brute_attribution(rows, lookback=30, half_life=7.0):
     touches = [r for r in rows if r["campaign_date"] is not None]
     out = {}
