@@ -6,7 +6,7 @@ gets all the credit, under `linear` all get the same, and under `time_decay` a t
 counts half as much for every `half_life_days` that it lies back.
 
 Nothing pairs conversions with touches: within a day running sums do, and other days
-meet as one row each. A customer with a great many touches costs a row per day.
+meet as one row each. Days without touches cost nothing.
 """
 
 from __future__ import annotations
@@ -26,9 +26,15 @@ _DAY = ["customer_id", "day"]
 
 
 def _looking_back(days: DataFrame, lookback_days: int, half_life_days: float) -> DataFrame:
-    """Rows (customer_id, day, ...) once for each of the days before: `day` is the earlier one, `of` the row's own; with the decay."""
-    back = days.withColumnRenamed("day", "of").withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(lookback_days))))
-    return back.withColumn("day", F.col("of") - F.col("age")).withColumn("decay", F.pow(F.lit(0.5), F.col("age") / F.lit(half_life_days))).drop("age")
+    """Pair each day on which a customer converts (`of`) with the earlier days that have touches: customer_id, of, day, touches, last and decay.
+
+    `days` holds a row per customer and day: customer_id, day, touches, last (the campaign touched last) and buying.
+    """
+    lately = Window.partitionBy("customer_id").orderBy("day").rangeBetween(-lookback_days, Window.currentRow)
+    touched = F.collect_list(F.when(F.col("touches") > 0, F.struct("day", "touches", "last"))).over(lately)
+    buying = days.select("customer_id", F.col("day").alias("of"), "buying", touched.alias("touched")).where("buying")
+    pairs = buying.select("customer_id", "of", F.inline("touched")).where("day < of")
+    return pairs.withColumn("decay", F.pow(F.lit(0.5), (F.col("of") - F.col("day")) / F.lit(half_life_days)))
 
 
 def customer_attribution(touches: DataFrame, conversions: DataFrame, lookback_days: int = 30, half_life_days: float = 7.0) -> DataFrame:
@@ -41,35 +47,47 @@ def customer_attribution(touches: DataFrame, conversions: DataFrame, lookback_da
     touched = known_touches(touches).select("customer_id", day("touched_at"), F.col("touched_at").alias("at"), F.lit(0).alias("after"), F.col("touch_id").alias("id"), "campaign_id", F.lit(None).cast("long").alias("value"))
     bought = conversions.where("customer_id IS NOT NULL").select("customer_id", day("converted_at"), F.col("converted_at").alias("at"), F.lit(1).alias("after"), F.col("conversion_id").alias("id"), F.lit(None).cast("long").alias("campaign_id"), F.col("value_cents").alias("value"))
     in_day = Window.partitionBy(*_DAY).orderBy("at", "after", "id")
-    events = touched.unionByName(bought).select("*", F.count("campaign_id").over(in_day).alias("today"), F.last("campaign_id", ignorenulls=True).over(in_day).alias("latest"))
+    events = touched.unionByName(bought).select(
+        "*",
+        F.count("campaign_id").over(in_day).alias("today"),
+        F.last("campaign_id", ignorenulls=True).over(in_day).alias("latest"),
+        F.lead("after").over(in_day).isNull().alias("closing"),
+        (F.max("after").over(Window.partitionBy(*_DAY)) == 1).alias("buying"),
+    )
     events = written(events, "attribution")
-    days = written(events.where("after = 0").groupBy(*_DAY).agg(F.count(F.lit(1)).alias("touches"), F.max_by("campaign_id", F.struct("at", "id")).alias("last")), "attribution")
-    buying = events.where("after = 1")
-    before = _looking_back(buying.select(*_DAY).distinct(), lookback_days, half_life_days).join(days, _DAY).groupBy("customer_id", F.col("of").alias("day"))
-    earlier = before.agg(F.sum("touches").alias("touches"), F.sum(F.col("touches") * F.col("decay")).alias("decayed"), F.max_by("last", "day").alias("last"))
+    # The last event of a day has seen all its touches.
+    days = events.where("closing").select(*_DAY, F.col("today").alias("touches"), F.col("latest").alias("last"), "buying")
+    pairs = written(_looking_back(days, lookback_days, half_life_days), "attribution")
+    earlier = pairs.groupBy("customer_id", F.col("of").alias("day")).agg(
+        F.sum("touches").alias("touches"), F.sum(F.col("touches") * F.col("decay")).alias("decayed"), F.max_by("last", "day").alias("last")
+    )
     # What one touch of the conversion's own day gets under each model.
     share = lambda name: F.try_divide(F.lit(1.0), F.col("today") + F.coalesce(name, F.lit(0)))
     split = written(
-        buying.join(earlier, _DAY, "left").select(
-            *_DAY, "at", "after", "id", "value", F.coalesce("latest", "last").alias("last"), share("touches").alias("linear"), share("decayed").alias("time_decay")
+        events.where("after = 1").join(earlier, _DAY, "left").select(
+            *_DAY, "at", "after", "id", F.coalesce("value", F.lit(0)).cast("double").alias("value"),
+            F.coalesce("latest", "last").alias("last"), share("touches").alias("linear"), share("decayed").alias("time_decay"),
         ),
         "attribution",
     )
-    count, value = F.lit(1.0), F.coalesce("value", F.lit(0)).cast("double")
-    credits = [split.select(F.lit("last_touch").alias("model"), F.col("last").alias("campaign_id"), count.alias("conversions"), value.alias("value_cents"))]
+    # The models' credits stand side by side until they are summed up per campaign.
+    credit = lambda model, part: [part.alias(f"{model}_conversions"), (part * F.col("value")).alias(f"{model}_value_cents")]
+    shared = [f"{model}_{amount}" for model in MODELS[1:] for amount in ("conversions", "value_cents")]
+    latest = split.select(F.col("last").alias("campaign_id"), *credit("last_touch", F.lit(1.0)))
+    missing = [c for model in MODELS[1:] for c in credit(model, F.when(F.col(model).isNull(), 1.0))]
+    nobody = split.where("linear IS NULL OR time_decay IS NULL").select(F.lit(None).cast("long").alias("campaign_id"), *missing)
+    worth = split.select(*_DAY, "at", "after", "id", *[c for model in MODELS[1:] for c in credit(model, F.col(model))])
     onward = Window.partitionBy(*_DAY).orderBy(F.col("at").desc(), F.col("after").desc(), F.col("id").desc())
-    for model in MODELS[1:]:
-        worth = split.select(*_DAY, "at", "after", "id", F.lit(None).cast("long").alias("campaign_id"), F.col(model).alias("conversions"), (F.col(model) * value).alias("value_cents"))
-        nobody = split.where(F.col(model).isNull()).select(F.lit(model).alias("model"), F.lit(None).cast("long").alias("campaign_id"), count.alias("conversions"), value.alias("value_cents"))
-        same_day = worth.unionByName(events.where("after = 0").select(*_DAY, "at", "after", "id", "campaign_id"), allowMissingColumns=True)
-        same_day = same_day.select("after", "campaign_id", F.sum("conversions").over(onward).alias("conversions"), F.sum("value_cents").over(onward).alias("value_cents")).where("after = 0")
-        per_day = worth.groupBy(*_DAY).agg(F.sum("conversions").alias("conversions"), F.sum("value_cents").alias("value_cents"))
-        weight = F.col("decay") if model == "time_decay" else F.lit(1.0)
-        back = _looking_back(per_day, lookback_days, half_life_days).groupBy(*_DAY).agg(*[F.sum(F.col(c) * weight).alias(c) for c in ("conversions", "value_cents")])
-        campaigns = events.where("after = 0").groupBy(*_DAY, "campaign_id").agg(F.count(F.lit(1)).alias("touches"))
-        other_days = campaigns.join(back, _DAY).select("campaign_id", *[(F.col(c) * F.col("touches")).alias(c) for c in ("conversions", "value_cents")])
-        credits += [nobody, same_day.drop("after").unionByName(other_days).where("conversions IS NOT NULL").withColumn("model", F.lit(model))]
-    return reduce(DataFrame.unionByName, credits).groupBy("model", "campaign_id").agg(F.sum("conversions").alias("conversions"), F.sum("value_cents").alias("value_cents"))
+    same_day = worth.unionByName(events.where("after = 0 AND buying").select(*_DAY, "at", "after", "id", "campaign_id"), allowMissingColumns=True)
+    same_day = same_day.select("after", "campaign_id", *[F.sum(c).over(onward).alias(c) for c in shared]).where("after = 0").drop("after")
+    per_day = worth.groupBy("customer_id", F.col("day").alias("of")).agg(*[F.sum(c).alias(c) for c in shared])
+    weight = lambda amount: F.col("decay") if amount.startswith("time_decay") else F.lit(1.0)
+    back = pairs.join(per_day, ["customer_id", "of"]).groupBy(*_DAY).agg(*[F.sum(F.col(c) * weight(c)).alias(c) for c in shared])
+    other_days = events.where("after = 0").select(*_DAY, "campaign_id").join(back, _DAY).drop(*_DAY)
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [latest, nobody, same_day, other_days])
+    summed = every.groupBy("campaign_id").agg(*[F.sum(c).alias(c) for c in every.columns if c != "campaign_id"])
+    models = [F.struct(F.lit(m).alias("model"), F.col(f"{m}_conversions").alias("conversions"), F.col(f"{m}_value_cents").alias("value_cents")) for m in MODELS]
+    return summed.select("campaign_id", F.inline(F.array(*models))).where("conversions IS NOT NULL").select("model", "campaign_id", "conversions", "value_cents")
 
 
 def attribution_roi_dashboard(clean: DataFrame, credits: DataFrame) -> DataFrame:

@@ -145,6 +145,14 @@ def test_attribution_credits_every_conversion(spark, raw):
         assert sum(r.value_cents for r in rows if r.model == model) == pytest.approx(value)
 
 
+def test_looking_back_meets_only_days_with_touches(spark):
+    days = [(1, 100, 2, 7, False), (1, 129, 1, 8, True), (1, 130, 0, None, True), (1, 131, 0, None, True), (2, 130, 0, None, True)]
+    pairs = A._looking_back(spark.createDataFrame(days, "customer_id long, day long, touches long, last long, buying boolean"), 30, 10.0)
+    found = {(r.customer_id, r.of, r.day): (r.touches, r.last, r.decay) for r in pairs.collect()}
+    half = lambda age: pytest.approx(0.5 ** (age / 10))
+    assert found == {(1, 129, 100): (2, 7, half(29)), (1, 130, 100): (2, 7, half(30)), (1, 130, 129): (1, 8, half(1)), (1, 131, 129): (1, 8, half(2))}
+
+
 def test_dashboard_covers_all_campaigns(spark, raw):
     rows = journeys.attribution_roi_dashboard(spark, raw.dir).collect()
     lost = {r.model: r.conversions for r in spark.table(journeys.UNPLACED_CREDIT_TABLE).collect()}
